@@ -3,7 +3,7 @@
 Every function here returns a Catalyst expression, so parsing runs inside
 whole-stage code generation on the executors; nothing is evaluated in Python
 per row.  Spark 4 runs with ANSI mode on, where a plain ``cast`` of bad text
-raises, so all conversions go through ``try_cast`` behind a regex guard.
+raises, so all conversions go through ``try_cast`` behind a character or regex guard.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 # Hex digits left after trimming and removing one 0x prefix (binary32 = 8 digits).
 HEX_DIGITS_PATTERN = r"^[0-9A-Fa-f]{0,8}$"
 
-# Java regex classes: ``\s`` covers space, tab, CR, LF, VT and FF.
-_EDGE_SPACE = r"^\s+|\s+$"
-_EDGE_SPACE_TAB = r"^[ \t]+|[ \t]+$"
+# ASCII white space trimmed from cells: space, tab, CR, LF, VT and FF.
+_WHITE = " \t\r\n\u000b\f"
+# Characters decimal notation may use; anything else (letters, 'x', 'd', 'f') is not a number.
+_DECIMAL_CHARS = "0123456789+-.eE"
 _EDGE_UNICODE_SPACE = r"(?U)^\s+|\s+$"
 
 
@@ -32,12 +33,12 @@ def _col(c: Column | str) -> Column:
 def blank_to_null(c: Column | str) -> Column:
     """NULL for a cell that is empty or holds only white space; else the cell unchanged."""
     c = _col(c)
-    return F.when(~c.rlike(r"^\s*$"), c)
+    return F.when(trim_space(c) != "", c)
 
 
 def trim_space(c: Column | str) -> Column:
     """Remove leading and trailing ASCII white space (``trim`` alone keeps tabs)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(_WHITE))
 
 
 def trim_unicode(c: Column | str) -> Column:
@@ -52,7 +53,10 @@ def parse_decimal(c: Column | str) -> Column:
     are rejected by the regex before the cast, so they never become numbers.
     """
     t = trim_space(_col(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    # Only sign, digits, point and exponent may appear; the cast then rejects
+    # malformed arrangements ('1.2.3', '-', 'e5'), so no regex runs per cell.
+    decimal_chars_only = (F.length(t) > 0) & (F.translate(t, _DECIMAL_CHARS, "") == "")
+    return F.when(decimal_chars_only, t.try_cast("double"))
 
 
 def parse_integral(c: Column | str) -> Column:
@@ -63,12 +67,13 @@ def parse_integral(c: Column | str) -> Column:
     """
     t = trim_space(_col(c))
     as_decimal = t.try_cast("decimal(38,18)")
-    return (
-        F.when(t.rlike(PLAIN_INTEGER_PATTERN), F.regexp_replace(t, r"\.0*$", "").try_cast("bigint"))
-        .when(
+    decimal_chars_only = (F.length(t) > 0) & (F.translate(t, _DECIMAL_CHARS, "") == "")
+    return F.coalesce(
+        F.when(decimal_chars_only, t.try_cast("bigint")),
+        F.when(t.rlike(PLAIN_INTEGER_PATTERN), F.regexp_replace(t, r"\.0*$", "").try_cast("bigint")).when(
             t.rlike(DECIMAL_PATTERN) & (as_decimal == F.floor(as_decimal)),
             as_decimal.try_cast("bigint"),
-        )
+        ),
     )
 
 
@@ -79,30 +84,44 @@ def clean_func(c: Column | str) -> Column:
     register-read filter; blank and white-space-only cells count as missing.
     """
     c = _col(c)
-    trimmed = F.regexp_replace(c, _EDGE_SPACE_TAB, "")
+    trimmed = F.btrim(c, F.lit(" \t"))
     return F.when(blank_to_null(c).isNull(), F.lit("nan")).otherwise(trimmed)
 
 
-def decode_binary32(c: Column | str) -> Column:
-    """Decode a big-endian IEEE 754 binary32 bit pattern written in hex to a double.
+def hex_bits(c: Column | str) -> Column:
+    """The 32 bits of a binary32 hex cell as a long, or NULL when the text is not 0-8 hex digits.
 
-    The text is trimmed, one leading ``0x``/``0X`` is dropped and the rest must be
-    0 to 8 hex digits, left-padded with zeros.  The value is rebuilt from sign,
-    exponent and mantissa with exact power-of-two arithmetic, so the result is the
-    binary32 number widened exactly.  Invalid text and NaN patterns give NULL;
-    infinities are kept.
+    The text is trimmed, one leading ``0x``/``0X`` is dropped and the rest is
+    left-padded with zeros to 8 digits.
     """
     t = trim_space(_col(c))
     digits = F.regexp_replace(t, r"^0[xX]", "")
     valid = (F.length(t) > 0) & digits.rlike(HEX_DIGITS_PATTERN)
-    bits = F.conv(F.lpad(digits, 8, "0"), 16, 10).try_cast("bigint")
-    exponent = F.shiftright(bits, 23).bitwiseAND(F.lit(255))
-    mantissa = bits.bitwiseAND(F.lit(8388607))
-    negative = F.shiftright(bits, 31).bitwiseAND(F.lit(1)) == 1
-    magnitude = (
-        F.when(exponent == 0, mantissa.cast("double") * F.pow(F.lit(2.0), F.lit(-149.0)))
-        .when(exponent == 255, F.when(mantissa == 0, F.lit(float("inf"))))
-        .otherwise((mantissa + F.lit(8388608)).cast("double") * F.pow(F.lit(2.0), (exponent - 150).cast("double")))
-    )
-    signed = F.when(negative, -magnitude).otherwise(magnitude)
-    return F.when(valid, signed)
+    return F.when(valid, F.conv(F.lpad(digits, 8, "0"), 16, 10).try_cast("bigint"))
+
+
+def bits_to_float(bits: Column | str) -> Column:
+    """The binary32 number whose bits are ``bits``, widened exactly to double.
+
+    Sign, exponent and mantissa are rebuilt with exact power-of-two arithmetic;
+    subnormals use exponent 1 without the hidden bit.  NaN patterns give NULL and
+    infinities are kept.  Pass a column (not an expression) so the bits are
+    computed once.
+    """
+    b = _col(bits)
+    exponent = F.shiftright(b, 23).bitwiseAND(F.lit(255))
+    mantissa = b.bitwiseAND(F.lit(8388607))
+    sign = F.lit(1.0) - F.shiftright(b, 31).bitwiseAND(F.lit(1)).cast("double") * 2.0
+    significand = (mantissa + F.when(exponent > 0, F.lit(8388608)).otherwise(F.lit(0))).cast("double")
+    scale = F.pow(F.lit(2.0), (F.greatest(exponent, F.lit(1)) - 150).cast("double"))
+    finite = sign * significand * scale
+    return F.when(exponent < 255, finite).when(mantissa == 0, sign * F.lit(float("inf")))
+
+
+def decode_binary32(c: Column | str) -> Column:
+    """Decode a big-endian IEEE 754 binary32 bit pattern written in hex to a double.
+
+    Invalid text and NaN patterns give NULL; infinities are kept.  For large
+    inputs prefer ``hex_bits`` into a column and ``bits_to_float`` on it.
+    """
+    return bits_to_float(hex_bits(c))

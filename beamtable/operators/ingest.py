@@ -18,17 +18,19 @@ removal, which groups on the data columns with a map-side partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamtable.functions.parse import (
+    bits_to_float,
     blank_to_null,
     clean_func,
-    decode_binary32,
+    hex_bits,
     parse_decimal,
     parse_integral,
 )
 from beamtable.operators.ordering import number_rows
+from beamtable.session import broadcast_if_bounded
 from beamtable.sources.deliveries import header_audit, is_csv_name
 from beamtable.sources.tables import LINE_TEXT_COLUMNS
 
@@ -57,6 +59,11 @@ DATA_COLUMNS = READING_COLUMNS[2:]
 LINE_BUCKET = 1 << 16
 
 
+def lines_once(lines: DataFrame) -> DataFrame:
+    """Lines of ``.csv`` files, one per ``(source_file, line_no)``: a re-delivered file counts once."""
+    return lines.filter(is_csv_name(F.col("source_file"))).dropDuplicates(["source_file", "line_no"])
+
+
 def raw_readings(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every delivered ``.csv`` file read once, cells untouched, numbered in file order.
 
@@ -65,9 +72,8 @@ def raw_readings(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     ``(source_file, line_no)``; ``delivered_at`` is the file's first delivery.
     """
     audit = header_audit(deliveries).select("source_file", F.col("first_delivered_at").alias("delivered_at"))
-    distinct_lines = lines.filter(is_csv_name(F.col("source_file"))).dropDuplicates(["source_file", "line_no"])
     numbered = number_rows(
-        distinct_lines,
+        lines_once(lines),
         [],
         [F.col("source_file"), F.col("line_no")],
         F.struct(F.col("source_file"), F.floor(F.col("line_no") / LINE_BUCKET)),
@@ -112,25 +118,55 @@ def file_catalog(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(F.max(parse_decimal("val_float").isNotNull()).alias("has_value"))
     )
-    return audit.join(has_value, "source_file", "left").withColumn(
-        "hex_recovered",
-        F.col("valid")
-        & F.array_contains("header_names", "val_hex")
-        & ~F.coalesce(F.col("has_value"), F.lit(False)),
+    # Files are few next to lines: numbering them in name order is a window over the file table.
+    # The table is broadcast to the line scans when the delivery log bounds it below the
+    # row limit, so lines are never shuffled just to meet their file's flags.
+    catalog = (
+        audit.join(has_value, "source_file", "left")
+        .withColumn(
+            "hex_recovered",
+            F.col("valid")
+            & F.array_contains("header_names", "val_hex")
+            & ~F.coalesce(F.col("has_value"), F.lit(False)),
+        )
+        .withColumn("file_rank", F.row_number().over(Window.orderBy("source_file")).cast("bigint"))
     )
+    return broadcast_if_bounded(catalog, deliveries.select("source_file").distinct())
 
 
 def valid_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Lines of ``.csv`` files whose header is valid, tagged with the file's recovery flag."""
-    files = catalog.filter("valid").select("source_file", "hex_recovered")
+    """Lines of ``.csv`` files whose header is valid, tagged with the file's recovery flag and rank."""
+    files = catalog.filter("valid").select("source_file", "hex_recovered", "file_rank")
     return lines.filter(is_csv_name(F.col("source_file"))).join(files, "source_file")
 
 
+def file_names(catalog: DataFrame) -> DataFrame:
+    """``file_rank`` to ``source_file`` for the files of a catalog."""
+    return catalog.select("file_rank", "source_file")
+
+
+def line_key(file_rank: F.Column, line_no: F.Column) -> F.Column:
+    """File order packed in one long: file rank in the high 32 bits, line number in the low 32.
+
+    A long key keeps "first line in file order" a hash aggregation; a struct or
+    string key would force a sort-based aggregate over all readings.
+    """
+    in_range = (line_no >= 0) & (line_no < F.lit(1 << 32))
+    return F.when(in_range, F.shiftleft(file_rank, 32) + line_no).otherwise(
+        F.raise_error(F.lit("line_no outside 0 .. 2^32-1"))
+    )
+
+
 def recover_hex(coerced: DataFrame) -> DataFrame:
-    """Replace ``val_float`` by the decoded ``val_hex`` on lines of files flagged ``hex_recovered``."""
-    return coerced.withColumn(
-        "val_float",
-        F.when(F.col("hex_recovered"), decode_binary32("val_hex")).otherwise(F.col("val_float")),
+    """Replace ``val_float`` by the decoded ``val_hex`` on lines of files flagged ``hex_recovered``.
+
+    The hex bits are a column of their own, so Catalyst keeps them in a separate
+    projection and decodes each cell once.
+    """
+    return (
+        coerced.withColumn("__bits", F.when(F.col("hex_recovered"), hex_bits("val_hex")))
+        .withColumn("val_float", F.when(F.col("hex_recovered"), bits_to_float("__bits")).otherwise(F.col("val_float")))
+        .drop("__bits")
     )
 
 
@@ -144,39 +180,50 @@ def drop_incomplete(readings: DataFrame) -> DataFrame:
     return readings.dropna(subset=["node_id", "slot", "tp", "val_float"])
 
 
-def deduplicate(readings: DataFrame, with_copies: bool = False) -> DataFrame:
+def deduplicate(readings: DataFrame, with_copies: bool = False, files: DataFrame | None = None) -> DataFrame:
     """One row per group of lines equal in every data column (NULL equals NULL).
 
     The survivor is the first line by ``(source_file, line_no)``.  The grouping keys are
     all data columns, so groups are small even for a hot device, and the partial
     aggregate removes most copies before the shuffle.  With ``with_copies`` the
-    number of distinct lines in each group is added as ``copies``.
+    number of distinct lines in each group is added as ``copies``.  When the rows
+    carry ``file_rank`` and ``files`` maps ranks to names, file order is a packed
+    long and the aggregation stays hash-based.
     """
     if with_copies:
         readings = readings.dropDuplicates(["source_file", "line_no"])
-    aggs = [F.min(F.struct("source_file", "line_no")).alias("__first")]
-    if with_copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
-    grouped = readings.groupBy(*DATA_COLUMNS).agg(*aggs)
-    cols = [F.col("__first.source_file").alias("source_file"), F.col("__first.line_no").alias("line_no")]
+    if "file_rank" in readings.columns and files is not None:
+        aggs = [F.min(line_key(F.col("file_rank"), F.col("line_no"))).alias("__key")]
+        if with_copies:
+            aggs.append(F.count(F.lit(1)).alias("copies"))
+        grouped = readings.groupBy(*DATA_COLUMNS).agg(*aggs)
+        restored = grouped.withColumn("file_rank", F.shiftright("__key", 32)).join(files, "file_rank")
+        cols = [F.col("source_file"), F.col("__key").bitwiseAND(F.lit((1 << 32) - 1)).alias("line_no")]
+    else:
+        aggs = [F.min(F.struct("source_file", "line_no")).alias("__first")]
+        if with_copies:
+            aggs.append(F.count(F.lit(1)).alias("copies"))
+        restored = readings.groupBy(*DATA_COLUMNS).agg(*aggs)
+        cols = [F.col("__first.source_file").alias("source_file"), F.col("__first.line_no").alias("line_no")]
     cols += [F.col(c) for c in DATA_COLUMNS]
     if with_copies:
         cols.append(F.col("copies").cast("bigint"))
-    return grouped.select(*cols)
+    return restored.select(*cols)
 
 
-def coerced_readings(lines: DataFrame, deliveries: DataFrame, recovered: bool = True) -> DataFrame:
+def coerced_readings(lines: DataFrame, catalog: DataFrame, recovered: bool = True) -> DataFrame:
     """Typed lines of valid files, once per occurrence in the input, tagged ``hex_recovered``.
 
     With ``recovered`` the hex rule has been applied to ``val_float``.  A re-delivered
     file still appears once per delivery here; callers that count lines drop copies
     of ``(source_file, line_no)`` themselves.
     """
-    typed = coerce(valid_lines(lines, file_catalog(lines, deliveries)), keep=["hex_recovered"])
+    typed = coerce(valid_lines(lines, catalog), keep=["hex_recovered", "file_rank"])
     return recover_hex(typed) if recovered else typed
 
 
 def clean_readings(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The clean measurement readings every downstream operator starts from."""
-    typed = coerced_readings(lines, deliveries)
-    return deduplicate(drop_incomplete(measurements_only(typed)))
+    catalog = file_catalog(lines, deliveries)
+    typed = coerced_readings(lines, catalog)
+    return deduplicate(drop_incomplete(measurements_only(typed)), files=file_names(catalog))
