@@ -7,7 +7,7 @@ statement over the same folder and compare the rows.
 
 from __future__ import annotations
 
-from beamtable.plans.sql_common import HEADER_AUDIT_CTE, with_clean
+from beamtable.plans.sql_common import HEADER_AUDIT_CTE, sql_hex, with_clean
 
 CHANNEL_INVENTORY_SQL = with_clean(
     """SELECT node_id, slot, func, tp, count(*)::BIGINT AS readings,
@@ -31,3 +31,291 @@ REFERENCE_SQL: dict[str, str] = {
     "ingest_log_files": INGEST_LOG_FILES_SQL,
     "channel_inventory": CHANNEL_INVENTORY_SQL,
 }
+
+_CLEAN_COLS = "source_file, line_no, sample_seq, node_id, slot, func, tp, tp_name, opcode, val_float, val_hex, uptime"
+
+COERCE_READINGS_SQL = with_clean(
+    """SELECT source_file, line_no, sample_seq, node_id, slot, func, tp, tp_name, opcode, val_float_text AS val_float,
+       val_hex, uptime
+FROM (SELECT DISTINCT ON (source_file, line_no) * FROM typed_raw ORDER BY source_file, line_no)"""
+)
+
+RECOVER_HEX_VALUES_SQL = with_clean(
+    """SELECT DISTINCT source_file, line_no, val_hex, val_float FROM typed WHERE hex_recovered"""
+)
+
+MEASUREMENTS_ONLY_SQL = with_clean(
+    f"""SELECT DISTINCT {_CLEAN_COLS} FROM typed WHERE func <> 'RPTREGS'"""
+)
+
+DROP_INCOMPLETE_SQL = with_clean(f"""SELECT DISTINCT {_CLEAN_COLS} FROM kept""")
+
+DEDUPLICATE_READINGS_SQL = with_clean(
+    """SELECT r.*, c.copies FROM readings r JOIN (
+  SELECT sample_seq, node_id, slot, func, tp, tp_name, opcode, val_float, val_hex, uptime,
+         count(DISTINCT (source_file, line_no))::BIGINT AS copies
+  FROM kept GROUP BY ALL) c
+ON r.sample_seq IS NOT DISTINCT FROM c.sample_seq AND r.node_id = c.node_id AND r.slot = c.slot
+   AND r.func = c.func AND r.tp = c.tp AND r.tp_name IS NOT DISTINCT FROM c.tp_name
+   AND r.opcode IS NOT DISTINCT FROM c.opcode AND r.val_float = c.val_float
+   AND r.val_hex IS NOT DISTINCT FROM c.val_hex AND r.uptime IS NOT DISTINCT FROM c.uptime"""
+)
+
+READ_RAW_READINGS_SQL = (
+    "WITH "
+    + HEADER_AUDIT_CTE
+    + """,
+once AS (SELECT DISTINCT ON (source_file, line_no) * FROM telemetry_lines
+         WHERE lower(source_file) LIKE '%.csv' ORDER BY source_file, line_no)
+SELECT o.source_file, o.line_no, row_number() OVER (ORDER BY o.source_file, o.line_no)::BIGINT AS row_ord,
+       f.first_delivered_at AS delivered_at, o.sample_seq, o.node_id, o.slot, o.func, o.tp, o.tp_name, o.opcode,
+       o.val_float, o.val_hex, o.uptime, o.tc, o.val
+FROM once o LEFT JOIN files f USING (source_file)"""
+)
+
+QUARANTINED_LINES_SQL = (
+    "WITH "
+    + HEADER_AUDIT_CTE
+    + """,
+once AS (SELECT DISTINCT ON (source_file, line_no) * FROM telemetry_lines
+         WHERE lower(source_file) LIKE '%.csv' ORDER BY source_file, line_no)
+SELECT o.source_file, o.line_no, f.format, f.missing,
+       concat_ws(',', coalesce(o.sample_seq, ''), coalesce(o.node_id, ''), coalesce(o.slot, ''), coalesce(o.func, ''),
+                 coalesce(o.tp, ''), coalesce(o.val_float, ''), coalesce(o.uptime, ''), coalesce(o.tc, ''),
+                 coalesce(o.val, '')) AS raw_cells
+FROM once o JOIN files f USING (source_file) WHERE NOT f.valid"""
+)
+
+INGEST_SUMMARY_SQL = with_clean(
+    """SELECT (SELECT count(*) FILTER (WHERE valid) FROM files)::BIGINT AS files_valid,
+       (SELECT count(*) FILTER (WHERE NOT valid) FROM files)::BIGINT AS files_rejected,
+       (SELECT count(*) FROM readings)::BIGINT AS rows_loaded,
+       (SELECT count(DISTINCT node_id) FROM readings)::BIGINT AS devices_found,
+       (SELECT count(DISTINCT (source_file, line_no)) FROM typed WHERE func = 'RPTREGS')::BIGINT AS excluded_rows"""
+)
+
+HEX_VALUE_MISMATCH_SQL = with_clean(
+    f"""SELECT *, val_float - decoded AS diff FROM (
+  SELECT DISTINCT source_file, line_no, node_id, slot, func, tp, val_float_text AS val_float, val_hex,
+         {sql_hex("val_hex")} AS decoded
+  FROM typed_raw)
+WHERE val_float IS NOT NULL AND decoded IS NOT NULL
+  AND abs(val_float - decoded) > 1e-4 * greatest(1.0, abs(val_float))"""
+)
+
+DEVICE_SIGNATURES_SQL = with_clean(
+    """SELECT node_id,
+       list_transform(list_sort(list(DISTINCT {'func': func, 'tp': tp})), lambda c: c.func || ':' || c.tp::VARCHAR)
+         AS signature,
+       count(DISTINCT (func, tp))::INTEGER AS channels,
+       list_sort(list(DISTINCT slot)) AS slots
+FROM readings GROUP BY node_id"""
+)
+
+KEY_DISTRIBUTIONS_SQL = with_clean(
+    """, total AS (SELECT count(*) AS n FROM readings)
+SELECT 'node_id' AS dimension, node_id::VARCHAR AS value, count(*)::BIGINT AS readings,
+       count(*) / (SELECT n FROM total) AS share FROM readings GROUP BY node_id
+UNION ALL
+SELECT 'slot', slot::VARCHAR, count(*)::BIGINT, count(*) / (SELECT n FROM total) FROM readings GROUP BY slot
+UNION ALL
+SELECT 'channel', func || ':' || tp::VARCHAR, count(*)::BIGINT, count(*) / (SELECT n FROM total)
+FROM readings GROUP BY func, tp
+UNION ALL
+SELECT 'all', NULL, (SELECT n FROM total)::BIGINT, 1.0"""
+)
+
+UNKNOWN_CHANNELS_SQL = with_clean(
+    """SELECT func, tp, count(DISTINCT node_id)::BIGINT AS nodes, count(*)::BIGINT AS readings
+FROM readings r WHERE NOT EXISTS (SELECT 1 FROM quantity_catalog c WHERE c.func = r.func AND c.tp = r.tp)
+GROUP BY func, tp"""
+)
+
+CHANNEL_VARIANCE_SQL = with_clean(
+    """SELECT node_id, slot, func, tp, count(*)::BIGINT AS n, var_samp(val_float) AS variance,
+       stddev_samp(val_float) AS std
+FROM readings GROUP BY node_id, slot, func, tp"""
+)
+
+_SAVED_CTE = r""",
+edits_clean AS (
+  SELECT edit_id, node_id, slot, func, tp, scope,
+         regexp_replace(name, '^\s+|\s+$', '', 'g') AS name,
+         regexp_replace(unit, '^\s+|\s+$', '', 'g') AS unit, role, include_in_training
+  FROM annotation_edits
+),
+series AS (SELECT DISTINCT node_id, slot, func, tp FROM readings),
+writes AS (
+  SELECT edit_id, node_id, slot, func, tp, name, unit, role, include_in_training FROM edits_clean
+  UNION
+  SELECT e.edit_id, e.node_id, s.slot, e.func, e.tp, e.name, e.unit, e.role, e.include_in_training
+  FROM edits_clean e JOIN series s ON e.scope = 'node' AND s.node_id = e.node_id AND s.func = e.func AND s.tp = e.tp
+),
+saved AS (
+  SELECT node_id, slot, func, tp,
+         arg_max(name, edit_id) AS name, arg_max(unit, edit_id) AS unit, arg_max(role, edit_id) AS role,
+         arg_max(include_in_training, edit_id) AS include_in_training,
+         min(edit_id)::BIGINT AS ann_ord, max(edit_id)::BIGINT AS last_edit
+  FROM writes GROUP BY node_id, slot, func, tp
+)"""
+
+UPSERT_ANNOTATIONS_SQL = with_clean(_SAVED_CTE + "\nSELECT * FROM saved")
+
+CHANNEL_STATS_SQL = with_clean(
+    _SAVED_CTE
+    + """
+SELECT r.node_id, r.slot, r.func, r.tp,
+       CASE WHEN length(coalesce(any_value(s.name), '')) > 0 THEN any_value(s.name)
+            ELSE r.func || ' tp=' || r.tp::VARCHAR END AS label,
+       count(*)::BIGINT AS n, avg(r.val_float) AS mean, stddev_samp(r.val_float) AS std,
+       greatest(max(r.val_float) - avg(r.val_float), avg(r.val_float) - min(r.val_float)) AS max_dev,
+       min(r.uptime) AS uptime_min, max(r.uptime) AS uptime_max
+FROM readings r LEFT JOIN saved s USING (node_id, slot, func, tp)
+GROUP BY r.node_id, r.slot, r.func, r.tp"""
+)
+
+ANNOTATE_READINGS_SQL = with_clean(
+    _SAVED_CTE
+    + """
+SELECT r.source_file, r.line_no, r.node_id, r.slot, r.func, r.tp, r.sample_seq, r.val_float,
+       s.name, s.unit, s.role, s.include_in_training
+FROM readings r LEFT JOIN saved s USING (node_id, slot, func, tp)"""
+)
+
+ANNOTATION_STATUS_SQL = with_clean(
+    _SAVED_CTE
+    + """
+SELECT row_number() OVER (ORDER BY x.node_id, x.slot, x.func, x.tp)::BIGINT AS pos, x.node_id, x.slot, x.func, x.tp,
+       CASE WHEN s.node_id IS NULL THEN 'unannotated' WHEN s.include_in_training THEN 'training' ELSE 'excluded' END
+         AS status,
+       s.name
+FROM series x LEFT JOIN saved s USING (node_id, slot, func, tp)"""
+)
+
+PROPAGATE_ANNOTATIONS_SQL = with_clean(
+    _SAVED_CTE
+    + """
+SELECT e.edit_id, e.node_id, e.func, e.tp,
+       list_sort(list_distinct(list_concat([e.slot], coalesce(list(s.slot) FILTER (WHERE s.slot IS NOT NULL), [])))) AS slots,
+       len(list_distinct(list_concat([e.slot], coalesce(list(s.slot) FILTER (WHERE s.slot IS NOT NULL), []))))::BIGINT
+         AS written
+FROM annotation_edits e LEFT JOIN series s ON s.node_id = e.node_id AND s.func = e.func AND s.tp = e.tp
+WHERE e.scope = 'node'
+GROUP BY e.edit_id, e.node_id, e.func, e.tp, e.slot"""
+)
+
+DEFAULT_ANNOTATIONS_SQL = with_clean(
+    """, cat AS (SELECT *, row_number() OVER (ORDER BY func, tp)::INTEGER AS cat_ord FROM quantity_catalog),
+series AS (SELECT DISTINCT node_id, slot, func, tp FROM readings)
+SELECT s.node_id, s.slot, s.func, s.tp, coalesce(c.name, '') AS name, coalesce(c.unit, '') AS unit,
+       coalesce(c.role, 'other') AS role, true AS include_in_training, c.cat_ord IS NOT NULL AS known, c.cat_ord
+FROM series s LEFT JOIN cat c USING (func, tp)"""
+)
+
+PIVOT_SAMPLES_SQL = with_clean(
+    """SELECT node_id, slot, sample_seq, func, tp, arg_min(val_float, (source_file, line_no)) AS value
+FROM readings WHERE sample_seq IS NOT NULL GROUP BY node_id, slot, sample_seq, func, tp"""
+)
+
+SAMPLE_UPTIME_SQL = with_clean(
+    """SELECT node_id, slot, sample_seq, avg(uptime) AS uptime_avg
+FROM readings WHERE sample_seq IS NOT NULL GROUP BY node_id, slot, sample_seq"""
+)
+
+PIVOT_COLLISIONS_SQL = with_clean(
+    """SELECT node_id, slot, sample_seq, func, tp, count(*)::BIGINT AS readings,
+       count(DISTINCT val_float)::BIGINT AS distinct_values, arg_min(val_float, (source_file, line_no)) AS chosen,
+       min(val_float) AS min_value, max(val_float) AS max_value
+FROM readings WHERE sample_seq IS NOT NULL GROUP BY node_id, slot, sample_seq, func, tp HAVING count(*) >= 2"""
+)
+
+SAMPLE_GAPS_SQL = with_clean(
+    """, present AS (SELECT DISTINCT node_id, slot, func, tp, sample_seq FROM readings WHERE sample_seq IS NOT NULL),
+prev AS (SELECT *, lag(sample_seq) OVER (PARTITION BY node_id, slot, func, tp ORDER BY sample_seq) AS p FROM present)
+SELECT node_id, slot, func, tp, p + 1 AS gap_start, sample_seq - 1 AS gap_end, sample_seq - p - 1 AS length
+FROM prev WHERE p IS NOT NULL AND sample_seq - p > 1"""
+)
+
+LATE_ROWS_SQL = with_clean(
+    """, rows_ AS (SELECT * FROM readings WHERE sample_seq IS NOT NULL),
+per_file AS (SELECT node_id, slot, source_file, max(sample_seq) AS m FROM rows_ GROUP BY ALL)
+SELECT r.source_file, r.line_no, r.node_id, r.slot, r.func, r.tp, r.sample_seq,
+       max(f.m) - r.sample_seq AS behind
+FROM rows_ r JOIN per_file f ON f.node_id = r.node_id AND f.slot = r.slot AND f.source_file < r.source_file
+GROUP BY r.source_file, r.line_no, r.node_id, r.slot, r.func, r.tp, r.sample_seq
+HAVING max(f.m) > r.sample_seq"""
+)
+
+SLOT_DATA_SQL = with_clean(f"SELECT {_CLEAN_COLS} FROM readings WHERE node_id = 7 AND slot = 0")
+
+SLOT_SERIES_SQL = with_clean(
+    """SELECT node_id, slot, func, tp,
+       row_number() OVER (PARTITION BY node_id, slot, func, tp ORDER BY uptime, source_file, line_no)::BIGINT AS point,
+       uptime, val_float, func || ' tp=' || tp::VARCHAR AS label
+FROM readings WHERE uptime IS NOT NULL"""
+)
+
+CHANNEL_SERIES_SQL = with_clean(
+    _SAVED_CTE
+    + """
+SELECT row_number() OVER (ORDER BY r.uptime, r.source_file, r.line_no)::BIGINT AS point, r.uptime, r.val_float,
+       r.sample_seq,
+       CASE WHEN length(coalesce(s.name, '')) > 0 THEN s.name || ' (' || coalesce(s.unit, '') || ')'
+            ELSE r.func || ' tp=' || r.tp::VARCHAR END AS label
+FROM readings r LEFT JOIN saved s USING (node_id, slot, func, tp)
+WHERE r.node_id = 7 AND r.slot = 0 AND r.func = 'RPTCURR' AND r.tp = 8 AND r.uptime IS NOT NULL"""
+)
+
+DEDUPLICATE_BY_TIME_SQL = with_clean(
+    """SELECT source_file, line_no, sample_seq, node_id, slot, func, tp, val_float, uptime FROM (
+  SELECT *, row_number() OVER (PARTITION BY node_id, slot, func, tp, uptime ORDER BY source_file, line_no) AS k
+  FROM readings WHERE uptime IS NOT NULL) WHERE k = 1
+UNION ALL
+SELECT source_file, line_no, sample_seq, node_id, slot, func, tp, val_float, uptime FROM readings WHERE uptime IS NULL"""
+)
+
+BACKFILL_PD_POWER_SQL = with_clean(
+    """, rounds AS (SELECT DISTINCT node_id, slot, sample_seq FROM readings WHERE sample_seq IS NOT NULL),
+win AS (
+  SELECT node_id, slot, sample_seq,
+         arg_max_null(pd_power_mw, (reported_at, pd_power_mw IS NOT NULL, coalesce(pd_power_mw, 0))) AS v,
+         max(reported_at) AS reported_at
+  FROM pd_power_readings GROUP BY ALL)
+SELECT w.node_id, w.slot, w.sample_seq, w.v AS PD_PWR_mW, w.reported_at
+FROM win w JOIN rounds USING (node_id, slot, sample_seq) WHERE w.v IS NOT NULL"""
+)
+
+
+REFERENCE_SQL.update(
+    {
+        "read_raw_readings": READ_RAW_READINGS_SQL,
+        "coerce_readings": COERCE_READINGS_SQL,
+        "recover_hex_values": RECOVER_HEX_VALUES_SQL,
+        "measurements_only": MEASUREMENTS_ONLY_SQL,
+        "drop_incomplete": DROP_INCOMPLETE_SQL,
+        "deduplicate_readings": DEDUPLICATE_READINGS_SQL,
+        "quarantined_lines": QUARANTINED_LINES_SQL,
+        "ingest_summary": INGEST_SUMMARY_SQL,
+        "hex_value_mismatch": HEX_VALUE_MISMATCH_SQL,
+        "device_signatures": DEVICE_SIGNATURES_SQL,
+        "key_distributions": KEY_DISTRIBUTIONS_SQL,
+        "unknown_channels": UNKNOWN_CHANNELS_SQL,
+        "channel_variance": CHANNEL_VARIANCE_SQL,
+        "channel_stats": CHANNEL_STATS_SQL,
+        "upsert_annotations": UPSERT_ANNOTATIONS_SQL,
+        "annotate_readings": ANNOTATE_READINGS_SQL,
+        "annotation_status": ANNOTATION_STATUS_SQL,
+        "propagate_annotations": PROPAGATE_ANNOTATIONS_SQL,
+        "default_annotations": DEFAULT_ANNOTATIONS_SQL,
+        "pivot_samples": PIVOT_SAMPLES_SQL,
+        "sample_uptime": SAMPLE_UPTIME_SQL,
+        "pivot_collisions": PIVOT_COLLISIONS_SQL,
+        "sample_gaps": SAMPLE_GAPS_SQL,
+        "late_rows": LATE_ROWS_SQL,
+        "slot_data": SLOT_DATA_SQL,
+        "slot_series": SLOT_SERIES_SQL,
+        "channel_series": CHANNEL_SERIES_SQL,
+        "deduplicate_by_time": DEDUPLICATE_BY_TIME_SQL,
+        "backfill_pd_power": BACKFILL_PD_POWER_SQL,
+    }
+)
