@@ -30,8 +30,12 @@ def distinct_typed_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return recover_hex(coerce(valid_lines(once, catalog), keep=["hex_recovered", "file_rank"]))
 
 
-def ingest_summary(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Files valid and rejected, clean rows, devices found and register lines excluded."""
+def ingest_summary(lines: DataFrame, deliveries: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+    """Files valid and rejected, clean rows, devices found and register lines excluded.
+
+    Pass ``clean`` when the clean readings are already written, so they are not
+    derived again.
+    """
     names = ["files_valid", "files_rejected", "rows_loaded", "devices_found", "excluded_rows"]
 
     def part(df: DataFrame, **cols: F.Column) -> DataFrame:
@@ -43,7 +47,7 @@ def ingest_summary(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         files_rejected=F.count_if(~F.col("valid")),
     )
     clean = part(
-        clean_readings(lines, deliveries),
+        clean if clean is not None else clean_readings(lines, deliveries),
         rows_loaded=F.count(F.lit(1)),
         devices_found=F.count_distinct("node_id"),
     )

@@ -43,7 +43,7 @@ def run_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
     t = Telemetry(spark, folder)
     _write(quality.quarantined_lines(t.lines, t.deliveries), os.path.join(out, "quarantined_lines"))
     clean = _write(ingest.clean_readings(t.lines, t.deliveries), os.path.join(out, "clean_readings"))
-    _write(quality.ingest_summary(t.lines, t.deliveries), os.path.join(out, "ingest_summary"))
+    _write(quality.ingest_summary(t.lines, t.deliveries, clean), os.path.join(out, "ingest_summary"))
     return clean
 
 
