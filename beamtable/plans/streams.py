@@ -20,7 +20,7 @@ from beamtable.operators import devices as dev
 from beamtable.operators import ingest
 from beamtable.plans.context import Telemetry
 from beamtable.session import job_dir
-from beamtable.sources.tables import TelemetryTables
+from beamtable.sources.tables import EDIT_SCHEMA, LINE_SCHEMA, TelemetryTables
 from beamtable.streaming import views
 from beamtable.streaming.clean_table import CleanTableKeeper, path_exists
 
@@ -34,8 +34,7 @@ def _state_dir(spark: SparkSession, job: str, folder: str) -> str:
 
 def line_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Telemetry lines of a landing folder as a stream of files."""
-    schema = TelemetryTables(spark, folder).telemetry_lines().schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(os.path.join(folder, "telemetry_lines*.parquet"))
@@ -43,8 +42,7 @@ def line_stream(spark: SparkSession, folder: str, max_files: int | None = None)
 
 def edit_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Label edits of a landing folder as a stream of files."""
-    schema = TelemetryTables(spark, folder).annotation_edits().schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(EDIT_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(os.path.join(folder, "annotation_edits*.parquet"))

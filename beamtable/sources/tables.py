@@ -29,6 +29,15 @@ LINE_TEXT_COLUMNS = [
 ]
 
 
+# Schema of landed telemetry lines: provenance plus every cell as text.
+LINE_SCHEMA = "source_file string, line_no bigint, " + ", ".join(f"{c} string" for c in LINE_TEXT_COLUMNS)
+# Schema of landed label edits.
+EDIT_SCHEMA = (
+    "edit_id bigint, edited_at timestamp, node_id bigint, slot bigint, func string, tp bigint, name string, "
+    "unit string, role string, include_in_training boolean, scope string"
+)
+
+
 class TelemetryTables:
     """Lazy accessors for the tables of one landing folder."""
 
