@@ -8,7 +8,8 @@ state folder (all Parquet, on shared storage):
 ``file_values/batch_id=<b>``   per file, whether the batch held a decimal value;
 ``candidates/bucket=<k>``      typed measurement rows before duplicate removal;
 ``clean/bucket=<k>``           the clean readings;
-``quarantine/batch_id=<b>``    lines of files whose header failed validation.
+``quarantine/batch_id=<b>``    lines of files whose header failed validation;
+``touched/batch_id=<b>``       the buckets each batch rewrote.
 
 Buckets are a hash of ``(node_id, slot)``, so every copy of a reading, every
 series and every slot lives in one bucket, and a batch rewrites only the
@@ -133,9 +134,13 @@ class CleanTableKeeper:
         touched = fresh.select("bucket")
         if candidates is not None and any_flipped:
             touched = touched.unionByName(candidates.join(flipped, "source_file", "left_semi").select("bucket"))
-        touched = touched.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        touched = touched.distinct()
+        touched.write.mode("overwrite").parquet(self.path(f"touched/batch_id={batch_id}"))
+        touched = spark.read.parquet(self.path(f"touched/batch_id={batch_id}"))
         if touched.isEmpty():
             fresh.unpersist()
+            if flipped is not None:
+                flipped.unpersist()
             return None
         if candidates is not None:
             kept = candidates.join(touched, "bucket", "left_semi").join(
@@ -151,6 +156,8 @@ class CleanTableKeeper:
         clean = ingest.deduplicate(cand.drop("bucket")).withColumn("bucket", slot_bucket())
         replace_partitions(clean, self.path("clean"), self.path("staging/clean"), "bucket")
         fresh.unpersist()
+        if flipped is not None:
+            flipped.unpersist()
         return touched
 
     def clean(self) -> DataFrame:

@@ -16,6 +16,7 @@ from beamtable.operators import annotations as ann
 from beamtable.operators import devices as dev
 from beamtable.operators import series
 from beamtable.operators import wide
+from beamtable.session import materialize
 from beamtable.streaming.clean_table import CleanTableKeeper, replace_partitions, slot_bucket
 
 STATS_COLUMNS = ["node_id", "slot", "func", "tp", "n", "mean", "std", "max_dev", "uptime_min", "uptime_max"]
@@ -41,19 +42,21 @@ def update_devices(keeper: CleanTableKeeper, touched: DataFrame, rules: DataFram
 
 def slot_wide_cells(clean: DataFrame, edits: DataFrame) -> DataFrame:
     """Training-table cells of the slots present in ``clean`` (which must hold whole slots)."""
-    inventory = dev.channel_inventory(clean)
-    saved = ann.upsert_annotations(edits, inventory).join(
-        inventory.select("node_id", "slot").distinct(), ["node_id", "slot"], "left_semi"
+    inventory = materialize(dev.channel_inventory(clean))
+    saved = materialize(
+        ann.upsert_annotations(edits, inventory).join(
+            inventory.select("node_id", "slot").distinct(), ["node_id", "slot"], "left_semi"
+        )
     )
-    cells = wide.pivot_cells(clean)
-    rounds = wide.slot_rounds(cells)
-    uptime = wide.sample_uptime(clean)
+    cells = materialize(wide.pivot_cells(clean))
+    rounds = materialize(wide.slot_rounds(cells))
+    uptime = materialize(wide.sample_uptime(clean))
     channels = wide.aligned_channels(inventory)
-    labels = wide.named_labels(channels, saved)
-    pairs = wide.pair_channels(labels)
-    layouts = wide.slot_layouts(channels, saved, pairs, uptime)
-    filled = wide.fill_targets(cells, rounds, labels)
-    devs = wide.deviations(cells, rounds, pairs, filled)
+    labels = materialize(wide.named_labels(channels, saved))
+    pairs = materialize(wide.pair_channels(labels))
+    layouts = materialize(wide.slot_layouts(channels, saved, pairs, uptime))
+    filled = materialize(wide.fill_targets(cells, rounds, labels))
+    devs = materialize(wide.deviations(cells, rounds, pairs, filled))
     return wide.wide_cells(cells, layouts, filled, devs, uptime)
 
 
