@@ -8,6 +8,7 @@ one logical plan in which Spark can reuse shared exchanges.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,35 @@ from beamtable.operators import annotations as ann
 from beamtable.operators import devices as dev
 from beamtable.operators import ingest
 from beamtable.operators import wide
-from beamtable.session import materialize, spread_narrow_input
+from beamtable.session import input_fingerprint, materialize, spread_narrow_input
 from beamtable.sources.tables import TelemetryTables
 
 
+_SHARED: dict[tuple, "Telemetry"] = {}
+
+
 class Telemetry:
     """Derived tables of one landing folder (lazy DataFrames, nothing is computed here)."""
 
+    @classmethod
+    def shared(cls, spark: SparkSession, folder: str) -> "Telemetry":
+        """The session's instance for ``folder``, reused while the landed files are unchanged.
+
+        Jobs in one session then read the clean readings, cells and labels they
+        share from the tables materialized by the first job, the way downstream
+        jobs read a written clean table instead of re-importing raw lines.
+        """
+        names = ["telemetry_lines", "log_deliveries", "annotation_edits", "device_rules"]
+        key = (
+            spark.sparkContext.applicationId,
+            os.path.abspath(folder),
+            input_fingerprint(spark, [os.path.join(folder, f"{n}.parquet") for n in names]),
+        )
+        if key not in _SHARED:
+            _SHARED.clear()
+            _SHARED[key] = cls(spark, folder)
+        return _SHARED[key]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.tables = TelemetryTables(spark, folder)
@@ -42,15 +65,15 @@ class Telemetry:
 
     @cached_property
     def inventory(self) -> DataFrame:
-        return materialize(dev.channel_inventory(self.clean))
+        return materialize(dev.channel_inventory(self.clean), small=True)
 
     @cached_property
     def devices(self) -> DataFrame:
-        return materialize(dev.discover_devices(self.inventory, self.tables.device_rules()))
+        return materialize(dev.discover_devices(self.inventory, self.tables.device_rules()), small=True)
 
     @cached_property
     def saved(self) -> DataFrame:
-        return materialize(ann.upsert_annotations(self.tables.annotation_edits(), self.inventory))
+        return materialize(ann.upsert_annotations(self.tables.annotation_edits(), self.inventory), small=True)
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -68,22 +91,22 @@ class Telemetry:
     def channels(self) -> DataFrame:
         return wide.aligned_channels(self.inventory)
 
-    def _labelled(self, name: str, saved: DataFrame | None, build) -> DataFrame:
+    def _labelled(self, name: str, saved: DataFrame | None, build, small: bool = False) -> DataFrame:
         """Build once per label set: the saved labels, or an alternative set passed in."""
         key = (name, id(saved))
         if key not in self._built:
-            self._built[key] = materialize(build(self.saved if saved is None else saved))
+            self._built[key] = materialize(build(self.saved if saved is None else saved), small=small)
         return self._built[key]
 
     def labels(self, saved: DataFrame | None = None) -> DataFrame:
-        return self._labelled("labels", saved, lambda s: wide.named_labels(self.channels, s))
+        return self._labelled("labels", saved, lambda s: wide.named_labels(self.channels, s), small=True)
 
     def pairs(self, saved: DataFrame | None = None) -> DataFrame:
-        return self._labelled("pairs", saved, lambda s: wide.pair_channels(self.labels(saved)))
+        return self._labelled("pairs", saved, lambda s: wide.pair_channels(self.labels(saved)), small=True)
 
     def layouts(self, saved: DataFrame | None = None) -> DataFrame:
         return self._labelled(
-            "layouts", saved, lambda s: wide.slot_layouts(self.channels, s, self.pairs(saved), self.uptime)
+            "layouts", saved, lambda s: wide.slot_layouts(self.channels, s, self.pairs(saved), self.uptime), small=True
         )
 
     def filled(self, saved: DataFrame | None = None) -> DataFrame:

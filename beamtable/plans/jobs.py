@@ -40,9 +40,9 @@ def _write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
 
 def run_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Validate headers, quarantine refused lines, write clean readings and the import summary."""
-    t = Telemetry(spark, folder)
+    t = Telemetry.shared(spark, folder)
     _write(quality.quarantined_lines(t.lines, t.deliveries), os.path.join(out, "quarantined_lines"))
-    clean = _write(ingest.clean_readings(t.lines, t.deliveries), os.path.join(out, "clean_readings"))
+    clean = _write(t.clean, os.path.join(out, "clean_readings"))
     _write(quality.ingest_summary(t.lines, t.deliveries, clean), os.path.join(out, "ingest_summary"))
     return clean
 
@@ -55,7 +55,7 @@ def ingest_log_files(spark: SparkSession, folder: str) -> DataFrame:
 def run_discover_devices(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Ingest, classify every device, and write the devices and devices-by-type tables."""
     clean = run_ingest(spark, folder, os.path.join(out, "ingest"))
-    t = Telemetry(spark, folder)
+    t = Telemetry.shared(spark, folder)
     devices = dev.discover_devices(dev.channel_inventory(clean), t.tables.device_rules())
     written = _write(devices, os.path.join(out, "devices"))
     _write(dev.devices_by_type(written), os.path.join(out, "devices_by_type"))
@@ -70,7 +70,7 @@ def discover_devices_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_label_channels(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Ingest, apply all label edits, fill catalog defaults; write saved and resolved labels."""
     clean = run_ingest(spark, folder, os.path.join(out, "ingest"))
-    t = Telemetry(spark, folder)
+    t = Telemetry.shared(spark, folder)
     inventory = dev.channel_inventory(clean)
     saved = _write(ann.upsert_annotations(t.tables.annotation_edits(), inventory), os.path.join(out, "saved_annotations"))
     defaults = ann.default_annotations(inventory, t.tables.quantity_catalog())
@@ -134,7 +134,7 @@ def run_export_slot_tables(
 def export_slot_tables(spark: SparkSession, folder: str, device_types: Sequence[str] = ()) -> DataFrame:
     """CSV training table per slot of the chosen device types (all by default); the manifest."""
     out = job_dir(spark, "export_slot_tables")
-    return materialize(run_export_slot_tables(Telemetry(spark, folder), out, device_types))
+    return materialize(run_export_slot_tables(Telemetry.shared(spark, folder), out, device_types))
 
 
 def run_export_merged_tables(t: Telemetry, out: str, device_types: Sequence[str] = ()) -> DataFrame:
@@ -173,7 +173,7 @@ def run_export_merged_tables(t: Telemetry, out: str, device_types: Sequence[str]
 def export_merged_tables(spark: SparkSession, folder: str, device_types: Sequence[str] = ()) -> DataFrame:
     """Merged CSV training table per chosen device type (all by default); the manifest."""
     out = job_dir(spark, "export_merged_tables")
-    return materialize(run_export_merged_tables(Telemetry(spark, folder), out, device_types))
+    return materialize(run_export_merged_tables(Telemetry.shared(spark, folder), out, device_types))
 
 
 def template_annotations(t: Telemetry) -> DataFrame:
@@ -200,7 +200,7 @@ def template_annotations(t: Telemetry) -> DataFrame:
 
 def template_labelled_export(spark: SparkSession, folder: str) -> DataFrame:
     """Label unlabelled series from matching templates, save them, export every slot table."""
-    t = Telemetry(spark, folder)
+    t = Telemetry.shared(spark, folder)
     out = job_dir(spark, "template_labelled_export")
     combined = _write(template_annotations(t), os.path.join(out, "saved_annotations"))
     return materialize(run_export_slot_tables(t, os.path.join(out, "tables"), (), saved=combined))
@@ -208,7 +208,7 @@ def template_labelled_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def legacy_to_training(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings over current and legacy files together, written as one table."""
-    t = Telemetry(spark, folder)
+    t = Telemetry.shared(spark, folder)
     rows = legacy.legacy_to_training(t.lines, t.deliveries, t.tables.legacy_code_map())
     return _write(rows, os.path.join(job_dir(spark, "legacy_to_training"), "clean_readings"))
 
@@ -248,7 +248,7 @@ def run_merge_new_deliveries(spark: SparkSession, folder: str, out: str, cutoff:
     its own files' rules (hex recovery is per file), and the merge removes copies
     across the two.
     """
-    t = Telemetry(spark, folder)
+    t = Telemetry.shared(spark, folder)
     firsts = header_audit(t.deliveries).select("source_file", "first_delivered_at")
     if cutoff is None:
         cut = t.deliveries.agg(F.percentile(F.col("delivered_at").cast("double"), 0.5).alias("c")).first()["c"]

@@ -12,20 +12,20 @@ from beamtable.sources.deliveries import header_audit, is_csv_name
 
 def slot_data(spark: SparkSession, folder: str, node_id: int = 7, slot: int = 0, func: str = "") -> DataFrame:
     """Clean rows of one node and slot, optionally of one channel group."""
-    return ops.slot_data(Telemetry(spark, folder).clean, node_id, slot, func)
+    return ops.slot_data(Telemetry.shared(spark, folder).clean, node_id, slot, func)
 
 
 def channel_series(
     spark: SparkSession, folder: str, node_id: int = 7, slot: int = 0, func: str = "RPTCURR", tp: int = 8
 ) -> DataFrame:
     """Chart points of one series with its display label."""
-    t = Telemetry(spark, folder)
+    t = Telemetry.shared(spark, folder)
     return ops.channel_series(t.clean, t.saved, node_id, slot, func, tp)
 
 
 def slot_series(spark: SparkSession, folder: str) -> DataFrame:
     """Chart points of every series, labelled by channel code."""
-    return ops.slot_series(Telemetry(spark, folder).clean)
+    return ops.slot_series(Telemetry.shared(spark, folder).clean)
 
 
 def first_valid_file(t: Telemetry) -> str | None:
@@ -41,42 +41,42 @@ def first_valid_file(t: Telemetry) -> str | None:
 
 def preview_rows(spark: SparkSession, folder: str, source_file: str | None = None, n: int = 100) -> DataFrame:
     """The first ``n`` clean lines of a file sorted by round."""
-    t = Telemetry(spark, folder)
+    t = Telemetry.shared(spark, folder)
     name = source_file if source_file is not None else first_valid_file(t)
     return ops.preview_rows(t.clean, name or "", n)
 
 
 def channel_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, spread, largest deviation, count and uptime span of every series."""
-    t = Telemetry(spark, folder)
+    t = Telemetry.shared(spark, folder)
     return ops.channel_stats(t.clean, t.saved)
 
 
 def channel_variance(spark: SparkSession, folder: str) -> DataFrame:
     """Sample variance beside the standard deviation of every series."""
-    return ops.channel_variance(Telemetry(spark, folder).clean)
+    return ops.channel_variance(Telemetry.shared(spark, folder).clean)
 
 
 def sample_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of absent rounds inside every series' span."""
-    return ops.sample_gaps(Telemetry(spark, folder).clean)
+    return ops.sample_gaps(Telemetry.shared(spark, folder).clean)
 
 
 def pivot_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Training-table cells fed by several readings."""
-    return ops.pivot_collisions(Telemetry(spark, folder).clean)
+    return ops.pivot_collisions(Telemetry.shared(spark, folder).clean)
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that arrive in a later file than later rounds of their slot."""
-    return ops.late_rows(Telemetry(spark, folder).clean)
+    return ops.late_rows(Telemetry.shared(spark, folder).clean)
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Nodes and series holding at least 1% of all readings."""
-    return ops.heavy_keys(Telemetry(spark, folder).clean)
+    return ops.heavy_keys(Telemetry.shared(spark, folder).clean)
 
 
 def approx_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Exact row count and estimated distinct devices, series and rounds."""
-    return ops.approx_ingest_summary(Telemetry(spark, folder).clean)
+    return ops.approx_ingest_summary(Telemetry.shared(spark, folder).clean)

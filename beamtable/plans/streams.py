@@ -142,7 +142,7 @@ def run_annotation_stream(spark: SparkSession, edits: DataFrame, inventory: Data
 
 def stream_annotation_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """Saved labels maintained from the edit stream; equal to the batch upsert once caught up."""
-    t = Telemetry(spark, folder)
+    t = Telemetry.shared(spark, folder)
     inventory = dev.channel_inventory(ingest.clean_readings(t.lines, t.deliveries))
     return run_annotation_stream(
         spark, edit_stream(spark, folder), inventory, _state_dir(spark, "stream_annotation_upserts", folder)

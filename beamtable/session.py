@@ -32,15 +32,16 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "beamtable", *parts)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, small: bool = False) -> DataFrame:
     """Compute ``df`` once and cut its lineage for the consumers that follow.
 
     With a checkpoint folder on the session the rows are written there
     (``checkpoint``), so they survive the loss of executors and later plans read
-    them instead of re-deriving them.  Without one, the rows are persisted in
-    executor memory and disk, and lost partitions are recomputed from lineage.
+    them instead of re-deriving them.  Without one, or for ``small`` tables
+    (sized by series or slots, not readings), the rows are persisted in executor
+    memory and disk, and lost partitions are recomputed from lineage.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    if not small and df.sparkSession.sparkContext.getCheckpointDir():
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         out = kept.checkpoint(eager=True)
         kept.unpersist()
@@ -72,3 +73,25 @@ def spread_narrow_input(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """Names, sizes and modification times of every file under ``paths``.
+
+    Two equal fingerprints mean the landed input did not change, so tables
+    derived from it in this session can be reused.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append((p, -1, -1))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(entries))
