@@ -414,7 +414,9 @@ def training_features(wide: DataFrame, layouts: DataFrame, saved: DataFrame) ->
         .join(saved.filter(~F.col("include_in_training")).select(*SERIES_KEY), SERIES_KEY)
         .select(*SLOT_KEY, F.col("pos").alias("column_pos"))
     )
-    return wide.join(excluded, [*SLOT_KEY, "column_pos"], "left_anti")
+    return wide.join(excluded, [*SLOT_KEY, "column_pos"], "left_anti").select(
+        *SLOT_KEY, "sample_seq", "column_pos", "column_name", "value"
+    )
 
 
 def tracking_series(devs: DataFrame) -> DataFrame:

@@ -319,3 +319,253 @@ REFERENCE_SQL.update(
         "backfill_pd_power": BACKFILL_PD_POWER_SQL,
     }
 )
+
+# Device classification over the clean readings: signatures, shared channels per rule, best rule.
+_CLASSIFY_CTE = """,
+sig AS (SELECT DISTINCT node_id, func, tp FROM readings),
+node_size AS (
+  SELECT node_id, count(*) AS n,
+         list_transform(list_sort(list({'func': func, 'tp': tp})), lambda c: c.func || ':' || c.tp::VARCHAR) AS signature
+  FROM sig GROUP BY node_id
+),
+rule_rows AS (SELECT DISTINCT rule_ord, func, tp FROM device_rules),
+rule_info AS (
+  SELECT rule_ord, min(device_type) AS device_type, min(description) AS description,
+         count(DISTINCT (func, tp)) AS n
+  FROM device_rules GROUP BY rule_ord
+),
+shared AS (
+  SELECT s.node_id, r.rule_ord, count(*) AS k FROM sig s JOIN rule_rows r USING (func, tp) GROUP BY ALL
+),
+scored AS (
+  SELECT sh.node_id, sh.rule_ord, sh.k, (sh.k = ri.n AND sh.k = ns.n) AS exact
+  FROM shared sh JOIN rule_info ri USING (rule_ord) JOIN node_size ns USING (node_id)
+),
+best AS (
+  SELECT node_id, arg_max(rule_ord, (exact, k, -rule_ord)) AS rule_ord,
+         arg_max(exact, (exact, k, -rule_ord)) AS exact, arg_max(k, (exact, k, -rule_ord)) AS k, max(k) AS overlap
+  FROM scored GROUP BY node_id
+),
+classified AS (
+  SELECT ns.node_id,
+         CASE WHEN b.exact THEN 'exact' WHEN b.k >= 2 THEN 'overlap' ELSE 'none' END AS match,
+         coalesce(b.overlap, 0)::INTEGER AS overlap, ns.signature, b.rule_ord AS best_rule
+  FROM node_size ns LEFT JOIN best b USING (node_id)
+),
+devices AS (
+  SELECT c.node_id,
+         CASE WHEN c.match <> 'none' THEN ri.device_type ELSE 'Unknown_Device_n' || c.node_id::VARCHAR END
+           AS device_type,
+         CASE WHEN c.match <> 'none' THEN ri.description
+              ELSE 'unknown device, signature: ' || array_to_string(c.signature, ', ') END AS description,
+         CASE WHEN c.match <> 'none' THEN c.best_rule END::INTEGER AS rule_ord,
+         c.match, c.overlap,
+         (SELECT list_sort(list(DISTINCT r.slot)) FROM readings r WHERE r.node_id = c.node_id) AS slots,
+         (SELECT count(DISTINCT (r.slot, r.func, r.tp)) FROM readings r WHERE r.node_id = c.node_id)::BIGINT AS series
+  FROM classified c LEFT JOIN rule_info ri ON ri.rule_ord = c.best_rule
+)"""
+
+CLASSIFY_DEVICES_SQL = with_clean(
+    _CLASSIFY_CTE + "\nSELECT node_id, device_type, description, rule_ord, match, overlap FROM devices"
+)
+
+DISCOVER_DEVICES_SQL = with_clean(
+    _CLASSIFY_CTE + "\nSELECT node_id, device_type, description, rule_ord, match, slots, series FROM devices"
+)
+
+DEVICES_BY_TYPE_SQL = with_clean(
+    _CLASSIFY_CTE
+    + """
+SELECT device_type, list_sort(list(node_id)) AS nodes, count(*)::BIGINT AS devices, sum(len(slots))::BIGINT AS slots_total
+FROM devices GROUP BY device_type"""
+)
+
+FLEET_SUMMARY_SQL = with_clean(
+    _CLASSIFY_CTE
+    + """
+SELECT d.device_type, count(DISTINCT r.node_id)::BIGINT AS devices, count(DISTINCT (r.node_id, r.slot))::BIGINT AS slots,
+       count(DISTINCT (r.node_id, r.slot, r.func, r.tp))::BIGINT AS series, count(*)::BIGINT AS readings,
+       count(DISTINCT r.sample_seq)::BIGINT AS samples
+FROM readings r JOIN devices d USING (node_id) GROUP BY d.device_type"""
+)
+
+CURRENT_TRACKING_SLICE_SQL = with_clean(
+    _CLASSIFY_CTE
+    + """,
+cells AS (
+  SELECT node_id, slot, sample_seq, func, tp, arg_min(val_float, (source_file, line_no)) AS value
+  FROM readings WHERE sample_seq IS NOT NULL GROUP BY ALL
+),
+board_slots AS (
+  SELECT DISTINCT c.node_id, c.slot FROM cells c JOIN devices d USING (node_id)
+  WHERE d.device_type = 'BC01_Current_Board' AND c.func = 'RPTCURR' AND c.tp = 8
+),
+grid AS (SELECT DISTINCT c.node_id, c.slot, c.sample_seq FROM cells c JOIN board_slots USING (node_id, slot)),
+joined AS (
+  SELECT g.node_id, g.slot, g.sample_seq, a.value AS C_ACTUAL_mA, t.value AS sp
+  FROM grid g
+  LEFT JOIN cells a ON a.node_id = g.node_id AND a.slot = g.slot AND a.sample_seq = g.sample_seq
+                   AND a.func = 'RPTCURR' AND a.tp = 8
+  LEFT JOIN cells t ON t.node_id = g.node_id AND t.slot = g.slot AND t.sample_seq = g.sample_seq
+                   AND t.func = 'RPTCURR' AND t.tp = 14
+),
+filled AS (
+  SELECT *, last_value(sp IGNORE NULLS) OVER (PARTITION BY node_id, slot ORDER BY sample_seq
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS C_TARGET_mA
+  FROM joined
+)
+SELECT node_id, slot, sample_seq, C_ACTUAL_mA, C_TARGET_mA, C_ACTUAL_mA - C_TARGET_mA AS C_DEV_mA FROM filled"""
+)
+
+FILL_TARGETS_SQL = with_clean(
+    _SAVED_CTE
+    + """,
+cells AS (
+  SELECT node_id, slot, sample_seq, func, tp, arg_min(val_float, (source_file, line_no)) AS value
+  FROM readings WHERE sample_seq IS NOT NULL GROUP BY ALL
+),
+rounds AS (SELECT DISTINCT node_id, slot, sample_seq FROM cells),
+targets AS (
+  SELECT DISTINCT s.node_id, s.slot, s.func, s.tp FROM saved s
+  JOIN (SELECT DISTINCT node_id, slot, func, tp FROM cells) c USING (node_id, slot, func, tp)
+  WHERE length(s.name) > 0 AND s.role = 'target'
+),
+grid AS (
+  SELECT t.node_id, t.slot, t.func, t.tp, r.sample_seq, c.value
+  FROM targets t JOIN rounds r USING (node_id, slot)
+  LEFT JOIN cells c ON c.node_id = t.node_id AND c.slot = t.slot AND c.func = t.func AND c.tp = t.tp
+                   AND c.sample_seq = r.sample_seq
+)
+SELECT node_id, slot, func, tp, sample_seq, value,
+       last_value(value IGNORE NULLS) OVER (PARTITION BY node_id, slot, func, tp ORDER BY sample_seq
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled
+FROM grid"""
+)
+
+RESOLVE_ANNOTATIONS_SQL = with_clean(
+    _SAVED_CTE
+    + """,
+cat AS (SELECT *, row_number() OVER (ORDER BY func, tp) AS cat_ord FROM quantity_catalog),
+defaults AS (
+  SELECT x.node_id, x.slot, x.func, x.tp, coalesce(c.name, '') AS name, coalesce(c.unit, '') AS unit,
+         coalesce(c.role, 'other') AS role, true AS include_in_training,
+         CASE WHEN c.cat_ord IS NULL THEN 2 ELSE 1 END AS grp, c.cat_ord AS k
+  FROM series x LEFT JOIN cat c USING (func, tp)
+  WHERE NOT EXISTS (SELECT 1 FROM saved s WHERE s.node_id = x.node_id AND s.slot = x.slot AND s.func = x.func
+                    AND s.tp = x.tp)
+),
+combined AS (
+  SELECT node_id, slot, func, tp, name, unit, role, include_in_training, 'saved' AS source, 0 AS grp, ann_ord AS k
+  FROM saved
+  UNION ALL
+  SELECT node_id, slot, func, tp, name, unit, role, include_in_training, 'default', grp, k FROM defaults
+)
+SELECT node_id, slot, func, tp, name, unit, role, include_in_training, source,
+       row_number() OVER (PARTITION BY node_id, slot ORDER BY grp, k, func, tp)::BIGINT AS ann_ord
+FROM combined"""
+)
+
+EXTRACT_TEMPLATES_SQL = with_clean(
+    _SAVED_CTE
+    + _CLASSIFY_CTE
+    + """
+SELECT d.device_type AS template_name, d.device_type, s.slot, s.func, s.tp, s.func || ':' || s.tp::VARCHAR AS measurement,
+       arg_min(s.name, s.node_id) AS name, arg_min(s.unit, s.node_id) AS unit, arg_min(s.role, s.node_id) AS role,
+       arg_min(s.include_in_training, s.node_id) AS include_in_training, min(s.node_id)::BIGINT AS source_node
+FROM saved s JOIN devices d USING (node_id) WHERE d.rule_ord IS NOT NULL
+GROUP BY d.device_type, s.slot, s.func, s.tp"""
+)
+
+LABEL_DRIFT_SQL = with_clean(
+    _SAVED_CTE
+    + _CLASSIFY_CTE
+    + """
+SELECT d.device_type, s.func, s.tp, count(DISTINCT (s.name, s.unit, s.role))::BIGINT AS variants,
+       list_sort(list(DISTINCT s.name)) AS names, count(*)::BIGINT AS series
+FROM saved s JOIN series x USING (node_id, slot, func, tp) JOIN devices d USING (node_id)
+GROUP BY d.device_type, s.func, s.tp HAVING count(DISTINCT (s.name, s.unit, s.role)) >= 2"""
+)
+
+ANNOTATION_COVERAGE_BY_TYPE_SQL = with_clean(
+    _SAVED_CTE
+    + _CLASSIFY_CTE
+    + """,
+status AS (
+  SELECT x.node_id,
+         CASE WHEN s.node_id IS NULL THEN 'unannotated' WHEN s.include_in_training THEN 'training' ELSE 'excluded' END
+           AS status
+  FROM series x LEFT JOIN saved s USING (node_id, slot, func, tp)
+)
+SELECT d.device_type, count(*)::BIGINT AS series,
+       count(*) FILTER (WHERE status = 'unannotated')::BIGINT AS unannotated,
+       count(*) FILTER (WHERE status = 'training')::BIGINT AS training,
+       count(*) FILTER (WHERE status = 'excluded')::BIGINT AS excluded,
+       (count(*) FILTER (WHERE status <> 'unannotated')) / count(*) AS coverage
+FROM status JOIN devices d USING (node_id) GROUP BY d.device_type"""
+)
+
+FILE_QUALITY_REPORT_SQL = with_clean(
+    """,
+once AS (SELECT DISTINCT ON (source_file, line_no) * FROM typed ORDER BY source_file, line_no),
+stages AS (
+  SELECT source_file,
+         count(*) FILTER (WHERE func = 'RPTREGS') AS register,
+         count(*) FILTER (WHERE func <> 'RPTREGS' AND (node_id IS NULL OR slot IS NULL OR tp IS NULL
+                                                     OR val_float IS NULL)) AS incomplete,
+         count(*) FILTER (WHERE func <> 'RPTREGS' AND node_id IS NOT NULL AND slot IS NOT NULL AND tp IS NOT NULL
+                                AND val_float IS NOT NULL) AS candidates
+  FROM once GROUP BY source_file
+),
+kept_per_file AS (SELECT source_file, count(*) AS kept FROM readings GROUP BY source_file),
+line_counts AS (SELECT source_file, count(DISTINCT line_no) AS lines FROM telemetry_lines GROUP BY source_file)
+SELECT f.source_file, coalesce(l.lines, 0)::BIGINT AS lines,
+       CASE WHEN ok THEN coalesce(s.register, 0) ELSE 0 END::BIGINT AS register,
+       CASE WHEN ok THEN coalesce(s.incomplete, 0) ELSE 0 END::BIGINT AS incomplete,
+       CASE WHEN ok THEN coalesce(s.candidates, 0) - coalesce(k.kept, 0) ELSE 0 END::BIGINT AS duplicates,
+       CASE WHEN ok THEN coalesce(k.kept, 0) ELSE 0 END::BIGINT AS kept,
+       coalesce(f.hex_recovered, false) AS hex_recovered, NOT ok AS rejected, f.deliveries::BIGINT AS deliveries
+FROM (SELECT *, valid AND lower(source_file) LIKE '%.csv' AS ok FROM file_flags) f
+LEFT JOIN line_counts l USING (source_file) LEFT JOIN stages s USING (source_file)
+LEFT JOIN kept_per_file k USING (source_file)"""
+)
+
+PREVIEW_ROWS_SQL = with_clean(
+    """,
+chosen AS (SELECT min(source_file) AS f FROM files WHERE valid AND lower(source_file) LIKE '%.csv'),
+file_rows AS (SELECT r.* FROM readings r, chosen WHERE r.source_file = chosen.f),
+has_seq AS (SELECT bool_or(sample_seq IS NOT NULL) AS h FROM file_rows),
+firsts AS (SELECT * FROM file_rows ORDER BY line_no LIMIT 100)
+SELECT row_number() OVER (ORDER BY CASE WHEN (SELECT h FROM has_seq) THEN sample_seq::DOUBLE ELSE uptime END
+                          ASC NULLS LAST, line_no)::BIGINT AS pos,
+       line_no, sample_seq, node_id, slot, func, tp, val_float, uptime
+FROM firsts"""
+)
+
+SCAN_FOLDER_SQL = (
+    "WITH "
+    + HEADER_AUDIT_CTE
+    + """,
+once AS (SELECT DISTINCT ON (source_file, line_no) * FROM telemetry_lines
+         WHERE lower(source_file) LIKE '%.csv' ORDER BY source_file, line_no)
+SELECT o.source_file, o.line_no, f.format, array_to_string(list_sort(f.names), ',') AS header_group,
+       o.sample_seq, o.node_id, o.slot, o.func, o.tp, o.val_float, o.val_hex, o.uptime, o.tc, o.val
+FROM once o LEFT JOIN files f USING (source_file)"""
+)
+
+REFERENCE_SQL.update(
+    {
+        "classify_devices": CLASSIFY_DEVICES_SQL,
+        "discover_devices": DISCOVER_DEVICES_SQL,
+        "devices_by_type": DEVICES_BY_TYPE_SQL,
+        "fleet_summary": FLEET_SUMMARY_SQL,
+        "current_tracking_slice": CURRENT_TRACKING_SLICE_SQL,
+        "fill_targets": FILL_TARGETS_SQL,
+        "resolve_annotations": RESOLVE_ANNOTATIONS_SQL,
+        "extract_templates": EXTRACT_TEMPLATES_SQL,
+        "label_drift": LABEL_DRIFT_SQL,
+        "annotation_coverage_by_type": ANNOTATION_COVERAGE_BY_TYPE_SQL,
+        "file_quality_report": FILE_QUALITY_REPORT_SQL,
+        "preview_rows": PREVIEW_ROWS_SQL,
+        "scan_folder": SCAN_FOLDER_SQL,
+    }
+)
