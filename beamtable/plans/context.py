@@ -81,7 +81,9 @@ class Telemetry:
 
     @cached_property
     def rounds(self) -> DataFrame:
-        return materialize(wide.slot_rounds(self.cells))
+        # A round exists in a slot exactly when some reading of the slot has it, which is
+        # the key set of the per-round uptime aggregate; no second aggregation is needed.
+        return self.uptime.select("node_id", "slot", "sample_seq")
 
     @cached_property
     def uptime(self) -> DataFrame:
@@ -110,16 +112,23 @@ class Telemetry:
         )
 
     def filled(self, saved: DataFrame | None = None) -> DataFrame:
-        return self._labelled("filled", saved, lambda s: wide.fill_targets(self.cells, self.rounds, self.labels(saved)))
+        return self._labelled(
+            "filled", saved, lambda s: wide.fill_targets(self.cells, self.rounds, self.labels(saved)), small=True
+        )
 
     def deviations(self, saved: DataFrame | None = None) -> DataFrame:
         return self._labelled(
             "deviations",
             saved,
             lambda s: wide.deviations(self.cells, self.rounds, self.pairs(saved), self.filled(saved)),
+            small=True,
         )
 
     def wide(self, saved: DataFrame | None = None) -> DataFrame:
-        return wide.wide_cells(
-            self.cells, self.layouts(saved), self.filled(saved), self.deviations(saved), self.uptime
+        return self._labelled(
+            "wide",
+            saved,
+            lambda s: wide.wide_cells(
+                self.cells, self.layouts(saved), self.filled(saved), self.deviations(saved), self.uptime
+            ),
         )
