@@ -24,6 +24,7 @@ from beamtable.operators import wide
 from beamtable.plans.context import Telemetry
 from beamtable.session import job_dir, materialize
 from beamtable.sinks import csv_tables
+from beamtable.streaming.clean_table import path_exists
 from beamtable.sources.deliveries import header_audit
 
 # Storage buckets of a stored clean readings table; copies of a reading share (node, slot) and so a bucket.
@@ -94,9 +95,17 @@ def _chosen_devices(t: Telemetry, device_types: Sequence[str]) -> DataFrame:
 
 
 def run_export_slot_tables(
-    t: Telemetry, out: str, device_types: Sequence[str] = (), saved: DataFrame | None = None
+    t: Telemetry,
+    out: str,
+    device_types: Sequence[str] = (),
+    saved: DataFrame | None = None,
+    pd_power: DataFrame | None = None,
 ) -> DataFrame:
-    """Write one CSV training table per slot of the chosen device types; return the manifest."""
+    """Write one CSV training table per slot of the chosen device types; return the manifest.
+
+    With ``pd_power`` (rows ``node_id, slot, sample_seq, PD_PWR_mW``) the reserved
+    photodiode column is filled from it, and only the tables it touches are written.
+    """
     chosen = _chosen_devices(t, device_types)
     layouts = t.layouts(saved)
     clashing = wide.column_name_conflicts(layouts).select("node_id", "slot").distinct()
@@ -113,13 +122,22 @@ def run_export_slot_tables(
             ),
         )
     )
-    names = materialize(names)
+    if pd_power is not None:
+        names = names.join(pd_power.select("node_id", "slot").distinct(), ["node_id", "slot"], "left_semi")
+    names = materialize(names, small=True)
     table_layout = layouts.join(names, ["node_id", "slot"]).select("table_name", "pos", "column_name")
     headers = csv_tables.header_lines(table_layout, ["table_name"])
     rows = t.rounds.join(names, ["node_id", "slot"]).select("table_name", "sample_seq", "node_id")
     cells = t.wide(saved).join(names, ["node_id", "slot"]).select(
         "table_name", "sample_seq", F.col("column_pos").alias("pos"), "value"
     )
+    if pd_power is not None:
+        reserved = layouts.filter(F.col("kind") == "reserved").select("node_id", "slot", "pos")
+        cells = cells.unionByName(
+            pd_power.join(reserved, ["node_id", "slot"])
+            .join(names, ["node_id", "slot"])
+            .select("table_name", "sample_seq", "pos", F.col("PD_PWR_mW").alias("value"))
+        )
     lines = csv_tables.render_rows(
         cells, rows, ["table_name", "sample_seq"], headers.select("table_name", "width"), ["table_name"],
         [F.col("sample_seq"), F.col("node_id")],
@@ -272,3 +290,20 @@ def run_merge_new_deliveries(spark: SparkSession, folder: str, out: str, cutoff:
 def merge_new_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Clean table after merging files delivered after the median delivery into the earlier ones."""
     return run_merge_new_deliveries(spark, folder, job_dir(spark, "merge_new_deliveries"))
+
+
+def backfill_pd_power(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the reserved photodiode column of the written slot tables; return the back-fill rows.
+
+    The slot tables are those of ``export_slot_tables`` (written first if absent).
+    Only tables with at least one back-filled round are rewritten; each is
+    rendered again from the same training cells plus the photodiode values, so
+    every other cell stays as it was.
+    """
+    t = Telemetry.shared(spark, folder)
+    out = job_dir(spark, "export_slot_tables")
+    if not path_exists(spark, out):
+        run_export_slot_tables(t, out)
+    rows = materialize(wide.backfill_pd_power(t.tables.pd_power_readings(), t.rounds), small=True)
+    run_export_slot_tables(t, out, pd_power=rows.select("node_id", "slot", "sample_seq", "PD_PWR_mW"))
+    return rows

@@ -132,3 +132,29 @@ def test_slot_tables_read_back_as_written(spark, scratch):
         "4,4,NaN,1010.0,NaN,NaN,30.0",
     ]
     assert manifest[0].rows == 3 and manifest[0].columns == 7
+
+
+def test_pd_power_backfill_rewrites_only_the_reserved_column(spark, scratch):
+    folder = landing(spark, os.path.join(scratch, "land"))
+    t0 = dt.datetime(2026, 4, 1)
+    # Made-up photodiode reports: a correction, a winning NULL, and a round the table lacks.
+    spark.createDataFrame(
+        [(4, 0, 1, 5.0, t0), (4, 0, 1, 6.0, t0 + dt.timedelta(hours=1)), (4, 0, 2, 7.0, t0),
+         (4, 0, 2, None, t0 + dt.timedelta(hours=2)), (4, 0, 9, 1.0, t0)],
+        "node_id long, slot long, sample_seq long, pd_power_mw double, reported_at timestamp",
+    ).write.mode("overwrite").parquet(os.path.join(folder, "pd_power_readings.parquet"))
+    out = os.path.join(scratch, "tables")
+    tele = Telemetry(spark, folder)
+    jobs.run_export_slot_tables(tele, out, ["BC01_Current_Board"])
+    from beamtable.operators import wide as wide_ops
+
+    rows = wide_ops.backfill_pd_power(tele.tables.pd_power_readings(), tele.rounds)
+    assert [(r.sample_seq, r.PD_PWR_mW) for r in rows.collect()] == [(1, 6.0)]
+    jobs.run_export_slot_tables(tele, out, pd_power=rows.select("node_id", "slot", "sample_seq", "PD_PWR_mW"))
+    files = sorted(glob.glob(os.path.join(out, "table_name=BC01_Current_Board_node4_slot0", "*", "*.txt")))
+    text = "".join(open(f, encoding="utf-8").read() for f in files).splitlines()
+    assert text[1:] == [
+        "1,4,998.5,1000.0,-1.5,6.0,10.25",
+        "2,4,997.0,1000.0,-3.0,NaN,12.5",
+        "4,4,NaN,1010.0,NaN,NaN,30.0",
+    ]
