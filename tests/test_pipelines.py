@@ -47,6 +47,12 @@ def landing(spark, folder, split_files: int = 1):
         _line("st1/c.csv", 2, "2", "4", "0", "RPTCURR", "8", "997.0", None, "12.5"),
         _line("st1/c.csv", 3, "4", "4", "0", "RPTCURR", "14", "1010.0", None, "30.0"),
     ]
+    # d.csv: a hex-only line first and, three lines later, a decimal value, so the file is not
+    # hex-recovered; split into batches, the stream sees the hex line before the decimal one.
+    lines += [
+        _line("st1/d.csv", 3, "5", "6", "0", "RPTCURR", "8", "", "0x41C8CCCD", "40.0"),
+        _line("st1/d.csv", 5, "5", "6", "0", "RPTCURR", "9", "12.5", None, "40.5"),
+    ]
     # old.csv: legacy layout, refused by the import.
     lines += [("st2/old.csv", 2, None, "9", "0", None, None, None, None, None, None, "5.0", "2", "3.5")]
     schema = "source_file string, line_no long, " + ", ".join(f"{c} string" for c in LINE_COLS)
@@ -66,6 +72,7 @@ def landing(spark, folder, split_files: int = 1):
         (3, "st1/b.csv", 1, HEADER_V3, t0 + dt.timedelta(days=2)),
         (4, "st1/c.csv", 1, HEADER_V3, t0 + dt.timedelta(minutes=9)),
         (5, "st2/old.csv", 2, "uptime,node_id,slot,tc,val", t0 + dt.timedelta(minutes=7)),
+        (6, "st1/d.csv", 1, HEADER_V3, t0 + dt.timedelta(minutes=11)),
     ]
     spark.createDataFrame(
         deliveries, "delivery_id long, source_file string, station_id long, header string, delivered_at timestamp"
@@ -101,7 +108,8 @@ def test_import_rules_on_dirty_lines(spark, scratch):
     assert got[("st1/b.csv", 3)].val_float == 0.75
     assert ("st1/b.csv", 4) not in got
     assert not any(k[0] == "st2/old.csv" for k in got)
-    assert len(got) == 7
+    assert ("st1/d.csv", 3) not in got and got[("st1/d.csv", 5)].val_float == 12.5
+    assert len(got) == 8
 
 
 def test_stream_with_restarts_ends_equal_to_the_batch_import(spark, scratch):
@@ -158,3 +166,31 @@ def test_pd_power_backfill_rewrites_only_the_reserved_column(spark, scratch):
         "2,4,997.0,1000.0,-3.0,NaN,12.5",
         "4,4,NaN,1010.0,NaN,NaN,30.0",
     ]
+
+
+def test_stream_views_end_equal_to_batch_results(spark, scratch):
+    from beamtable.operators import devices as dev_ops
+    from beamtable.operators import series as series_ops
+    from beamtable.streaming import views
+
+    folder = landing(spark, os.path.join(scratch, "land"), split_files=3)
+    t = Telemetry(spark, folder)
+    rules = t.tables.device_rules()
+    edits = t.tables.annotation_edits()
+
+    def after(keeper, touched):
+        views.update_stats(keeper, touched)
+        views.update_devices(keeper, touched, rules)
+        views.update_wide(keeper, touched, edits)
+
+    state = os.path.join(scratch, "state")
+    streams.run_clean_stream(spark, streams.line_stream(spark, folder, max_files=1), t.deliveries, state, after)
+    clean = spark.read.parquet(*glob.glob(os.path.join(folder, "telemetry_lines_*.parquet")))
+    batch_clean = ingest.clean_readings(clean, t.deliveries)
+    stats = spark.read.parquet(os.path.join(state, "stats")).select(*views.STATS_COLUMNS)
+    assert_same_rows(stats.toPandas(), series_ops.series_moments(batch_clean).select(*views.STATS_COLUMNS).toPandas())
+    devs = spark.read.parquet(os.path.join(state, "devices"))
+    batch_devs = dev_ops.discover_devices(dev_ops.channel_inventory(batch_clean), rules)
+    assert_same_rows(devs.toPandas(), batch_devs.toPandas())
+    cells = spark.read.parquet(os.path.join(state, "wide")).drop("bucket")
+    assert_same_rows(cells.toPandas(), views.slot_wide_cells(batch_clean, edits).toPandas())
