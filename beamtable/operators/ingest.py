@@ -29,7 +29,7 @@ from beamtable.functions.parse import (
     parse_decimal,
     parse_integral,
 )
-from beamtable.operators.ordering import number_rows
+from beamtable.operators.ordering import file_ranks, number_rows, with_file_order
 from beamtable.session import broadcast_if_bounded
 from beamtable.sources.deliveries import header_audit, is_csv_name
 from beamtable.sources.tables import LINE_TEXT_COLUMNS
@@ -200,11 +200,14 @@ def deduplicate(readings: DataFrame, with_copies: bool = False, files: DataFrame
         restored = grouped.withColumn("file_rank", F.shiftright("__key", 32)).join(files, "file_rank")
         cols = [F.col("source_file"), F.col("__key").bitwiseAND(F.lit((1 << 32) - 1)).alias("line_no")]
     else:
-        aggs = [F.min(F.struct("source_file", "line_no")).alias("__first")]
+        ranks = file_ranks(readings)
+        ordered = with_file_order(readings, ranks=ranks)
+        aggs = [F.min("__order").alias("__first")]
         if with_copies:
             aggs.append(F.count(F.lit(1)).alias("copies"))
-        restored = readings.groupBy(*DATA_COLUMNS).agg(*aggs)
-        cols = [F.col("__first.source_file").alias("source_file"), F.col("__first.line_no").alias("line_no")]
+        grouped = ordered.groupBy(*DATA_COLUMNS).agg(*aggs)
+        restored = grouped.withColumn("__file_rank", F.shiftright("__first", 32)).join(ranks, "__file_rank")
+        cols = [F.col("source_file"), F.col("__first").bitwiseAND(F.lit((1 << 32) - 1)).alias("line_no")]
     cols += [F.col(c) for c in DATA_COLUMNS]
     if with_copies:
         cols.append(F.col("copies").cast("bigint"))

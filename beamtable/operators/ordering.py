@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beamtable.session import broadcast_if_bounded
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys where NULL matches NULL, keeping one copy of each key column."""
@@ -84,13 +86,13 @@ def forward_fill(
     parts = list(partition_cols)
     b = df.withColumn("__bucket", bucket)
     last_in_bucket = b.groupBy(*parts, "__bucket").agg(
-        F.max(F.when(F.col(value_col).isNotNull(), F.struct(F.col(order_col), F.col(value_col)))).alias("__last")
+        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col(order_col))).alias("__last")
     )
     earlier = Window.partitionBy(*parts).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = last_in_bucket.select(
         *parts,
         "__bucket",
-        F.last(F.col("__last"), ignorenulls=True).over(earlier)[value_col].alias("__carry"),
+        F.last(F.col("__last"), ignorenulls=True).over(earlier).alias("__carry"),
     )
     joined = null_safe_join(b, carry, [*parts, "__bucket"])
     upto = (
@@ -101,3 +103,27 @@ def forward_fill(
     return joined.withColumn(
         name, F.coalesce(F.last(F.col(value_col), ignorenulls=True).over(upto), F.col("__carry"))
     ).drop("__bucket", "__carry")
+
+
+def file_ranks(df: DataFrame) -> DataFrame:
+    """Distinct ``source_file`` of ``df`` numbered 1, 2, ... by name (``__file_rank``), broadcast when bounded."""
+    files = df.select("source_file").distinct()
+    ranked = files.withColumn("__file_rank", F.row_number().over(Window.orderBy("source_file")).cast("bigint"))
+    return broadcast_if_bounded(ranked, files)
+
+
+def with_file_order(df: DataFrame, name: str = "__order", ranks: DataFrame | None = None) -> DataFrame:
+    """Add ``name``: a long that sorts rows like ``(source_file, line_no)``.
+
+    Files are ranked by name in a small table of distinct files (broadcast when
+    bounded), and the rank is packed above the 32-bit line number.  Aggregates
+    that pick "the first line in file order" can then use ``min_by`` on a long,
+    which Spark evaluates with a hash aggregate, instead of a struct ordering,
+    which forces a sort-based aggregate over every row.
+    """
+    ranked = file_ranks(df) if ranks is None else ranks
+    line = F.col("line_no")
+    packed = F.when((line >= 0) & (line < F.lit(1 << 32)), F.shiftleft("__file_rank", 32) + line).otherwise(
+        F.raise_error(F.lit("line_no outside 0 .. 2^32-1"))
+    )
+    return df.join(ranked, "source_file").withColumn(name, packed).drop("__file_rank")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamtable.operators.devices import SERIES_KEY, channel_code
-from beamtable.operators.ordering import number_rows
+from beamtable.operators.ordering import number_rows, with_file_order
 from beamtable.operators.wide import CELL_KEY
 
 # Seconds of uptime per ordering bucket of chart points.
@@ -151,12 +151,12 @@ def sample_gaps(readings: DataFrame) -> DataFrame:
 def pivot_collisions(readings: DataFrame) -> DataFrame:
     """Training-table cells fed by several readings, with the value the table keeps."""
     grouped = (
-        readings.filter(F.col("sample_seq").isNotNull())
+        with_file_order(readings.filter(F.col("sample_seq").isNotNull()))
         .groupBy(*CELL_KEY)
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("readings"),
             F.count_distinct("val_float").cast("bigint").alias("distinct_values"),
-            F.min_by("val_float", F.struct("source_file", "line_no")).alias("chosen"),
+            F.min_by("val_float", "__order").alias("chosen"),
             F.min("val_float").alias("min_value"),
             F.max("val_float").alias("max_value"),
         )
@@ -233,19 +233,10 @@ def deduplicate_by_time(readings: DataFrame, keep: str = "first") -> DataFrame:
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
     cols = ["source_file", "line_no", "sample_seq", "node_id", "slot", "func", "tp", "val_float", "uptime"]
-    timed = readings.filter(F.col("uptime").isNotNull())
+    timed = with_file_order(readings.filter(F.col("uptime").isNotNull()))
     pick = F.min if keep == "first" else F.max
-    chosen = timed.groupBy(*SERIES_KEY, "uptime").agg(
-        pick(F.struct("source_file", "line_no", "sample_seq", "val_float")).alias("r")
-    )
-    kept = chosen.select(
-        F.col("r.source_file").alias("source_file"),
-        F.col("r.line_no").alias("line_no"),
-        F.col("r.sample_seq").alias("sample_seq"),
-        *SERIES_KEY,
-        F.col("r.val_float").alias("val_float"),
-        "uptime",
-    )
+    chosen = timed.groupBy(*SERIES_KEY, "uptime").agg(pick("__order").alias("__order"))
+    kept = timed.join(chosen, [*SERIES_KEY, "uptime", "__order"], "left_semi")
     untimed = readings.filter(F.col("uptime").isNull()).select(*cols)
     return kept.select(*cols).unionByName(untimed)
 

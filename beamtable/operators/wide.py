@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamtable.operators.devices import SERIES_KEY
-from beamtable.operators.ordering import forward_fill
+from beamtable.operators.ordering import forward_fill, with_file_order
 
 SLOT_KEY = ["node_id", "slot"]
 CELL_KEY = ["node_id", "slot", "sample_seq", "func", "tp"]
@@ -43,11 +43,8 @@ def pivot_cells(readings: DataFrame) -> DataFrame:
     Rows without a round are left out.  Conflicting re-reads of a cell keep the
     first copy; later copies never overwrite it.
     """
-    return (
-        readings.filter(F.col("sample_seq").isNotNull())
-        .groupBy(*CELL_KEY)
-        .agg(F.min_by("val_float", F.struct("source_file", "line_no")).alias("value"))
-    )
+    rows = with_file_order(readings.filter(F.col("sample_seq").isNotNull()))
+    return rows.groupBy(*CELL_KEY).agg(F.min_by("val_float", "__order").alias("value"))
 
 
 def slot_rounds(cells: DataFrame) -> DataFrame:
