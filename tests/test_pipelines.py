@@ -194,3 +194,34 @@ def test_stream_views_end_equal_to_batch_results(spark, scratch):
     assert_same_rows(devs.toPandas(), batch_devs.toPandas())
     cells = spark.read.parquet(os.path.join(state, "wide")).drop("bucket")
     assert_same_rows(cells.toPandas(), views.slot_wide_cells(batch_clean, edits).toPandas())
+
+
+def test_csv_log_files_read_back_as_landed_lines(spark, scratch):
+    from beamtable.sources.csv_logs import read_csv_logs
+
+    # Made-up log files: two headers, a blank cell, a padded func, and a file large enough to
+    # be split into several blocks when the split size is small.
+    root = os.path.join(scratch, "logs")
+    os.makedirs(os.path.join(root, "st000001"))
+    os.makedirs(os.path.join(root, "st000002"))
+    big = ["sample_seq,node_id,slot,func,tp,val_float,val_hex"]
+    big += [f"{i},7,0, RPTCURR,8,{i}.5," for i in range(3000)]
+    with open(os.path.join(root, "st000001", "log_a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(big) + "\n")
+    with open(os.path.join(root, "st000002", "log_b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("uptime,node_id,slot,tc,val\n1.5,4,0,2,998.5\n2.5,4,0,3,\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        lines, deliveries = read_csv_logs(spark, root)
+        got = {(r.source_file, r.line_no): r for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 3002
+    first = got[("st000001/log_a.csv", 2)]
+    assert (first.sample_seq, first.func, first.val_float, first.val_hex, first.uptime) == ("0", " RPTCURR", "0.5", "", None)
+    last = got[("st000001/log_a.csv", 3001)]
+    assert last.sample_seq == "2999"
+    legacy = got[("st000002/log_b.csv", 3)]
+    assert (legacy.tc, legacy.val, legacy.func) == ("3", "", None)
+    heads = {r.source_file: (r.station_id, r.header) for r in deliveries.collect()}
+    assert heads["st000002/log_b.csv"] == (2, "uptime,node_id,slot,tc,val")
