@@ -307,3 +307,36 @@ def backfill_pd_power(spark: SparkSession, folder: str) -> DataFrame:
     rows = materialize(wide.backfill_pd_power(t.tables.pd_power_readings(), t.rounds), small=True)
     run_export_slot_tables(t, out, pd_power=rows.select("node_id", "slot", "sample_seq", "PD_PWR_mW"))
     return rows
+
+
+def run_extract_templates(t: Telemetry, out: str) -> DataFrame:
+    """Write one JSON template document per device type and return the template rows.
+
+    A document holds the template name, the device type and, per slot, the
+    measurements keyed by ``func:tp`` with their name, unit, role and training
+    flag.  Documents are partitioned by template name; rewriting replaces them.
+    """
+    rows = materialize(ann.extract_templates(t.devices, t.saved), small=True)
+    measurement = F.struct("name", "unit", "role", "include_in_training")
+    per_slot = rows.groupBy("template_name", "device_type", "slot").agg(
+        F.map_from_entries(F.collect_list(F.struct("measurement", measurement))).alias("measurements")
+    )
+    documents = per_slot.groupBy("template_name", "device_type").agg(
+        F.array_sort(
+            F.collect_list(F.struct("slot", "measurements")),
+            lambda a, b: F.when(a["slot"] < b["slot"], -1).when(a["slot"] > b["slot"], 1).otherwise(0),
+        ).alias("slots")
+    )
+    (
+        documents.select("template_name", F.to_json(F.struct("template_name", "device_type", "slots")).alias("value"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("template_name")
+        .text(out)
+    )
+    return rows
+
+
+def extract_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Template rows of every rule-typed device type, written as one JSON document per type."""
+    return run_extract_templates(Telemetry.shared(spark, folder), job_dir(spark, "extract_templates"))

@@ -225,3 +225,16 @@ def test_csv_log_files_read_back_as_landed_lines(spark, scratch):
     assert (legacy.tc, legacy.val, legacy.func) == ("3", "", None)
     heads = {r.source_file: (r.station_id, r.header) for r in deliveries.collect()}
     assert heads["st000002/log_b.csv"] == (2, "uptime,node_id,slot,tc,val")
+
+
+def test_template_documents_hold_every_saved_label(spark, scratch):
+    import json
+
+    folder = landing(spark, os.path.join(scratch, "land"))
+    out = os.path.join(scratch, "templates")
+    rows = jobs.run_extract_templates(Telemetry(spark, folder), out).collect()
+    docs = [json.loads(line) for f in glob.glob(os.path.join(out, "*", "*.txt")) for line in open(f, encoding="utf-8")]
+    assert [d["device_type"] for d in docs] == ["BC01_Current_Board"]
+    measurements = {k: v for s in docs[0]["slots"] for k, v in s["measurements"].items()}
+    assert set(measurements) == {r.measurement for r in rows} == {"RPTCURR:8", "RPTCURR:14"}
+    assert measurements["RPTCURR:8"]["name"] == "C_ACTUAL"
