@@ -238,3 +238,19 @@ def test_template_documents_hold_every_saved_label(spark, scratch):
     measurements = {k: v for s in docs[0]["slots"] for k, v in s["measurements"].items()}
     assert set(measurements) == {r.measurement for r in rows} == {"RPTCURR:8", "RPTCURR:14"}
     assert measurements["RPTCURR:8"]["name"] == "C_ACTUAL"
+
+
+def test_merging_new_deliveries_equals_a_full_import_and_is_idempotent(spark, scratch):
+    folder = landing(spark, os.path.join(scratch, "land"))
+    out = os.path.join(scratch, "merge")
+    merged = jobs.run_merge_new_deliveries(spark, folder, out, cutoff="2026-03-02 00:06:00").toPandas()
+    t = Telemetry(spark, folder)
+    full = ingest.clean_readings(t.lines, t.deliveries).toPandas()[ingest.READING_COLUMNS]
+    assert_same_rows(merged, full)
+    late = t.lines.join(
+        spark.createDataFrame([("st1/c.csv",), ("st1/d.csv",)], "source_file string"), "source_file", "left_semi"
+    )
+    again = ingest.clean_readings(late, t.deliveries)
+    jobs.merge_readings(spark, os.path.join(out, "clean_readings"), again, os.path.join(out, "staging2"))
+    twice = spark.read.parquet(os.path.join(out, "clean_readings")).select(*ingest.READING_COLUMNS).toPandas()
+    assert_same_rows(twice, full)
