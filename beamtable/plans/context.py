@@ -63,6 +63,15 @@ class Telemetry:
     def clean(self) -> DataFrame:
         return materialize(ingest.clean_readings(self.lines, self.deliveries))
 
+    def write_clean(self, path: str) -> DataFrame:
+        """Write the clean readings to ``path`` and use that table for everything derived later."""
+        if "clean" in self.__dict__:
+            self.clean.write.mode("overwrite").parquet(path)
+        else:
+            ingest.clean_readings(self.lines, self.deliveries).write.mode("overwrite").parquet(path)
+            self.__dict__["clean"] = self.spark.read.parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def inventory(self) -> DataFrame:
         return materialize(dev.channel_inventory(self.clean), small=True)

@@ -43,7 +43,7 @@ def run_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Validate headers, quarantine refused lines, write clean readings and the import summary."""
     t = Telemetry.shared(spark, folder)
     _write(quality.quarantined_lines(t.lines, t.deliveries), os.path.join(out, "quarantined_lines"))
-    clean = _write(t.clean, os.path.join(out, "clean_readings"))
+    clean = t.write_clean(os.path.join(out, "clean_readings"))
     _write(quality.ingest_summary(t.lines, t.deliveries, clean), os.path.join(out, "ingest_summary"))
     return clean
 

@@ -9,6 +9,7 @@ folder; a caller without that setting must pass an explicit output folder.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +42,13 @@ def materialize(df: DataFrame, small: bool = False) -> DataFrame:
     (sized by series or slots, not readings), the rows are persisted in executor
     memory and disk, and lost partitions are recomputed from lineage.
     """
-    if not small and df.sparkSession.sparkContext.getCheckpointDir():
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out = kept.checkpoint(eager=True)
-        kept.unpersist()
-        return out
+    folder = df.sparkSession.sparkContext.getCheckpointDir()
+    if not small and folder:
+        # One job writes the rows as Parquet beside Spark's own checkpoints; reading them back
+        # cuts the lineage and gives adaptive execution exact sizes for what follows.
+        path = os.path.join(folder, "tables", uuid.uuid4().hex)
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
