@@ -126,7 +126,7 @@ def run_export_slot_tables(
         names = names.join(pd_power.select("node_id", "slot").distinct(), ["node_id", "slot"], "left_semi")
     names = materialize(names, small=True)
     table_layout = layouts.join(names, ["node_id", "slot"]).select("table_name", "pos", "column_name")
-    headers = csv_tables.header_lines(table_layout, ["table_name"])
+    headers = materialize(csv_tables.header_lines(table_layout, ["table_name"]), small=True)
     rows = t.rounds.join(names, ["node_id", "slot"]).select("table_name", "sample_seq", "node_id")
     cells = t.wide(saved).join(names, ["node_id", "slot"]).select(
         "table_name", "sample_seq", F.col("column_pos").alias("pos"), "value"
@@ -166,7 +166,7 @@ def run_export_merged_tables(t: Telemetry, out: str, device_types: Sequence[str]
             "table_name", F.lit(1).alias("pos"), F.lit("sample_seq").alias("column_name")
         )
     )
-    headers = csv_tables.header_lines(table_layout, ["table_name"])
+    headers = materialize(csv_tables.header_lines(table_layout, ["table_name"]), small=True)
     slots = merged_layout.select("device_type", "node_id", "slot").distinct()
     rows = t.rounds.join(slots, ["node_id", "slot"]).select(
         F.col("device_type").alias("table_name"), "sample_seq"

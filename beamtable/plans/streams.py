@@ -49,10 +49,14 @@ def edit_stream(spark: SparkSession, folder: str, max_files: int | None = None)
 
 
 def run_clean_stream(
-    spark: SparkSession, lines: DataFrame, deliveries: DataFrame, state: str, after_batch=None
+    spark: SparkSession, lines: DataFrame, deliveries: DataFrame, state: str, after_batch=None, buckets: int = 64
 ) -> CleanTableKeeper:
-    """Run the line stream to the end of its available input, maintaining the clean table."""
-    keeper = CleanTableKeeper(spark, state, deliveries)
+    """Run the line stream to the end of its available input, maintaining the clean table.
+
+    ``buckets`` sets how many ``(node_id, slot)`` buckets the state tables use; keep
+    it fixed for the life of a state folder.
+    """
+    keeper = CleanTableKeeper(spark, state, deliveries, buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         touched = keeper.apply(batch, batch_id)

@@ -33,11 +33,14 @@ from beamtable.functions.parse import parse_decimal
 from beamtable.operators import ingest
 from beamtable.sources.deliveries import header_audit, is_csv_name
 
+# Default bucket counts of the state tables.  A micro-batch rewrites every bucket it touches,
+# so on a large table choose enough buckets that one holds a few gigabytes at most.
 BUCKETS = 64
 FILE_BUCKETS = 64
 
 
 def slot_bucket(buckets: int = BUCKETS) -> F.Column:
+    """State bucket of a row by its ``(node_id, slot)``."""
     return F.pmod(F.xxhash64("node_id", "slot"), F.lit(buckets)).cast("int")
 
 
@@ -60,10 +63,14 @@ def replace_partitions(df: DataFrame, table: str, staging: str, partition_col: s
 class CleanTableKeeper:
     """Per-batch maintenance of the clean readings table under ``state``."""
 
-    def __init__(self, spark: SparkSession, state: str, deliveries: DataFrame):
+    def __init__(self, spark: SparkSession, state: str, deliveries: DataFrame, buckets: int = BUCKETS):
         self.spark = spark
         self.state = state
         self.deliveries = deliveries
+        self.buckets = buckets
+
+    def bucket(self) -> F.Column:
+        return slot_bucket(self.buckets)
 
     def path(self, name: str) -> str:
         return os.path.join(self.state, name)
@@ -128,7 +135,7 @@ class CleanTableKeeper:
         valid_files = files.filter("valid").select("source_file", "hex_recovered")
         typed = ingest.recover_hex(ingest.coerce(todo.join(valid_files, "source_file"), keep=["hex_recovered"]))
         fresh = ingest.drop_incomplete(ingest.measurements_only(typed)).select(*ingest.READING_COLUMNS)
-        fresh = fresh.withColumn("bucket", slot_bucket()).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = fresh.withColumn("bucket", self.bucket()).persist(StorageLevel.MEMORY_AND_DISK)
 
         candidates = self.read("candidates")
         touched = fresh.select("bucket")
@@ -153,7 +160,7 @@ class CleanTableKeeper:
             merged = fresh
         replace_partitions(merged, self.path("candidates"), self.path("staging/candidates"), "bucket")
         cand = spark.read.parquet(self.path("candidates")).join(touched, "bucket", "left_semi")
-        clean = ingest.deduplicate(cand.drop("bucket")).withColumn("bucket", slot_bucket())
+        clean = ingest.deduplicate(cand.drop("bucket")).withColumn("bucket", self.bucket())
         replace_partitions(clean, self.path("clean"), self.path("staging/clean"), "bucket")
         fresh.unpersist()
         if flipped is not None:
