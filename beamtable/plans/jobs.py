@@ -340,3 +340,32 @@ def run_extract_templates(t: Telemetry, out: str) -> DataFrame:
 def extract_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Template rows of every rule-typed device type, written as one JSON document per type."""
     return run_extract_templates(Telemetry.shared(spark, folder), job_dir(spark, "extract_templates"))
+
+
+TEMPLATE_DOCUMENT_SCHEMA = (
+    "template_name string, device_type string, slots array<struct<slot: bigint, measurements: "
+    "map<string, struct<name: string, unit: string, role: string, include_in_training: boolean>>>>"
+)
+
+
+def read_template_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Template documents written by ``run_extract_templates`` as template rows.
+
+    The rows have the shape of the ``label_templates`` table (one per template,
+    slot and channel), so saved templates can be matched to new devices.
+    """
+    docs = spark.read.schema(TEMPLATE_DOCUMENT_SCHEMA).json(path)
+    slots = docs.select("template_name", "device_type", F.explode("slots").alias("s"))
+    entries = slots.select(
+        "template_name", "device_type", F.col("s.slot").alias("slot"), F.explode("s.measurements").alias("m", "r")
+    )
+    return entries.select(
+        "template_name",
+        "device_type",
+        "slot",
+        F.split("m", ":").getItem(0).alias("func"),
+        F.split("m", ":").getItem(1).try_cast("bigint").alias("tp"),
+        F.col("r.name").alias("name"),
+        F.col("r.unit").alias("unit"),
+        F.col("r.role").alias("role"),
+    )

@@ -238,6 +238,10 @@ def test_template_documents_hold_every_saved_label(spark, scratch):
     measurements = {k: v for s in docs[0]["slots"] for k, v in s["measurements"].items()}
     assert set(measurements) == {r.measurement for r in rows} == {"RPTCURR:8", "RPTCURR:14"}
     assert measurements["RPTCURR:8"]["name"] == "C_ACTUAL"
+    back = jobs.read_template_documents(spark, out).collect()
+    assert sorted((r.template_name, r.slot, r.func, r.tp, r.name, r.unit, r.role) for r in back) == sorted(
+        (r.template_name, r.slot, r.func, r.tp, r.name, r.unit, r.role) for r in rows
+    )
 
 
 def test_merging_new_deliveries_equals_a_full_import_and_is_idempotent(spark, scratch):
