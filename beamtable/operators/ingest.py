@@ -107,7 +107,7 @@ def coerce(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def file_catalog(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row per delivered file: header verdicts plus whether its values come from hex.
+    """One row per delivered file: header audit plus whether its values come from hex.
 
     ``hex_recovered`` is true for a valid file whose header has ``val_hex`` and none of
     whose lines, register reads included, has a parseable ``val_float``.

@@ -118,7 +118,7 @@ def hex_value_mismatch(lines: DataFrame, deliveries: DataFrame, tolerance: float
 
 
 def quarantined_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Lines of files whose header failed validation, with the file's verdict and raw cells."""
+    """Lines of files whose header failed validation, with the file's audit result and raw cells."""
     audit = header_audit(deliveries).filter(~F.col("valid")).select("source_file", "format", "missing")
     raw = lines_once(lines).join(audit, "source_file")
     cells = ["sample_seq", "node_id", "slot", "func", "tp", "val_float", "uptime", "tc", "val"]
