@@ -569,3 +569,127 @@ REFERENCE_SQL.update(
         "scan_folder": SCAN_FOLDER_SQL,
     }
 )
+
+POWER_ATTENUATION_SQL = with_clean(
+    """,
+cells AS (
+  SELECT node_id, slot, sample_seq, func, tp, arg_min(val_float, (source_file, line_no)) AS value
+  FROM readings WHERE sample_seq IS NOT NULL GROUP BY ALL
+),
+win AS (
+  SELECT node_id, slot, sample_seq,
+         arg_max_null(pd_power_mw, (reported_at, pd_power_mw IS NOT NULL, coalesce(pd_power_mw, 0))) AS v
+  FROM pd_power_readings GROUP BY ALL
+)
+SELECT c.node_id, c.slot, c.sample_seq, c.value AS p_ld, w.v AS pd_power,
+       CASE WHEN w.v <> 0 THEN c.value / w.v END AS attenuation
+FROM cells c JOIN win w USING (node_id, slot, sample_seq)
+WHERE c.func = 'RPTCURR' AND c.tp = 11 AND w.v IS NOT NULL"""
+)
+
+APPROX_HEAVY_KEYS_SQL = with_clean(
+    """,
+total AS (SELECT count(*) AS n FROM readings),
+counted AS (
+  SELECT 'node' AS dimension, node_id::VARCHAR AS key, count(*) AS c FROM readings GROUP BY node_id
+  UNION ALL
+  SELECT 'series', node_id::VARCHAR || '/' || slot::VARCHAR || '/' || func || ':' || tp::VARCHAR, count(*)
+  FROM readings GROUP BY node_id, slot, func, tp
+)
+SELECT dimension, key, c::DOUBLE AS readings, c / (SELECT n FROM total) AS share
+FROM counted WHERE c >= 0.01 * (SELECT n FROM total)"""
+)
+
+_LEGACY_CTE = r""",
+once_all AS (SELECT DISTINCT ON (source_file, line_no) * FROM telemetry_lines
+             WHERE lower(source_file) LIKE '%.csv' ORDER BY source_file, line_no),
+legacy_files AS (
+  SELECT f.source_file, f.format,
+         f.format = 'v2' AND list_contains(f.names, 'val_hex')
+           AND NOT coalesce((SELECT bool_or(__DEC__ IS NOT NULL) FROM once_all o WHERE o.source_file = f.source_file), false)
+           AS hex_recovered
+  FROM files f WHERE f.format IN ('v1', 'v2')
+),
+legacy AS (
+  SELECT o.source_file, o.line_no, lf.format,
+         TRY_CAST(floor(__UPTIME__) AS BIGINT) AS sample_seq,
+         __NODE__ AS node_id, __SLOT__ AS slot,
+         CASE WHEN lf.format = 'v2' THEN __FUNC__ ELSE m.func END AS func,
+         CASE WHEN lf.format = 'v2' THEN __TP__ ELSE m.tp END AS tp,
+         CASE WHEN lf.format = 'v2' THEN __TPNAME__ END AS tp_name,
+         CASE WHEN lf.format = 'v2' THEN __OPCODE__ END AS opcode,
+         CASE WHEN lf.format = 'v2' THEN (CASE WHEN lf.hex_recovered THEN __HEX__ ELSE __DEC__ END)
+              ELSE __VAL__ END AS val_float,
+         CASE WHEN lf.format = 'v2' THEN __VALHEX__ END AS val_hex,
+         __UPTIME__ AS uptime
+  FROM once_all o JOIN legacy_files lf USING (source_file)
+  LEFT JOIN legacy_code_map m ON m.tc = __TC__
+)"""
+
+
+def _legacy_cte() -> str:
+    from beamtable.plans.sql_common import sql_blank_to_null, sql_decimal, sql_func, sql_integral
+
+    subs = {
+        "__DEC__": sql_decimal("o.val_float"),
+        "__UPTIME__": sql_decimal("o.uptime"),
+        "__NODE__": sql_integral("o.node_id"),
+        "__SLOT__": sql_integral("o.slot"),
+        "__FUNC__": sql_func("o.func"),
+        "__TP__": sql_integral("o.tp"),
+        "__TPNAME__": sql_blank_to_null("o.tp_name"),
+        "__OPCODE__": sql_integral("o.opcode"),
+        "__HEX__": sql_hex(sql_blank_to_null("o.val_hex")),
+        "__VAL__": sql_decimal("o.val"),
+        "__VALHEX__": sql_blank_to_null("o.val_hex"),
+        "__TC__": sql_integral("o.tc"),
+    }
+    text = _LEGACY_CTE
+    for key, value in subs.items():
+        text = text.replace(key, value)
+    return text
+
+
+UPGRADE_LEGACY_SQL = with_clean(
+    _legacy_cte()
+    + """
+SELECT source_file, line_no, format, sample_seq, node_id, slot, func, tp, tp_name, opcode, val_float, val_hex, uptime
+FROM legacy"""
+)
+
+LEGACY_TO_TRAINING_SQL = with_clean(
+    _legacy_cte()
+    + """,
+both_rows AS (
+  SELECT source_file, line_no, sample_seq, node_id, slot, func, tp, tp_name, opcode, val_float, val_hex, uptime
+  FROM typed
+  UNION ALL
+  SELECT source_file, line_no, sample_seq, node_id, slot, func, tp, tp_name, opcode, val_float, val_hex, uptime
+  FROM legacy
+),
+both_kept AS (
+  SELECT * FROM both_rows
+  WHERE func <> 'RPTREGS' AND node_id IS NOT NULL AND slot IS NOT NULL AND tp IS NOT NULL AND val_float IS NOT NULL
+),
+firsts AS (
+  SELECT min(source_file || chr(1) || lpad(line_no::VARCHAR, 20, '0')) AS first_key
+  FROM both_kept GROUP BY sample_seq, node_id, slot, func, tp, tp_name, opcode, val_float, val_hex, uptime
+),
+picked AS (
+  SELECT DISTINCT ON (b.source_file, b.line_no) b.*
+  FROM both_kept b JOIN firsts f
+    ON f.first_key = b.source_file || chr(1) || lpad(b.line_no::VARCHAR, 20, '0')
+  ORDER BY b.source_file, b.line_no
+)
+SELECT p.source_file, p.line_no, f.format, p.sample_seq, p.node_id, p.slot, p.func, p.tp, p.val_float, p.uptime
+FROM picked p JOIN files f USING (source_file)"""
+)
+
+REFERENCE_SQL.update(
+    {
+        "power_attenuation": POWER_ATTENUATION_SQL,
+        "approx_heavy_keys": APPROX_HEAVY_KEYS_SQL,
+        "upgrade_legacy": UPGRADE_LEGACY_SQL,
+        "legacy_to_training": LEGACY_TO_TRAINING_SQL,
+    }
+)
