@@ -693,3 +693,54 @@ REFERENCE_SQL.update(
         "legacy_to_training": LEGACY_TO_TRAINING_SQL,
     }
 )
+
+STREAM_CHANNEL_STATS_SQL = with_clean(
+    """SELECT node_id, slot, func, tp, count(*)::BIGINT AS n, avg(val_float) AS mean, stddev_samp(val_float) AS std,
+       greatest(max(val_float) - avg(val_float), avg(val_float) - min(val_float)) AS max_dev,
+       min(uptime) AS uptime_min, max(uptime) AS uptime_max
+FROM readings GROUP BY node_id, slot, func, tp"""
+)
+
+STREAM_DEVICE_DISCOVERY_SQL = with_clean(
+    _CLASSIFY_CTE + "\nSELECT node_id, device_type, rule_ord, match, slots FROM devices"
+)
+
+MATCH_TEMPLATES_SQL = with_clean(
+    _CLASSIFY_CTE
+    + """,
+node_set AS (SELECT DISTINCT r.node_id, r.slot, r.func, r.tp, d.device_type FROM readings r JOIN devices d USING (node_id)),
+node_elems AS (SELECT node_id, count(*) AS n FROM node_set GROUP BY node_id),
+tmpl AS (SELECT DISTINCT template_name, device_type, slot, func, tp, name, unit, role FROM label_templates),
+tmpl_size AS (SELECT template_name, count(DISTINCT (slot, func, tp)) AS n FROM tmpl GROUP BY template_name),
+shared_t AS (
+  SELECT s.node_id, t.template_name, count(DISTINCT (s.slot, s.func, s.tp)) AS k
+  FROM node_set s JOIN tmpl t ON t.device_type = s.device_type AND t.slot = s.slot AND t.func = s.func AND t.tp = s.tp
+  GROUP BY ALL
+),
+scored_t AS (
+  SELECT sh.node_id, sh.template_name, sh.k / (ns.n + ts.n - sh.k) AS score
+  FROM shared_t sh JOIN node_elems ns USING (node_id) JOIN tmpl_size ts USING (template_name)
+),
+winner AS (
+  SELECT node_id, template_name, score
+  FROM (SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY score DESC, template_name) AS rk FROM scored_t)
+  WHERE rk = 1
+)
+SELECT s.node_id, s.slot, s.func, s.tp, w.template_name, w.score, t.name, t.unit, t.role, true AS include_in_training
+FROM winner w JOIN node_set s USING (node_id)
+JOIN tmpl t ON t.template_name = w.template_name AND t.slot = s.slot AND t.func = s.func AND t.tp = s.tp
+WHERE w.score >= 0.8"""
+)
+
+REFERENCE_SQL.update(
+    {
+        "discover_devices_job": DISCOVER_DEVICES_SQL,
+        "label_channels_job": RESOLVE_ANNOTATIONS_SQL,
+        "incremental_ingest_stream": INGEST_LOG_FILES_SQL,
+        "merge_new_deliveries": INGEST_LOG_FILES_SQL,
+        "stream_annotation_upserts": UPSERT_ANNOTATIONS_SQL,
+        "stream_channel_stats": STREAM_CHANNEL_STATS_SQL,
+        "stream_device_discovery": STREAM_DEVICE_DISCOVERY_SQL,
+        "match_templates": MATCH_TEMPLATES_SQL,
+    }
+)
