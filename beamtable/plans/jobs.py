@@ -142,7 +142,7 @@ def run_export_slot_tables(
         cells, rows, ["table_name", "sample_seq"], headers.select("table_name", "width"), ["table_name"],
         [F.col("sample_seq"), F.col("node_id")],
     )
-    csv_tables.write_tables(lines, headers, out, "sample_seq")
+    csv_tables.write_tables(lines, headers, out, "sample_seq", keys=rows)
     counts = rows.groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     return names.join(counts, "table_name").join(headers, "table_name").select(
         "table_name", "device_type", "node_id", "slot", "rows", F.col("width").cast("int").alias("columns")
@@ -178,7 +178,7 @@ def run_export_merged_tables(t: Telemetry, out: str, device_types: Sequence[str]
         cells, rows, ["table_name", "sample_seq"], headers.select("table_name", "width"), ["table_name"],
         [F.col("sample_seq")],
     )
-    csv_tables.write_tables(lines, headers, out, "sample_seq")
+    csv_tables.write_tables(lines, headers, out, "sample_seq", keys=rows)
     counts = rows.groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     return headers.join(counts, "table_name").select(
         "table_name",
