@@ -2,8 +2,8 @@
 
 Jobs that write tables, stage micro-batches or cut lineage put them under the
 session's ``spark.checkpoint.dir``, which on a cluster is shared storage that
-survives the loss of any executor.  The library never invents a machine-local
-folder; a caller without that setting must pass an explicit output folder.
+survives the loss of any executor (the SQL warehouse folder when no checkpoint
+folder is set).  The library never invents a machine-local folder.
 """
 
 from __future__ import annotations
@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, from the SparkContext or the ``spark.checkpoint.dir`` setting."""
+    """The session's shared folder for job tables.
+
+    The checkpoint folder (from the SparkContext or the ``spark.checkpoint.dir``
+    setting) comes first; without one, the SQL warehouse folder, which a cluster
+    also places on shared storage.
+    """
     folder = spark.sparkContext.getCheckpointDir()
     if folder:
         # SparkContext appends a per-application subfolder; keep tables beside it.
         return os.path.dirname(folder.rstrip("/"))
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass an output folder explicitly")
     return folder
