@@ -42,10 +42,19 @@ class Telemetry:
             input_fingerprint(spark, [os.path.join(folder, f"{n}.parquet") for n in names]),
         )
         if key not in _SHARED:
+            for old in _SHARED.values():
+                old.release()
             _SHARED.clear()
             _SHARED[key] = cls(spark, folder)
         return _SHARED[key]
 
+    def release(self) -> None:
+        """Drop the persisted tables of this folder from executor memory and disk."""
+        frames = [v for v in self.__dict__.values() if isinstance(v, DataFrame)] + list(self._built.values())
+        for frame in frames:
+            if frame.is_cached:
+                frame.unpersist()
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.tables = TelemetryTables(spark, folder)

@@ -19,6 +19,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("beamtable-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
+        .config("spark.sql.ui.retainedExecutions", "50")
+        .config("spark.sql.maxPlanStringLength", "200000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
