@@ -13,6 +13,7 @@ from beamtable.llm import (
     byte_bpe,
     conversations,
     fingerprints,
+    language_model,
     mixing,
     pii,
     quality,
@@ -158,3 +159,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.floor(F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(byte_bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean log-probability per word of every document under a bigram model of all documents."""
+    return language_model.score_documents(_table(spark, folder, "documents"))

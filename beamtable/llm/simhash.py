@@ -110,15 +110,18 @@ def _stars(keys: np.ndarray, values: np.ndarray, nodes: np.ndarray, radius: int)
     """Links that connect what is connected within each key; rows are sorted by key."""
     root = np.arange(len(keys))
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    size = np.repeat(np.diff(np.append(first, len(keys))), np.diff(np.append(first, len(keys))))
-    place = np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))
-
-    rows, by, planes = np.flatnonzero(size > 1), 1, None
-    packed_for = None
-    while len(rows):
-        if packed_for is None or len(rows) * 2 < packed_for:  # lay out anew what still has partners
-            packed_for, planes = len(rows), bit_planes(values[rows])
-            packed = rows
+    sizes = np.diff(np.append(first, len(keys)))
+    size, place = np.repeat(sizes, sizes), np.arange(len(keys)) - np.repeat(first, sizes)
+
+    packed, planes, by = np.arange(len(keys)), None, 1
+    while True:
+        if by % 16 == 0:  # a key whose rows are all connected has nothing left to find
+            whole = np.logical_and.reduceat(root == np.repeat(first, sizes), first)
+            size[np.repeat(whole, sizes)] = 0
+        open_keys = size[packed] > by
+        if planes is None or open_keys.sum() * 2 < len(packed):  # lay out anew the keys that have pairs left
+            packed = packed[open_keys]
+            planes = bit_planes(values[packed])
         left = np.flatnonzero(place[packed] + by < size[packed])
         if not len(left):
             break
@@ -139,7 +142,6 @@ def _stars(keys: np.ndarray, values: np.ndarray, nodes: np.ndarray, radius: int)
             while (root[root] != root).any():
                 root = root[root]
         by += 1
-        rows = packed[place[packed] + by < size[packed]] if by % 8 == 0 else rows
     linked = np.flatnonzero(root != np.arange(len(root)))
     return nodes[linked], nodes[root[linked]]
 
