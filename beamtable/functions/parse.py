@@ -62,21 +62,36 @@ def parse_decimal(c: Column | str) -> Column:
 def parse_integral(c: Column | str) -> Column:
     """Decimal text with an integral value in the long range ('7', '07', '7.0', '7e0'); else NULL.
 
-    Plain integers are cast exactly; other notations go through a wide decimal and
-    must have no fractional part, so '7.5' and 'ERR' give NULL.
+    Plain integers are cast exactly.  Other notations are decided from their digits and exponent,
+    never from a rounded number, so '7.5', '1e-20' and 'ERR' give NULL.
     """
     t = trim_space(_col(c))
-    as_decimal = t.try_cast("decimal(38,18)")
     decimal_chars_only = (F.length(t) > 0) & (F.translate(t, _DECIMAL_CHARS, "") == "")
     return F.coalesce(
         F.when(decimal_chars_only, t.try_cast("bigint")),
         F.when(t.rlike(PLAIN_INTEGER_PATTERN), F.regexp_replace(t, r"\.0*$", "").try_cast("bigint")).when(
-            t.rlike(DECIMAL_PATTERN) & (as_decimal == F.floor(as_decimal)),
-            as_decimal.try_cast("bigint"),
+            # As a lambda over one element, the rare branch is computed once and adds little code.
+            t.rlike(DECIMAL_PATTERN), F.get(F.transform(F.array(t), _shifted_integer), 0)
         ),
     )
 
 
+def _shifted_integer(number: Column) -> Column:
+    """The long that decimal notation with a fraction or exponent stands for, or NULL."""
+    def part(group: int) -> Column:
+        return F.regexp_extract(number, r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$", group)
+
+    exponent = F.when(part(4) == "", 0).otherwise(part(4).try_cast("int"))
+    digits = F.regexp_replace(F.concat(part(2), part(3)), "0+$", "")
+    # Digits before the point once the exponent has moved it.
+    whole = F.length(part(2)) + F.greatest(F.least(exponent, F.lit(10_000)), F.lit(-10_000))
+    significant = F.length(F.regexp_replace(digits, "^0+", ""))
+    fits = (F.length(digits) <= whole) & (whole - F.length(digits) + significant <= 19)
+    return F.when(significant == 0, F.lit(0).cast("bigint")).when(
+        fits, F.concat(part(1), digits, F.repeat(F.lit("0"), whole - F.length(digits))).try_cast("bigint")
+    )
+
+
 def clean_func(c: Column | str) -> Column:
     """Channel group text: spaces and tabs trimmed, case kept; a missing cell becomes 'nan'.
 

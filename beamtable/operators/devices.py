@@ -13,7 +13,7 @@ paired with a rule it shares nothing with, so there is no cross product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SERIES_KEY = ["node_id", "slot", "func", "tp"]
@@ -158,8 +158,8 @@ def key_distributions(readings: DataFrame) -> DataFrame:
         F.when(F.col("gid") != 7, value).alias("value"),
         F.col("readings").cast("bigint").alias("readings"),
     )
-    total = F.max(F.when(F.col("dimension") == "all", F.col("readings"))).over(Window.partitionBy())
-    return out.withColumn("share", F.col("readings") / total)
+    total = readings.agg(F.count(F.lit(1)).alias("total"))  # one row
+    return out.crossJoin(F.broadcast(total)).withColumn("share", F.try_divide("readings", "total")).drop("total")
 
 
 def unknown_channels(inventory: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -29,8 +29,14 @@ from beamtable.functions.parse import (
     parse_decimal,
     parse_integral,
 )
-from beamtable.operators.ordering import file_ranks, number_rows, with_file_order
-from beamtable.session import broadcast_if_bounded
+from beamtable.operators.ordering import (
+    file_ranks,
+    number_rows,
+    pack_order,
+    packed_line,
+    packed_rank,
+    with_file_order,
+)
 from beamtable.sources.deliveries import header_audit, is_csv_name
 from beamtable.sources.tables import LINE_TEXT_COLUMNS
 
@@ -60,8 +66,12 @@ LINE_BUCKET = 1 << 16
 
 
 def lines_once(lines: DataFrame) -> DataFrame:
-    """Lines of ``.csv`` files, one per ``(source_file, line_no)``: a re-delivered file counts once."""
-    return lines.filter(is_csv_name(F.col("source_file"))).dropDuplicates(["source_file", "line_no"])
+    """Lines of ``.csv`` files, one per ``(source_file, line_no)``: a re-delivered file counts once.
+
+    Copies of a line are equal in every cell, so whole rows are compared: that hashes them once
+    instead of sorting all raw text by key.
+    """
+    return lines.filter(is_csv_name(F.col("source_file"))).distinct()
 
 
 def raw_readings(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -72,13 +82,13 @@ def raw_readings(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     ``(source_file, line_no)``; ``delivered_at`` is the file's first delivery.
     """
     audit = header_audit(deliveries).select("source_file", F.col("first_delivered_at").alias("delivered_at"))
-    numbered = number_rows(
-        lines_once(lines),
-        [],
-        [F.col("source_file"), F.col("line_no")],
-        F.struct(F.col("source_file"), F.floor(F.col("line_no") / LINE_BUCKET)),
-        "row_ord",
+    once = lines_once(lines)
+    in_file = number_rows(once, ["source_file"], [F.col("line_no")], F.floor(F.col("line_no") / LINE_BUCKET), "__nth")
+    earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    starts = once.groupBy("source_file").agg(F.count(F.lit(1)).alias("__n")).select(
+        "source_file", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start")
     )
+    numbered = in_file.join(starts, "source_file").withColumn("row_ord", F.col("__start") + F.col("__nth"))
     return numbered.join(audit, "source_file", "left").select(
         "source_file", "line_no", "row_ord", "delivered_at", *LINE_TEXT_COLUMNS
     )
@@ -119,9 +129,8 @@ def file_catalog(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         .agg(F.max(parse_decimal("val_float").isNotNull()).alias("has_value"))
     )
     # Files are few next to lines: numbering them in name order is a window over the file table.
-    # The table is broadcast to the line scans when the delivery log bounds it below the
-    # row limit, so lines are never shuffled just to meet their file's flags.
-    catalog = (
+    # Adaptive execution broadcasts the table to the line scans when its measured size allows.
+    return (
         audit.join(has_value, "source_file", "left")
         .withColumn(
             "hex_recovered",
@@ -131,7 +140,6 @@ def file_catalog(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         )
         .withColumn("file_rank", F.row_number().over(Window.orderBy("source_file")).cast("bigint"))
     )
-    return broadcast_if_bounded(catalog, deliveries.select("source_file").distinct())
 
 
 def valid_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -145,18 +153,6 @@ def file_names(catalog: DataFrame) -> DataFrame:
     return catalog.select("file_rank", "source_file")
 
 
-def line_key(file_rank: F.Column, line_no: F.Column) -> F.Column:
-    """File order packed in one long: file rank in the high 32 bits, line number in the low 32.
-
-    A long key keeps "first line in file order" a hash aggregation; a struct or
-    string key would force a sort-based aggregate over all readings.
-    """
-    in_range = (line_no >= 0) & (line_no < F.lit(1 << 32))
-    return F.when(in_range, F.shiftleft(file_rank, 32) + line_no).otherwise(
-        F.raise_error(F.lit("line_no outside 0 .. 2^32-1"))
-    )
-
-
 def recover_hex(coerced: DataFrame) -> DataFrame:
     """Replace ``val_float`` by the decoded ``val_hex`` on lines of files flagged ``hex_recovered``.
 
@@ -188,17 +184,17 @@ def deduplicate(readings: DataFrame, with_copies: bool = False, files: DataFrame
     aggregate removes most copies before the shuffle.  With ``with_copies`` the
     number of distinct lines in each group is added as ``copies``.  When the rows
     carry ``file_rank`` and ``files`` maps ranks to names, file order is a packed
-    long and the aggregation stays hash-based.
+    number and the aggregation stays hash-based.
     """
     if with_copies:
-        readings = readings.dropDuplicates(["source_file", "line_no"])
+        readings = readings.distinct()
     if "file_rank" in readings.columns and files is not None:
-        aggs = [F.min(line_key(F.col("file_rank"), F.col("line_no"))).alias("__key")]
+        aggs = [F.min(pack_order(F.col("file_rank"), F.col("line_no"))).alias("__key")]
         if with_copies:
             aggs.append(F.count(F.lit(1)).alias("copies"))
         grouped = readings.groupBy(*DATA_COLUMNS).agg(*aggs)
-        restored = grouped.withColumn("file_rank", F.shiftright("__key", 32)).join(files, "file_rank")
-        cols = [F.col("source_file"), F.col("__key").bitwiseAND(F.lit((1 << 32) - 1)).alias("line_no")]
+        restored = grouped.withColumn("file_rank", packed_rank("__key")).join(files, "file_rank")
+        cols = [F.col("source_file"), packed_line("__key").alias("line_no")]
     else:
         ranks = file_ranks(readings)
         ordered = with_file_order(readings, ranks=ranks)
@@ -206,8 +202,8 @@ def deduplicate(readings: DataFrame, with_copies: bool = False, files: DataFrame
         if with_copies:
             aggs.append(F.count(F.lit(1)).alias("copies"))
         grouped = ordered.groupBy(*DATA_COLUMNS).agg(*aggs)
-        restored = grouped.withColumn("__file_rank", F.shiftright("__first", 32)).join(ranks, "__file_rank")
-        cols = [F.col("source_file"), F.col("__first").bitwiseAND(F.lit((1 << 32) - 1)).alias("line_no")]
+        restored = grouped.withColumn("__file_rank", packed_rank("__first")).join(ranks, "__file_rank")
+        cols = [F.col("source_file"), packed_line("__first").alias("line_no")]
     cols += [F.col(c) for c in DATA_COLUMNS]
     if with_copies:
         cols.append(F.col("copies").cast("bigint"))

@@ -48,7 +48,7 @@ def upgrade_legacy(lines: DataFrame, deliveries: DataFrame, code_map: DataFrame)
     ``code_map`` by the integral value of ``tc`` (NULL when unmapped).
     """
     audit = header_audit(deliveries).filter(F.col("format").isin("v1", "v2"))
-    once = lines.filter(is_csv_name(F.col("source_file"))).dropDuplicates(["source_file", "line_no"])
+    once = lines.filter(is_csv_name(F.col("source_file"))).distinct()
     has_value = once.groupBy("source_file").agg(F.max(parse_decimal("val_float").isNotNull()).alias("has_value"))
     files = audit.join(has_value, "source_file", "left").select(
         "source_file",

@@ -12,13 +12,12 @@ and the result equals the single-window answer exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beamtable.session import broadcast_if_bounded
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys where NULL matches NULL, keeping one copy of each key column."""
@@ -105,25 +104,37 @@ def forward_fill(
     ).drop("__bucket", "__carry")
 
 
+# Lines a file can hold in a packed file order: any non-negative long.
+_LINES = 10**19
+
+
+def pack_order(file_rank: Column, line_no: Column) -> Column:
+    """A number that sorts like ``(file_rank, line_no)``.
+
+    Aggregates that pick the first line in file order then stay hash aggregates; a struct or a
+    string as key would sort every row.
+    """
+    return (file_rank.cast("decimal(18,0)") * F.lit(Decimal(_LINES)) + line_no).cast("decimal(38,0)")
+
+
+def packed_rank(order: str) -> Column:
+    """The file rank in a column from :func:`pack_order`."""
+    return F.call_function("div", F.col(order), F.lit(Decimal(_LINES)))
+
+
+def packed_line(order: str) -> Column:
+    """The line number in a column from :func:`pack_order`."""
+    return (F.col(order) % F.lit(Decimal(_LINES))).cast("bigint")
+
+
 def file_ranks(df: DataFrame) -> DataFrame:
-    """Distinct ``source_file`` of ``df`` numbered 1, 2, ... by name (``__file_rank``), broadcast when bounded."""
+    """Distinct ``source_file`` of ``df`` numbered 1, 2, ... by name (``__file_rank``)."""
     files = df.select("source_file").distinct()
-    ranked = files.withColumn("__file_rank", F.row_number().over(Window.orderBy("source_file")).cast("bigint"))
-    return broadcast_if_bounded(ranked, files)
+    return files.withColumn("__file_rank", F.row_number().over(Window.orderBy("source_file")).cast("bigint"))
 
 
 def with_file_order(df: DataFrame, name: str = "__order", ranks: DataFrame | None = None) -> DataFrame:
-    """Add ``name``: a long that sorts rows like ``(source_file, line_no)``.
-
-    Files are ranked by name in a small table of distinct files (broadcast when
-    bounded), and the rank is packed above the 32-bit line number.  Aggregates
-    that pick "the first line in file order" can then use ``min_by`` on a long,
-    which Spark evaluates with a hash aggregate, instead of a struct ordering,
-    which forces a sort-based aggregate over every row.
-    """
+    """Add ``name``: a number that sorts rows like ``(source_file, line_no)``."""
     ranked = file_ranks(df) if ranks is None else ranks
-    line = F.col("line_no")
-    packed = F.when((line >= 0) & (line < F.lit(1 << 32)), F.shiftleft("__file_rank", 32) + line).otherwise(
-        F.raise_error(F.lit("line_no outside 0 .. 2^32-1"))
-    )
-    return df.join(ranked, "source_file").withColumn(name, packed).drop("__file_rank")
+    order = pack_order(F.col("__file_rank"), F.col("line_no"))
+    return df.join(ranked, "source_file").withColumn(name, order).drop("__file_rank")

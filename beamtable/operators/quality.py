@@ -26,7 +26,7 @@ from beamtable.sources.deliveries import header_audit, is_csv_name
 def distinct_typed_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Typed lines of valid files after hex recovery, one per ``(source_file, line_no)``."""
     catalog = file_catalog(lines, deliveries)
-    once = lines.filter(is_csv_name(F.col("source_file"))).dropDuplicates(["source_file", "line_no"])
+    once = lines.filter(is_csv_name(F.col("source_file"))).distinct()
     return recover_hex(coerce(valid_lines(once, catalog), keep=["hex_recovered", "file_rank"]))
 
 
@@ -99,7 +99,7 @@ def file_quality_report(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 def recovered_values(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Lines of files whose values are rebuilt from hex, with the decoded value."""
     catalog = file_catalog(lines, deliveries)
-    once = lines.filter(is_csv_name(F.col("source_file"))).dropDuplicates(["source_file", "line_no"])
+    once = lines.filter(is_csv_name(F.col("source_file"))).distinct()
     typed = coerce(valid_lines(once, catalog), keep=["hex_recovered", "file_rank"]).filter("hex_recovered")
     return typed.select("source_file", "line_no", "val_hex", decode_binary32("val_hex").alias("val_float"))
 
@@ -107,7 +107,7 @@ def recovered_values(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 def hex_value_mismatch(lines: DataFrame, deliveries: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """Typed lines whose decimal value and binary32 hex disagree beyond a relative tolerance."""
     catalog = file_catalog(lines, deliveries)
-    once = lines.filter(is_csv_name(F.col("source_file"))).dropDuplicates(["source_file", "line_no"])
+    once = lines.filter(is_csv_name(F.col("source_file"))).distinct()
     typed = coerce(valid_lines(once, catalog)).withColumn("decoded", decode_binary32("val_hex"))
     both = typed.filter(F.col("val_float").isNotNull() & F.col("decoded").isNotNull())
     diff = F.col("val_float") - F.col("decoded")

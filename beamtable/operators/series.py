@@ -200,15 +200,15 @@ def heavy_keys(readings: DataFrame, min_share: float = 0.01) -> DataFrame:
             channel_code(F.col("func"), F.col("tp")),
         ).alias("series_key"),
     )
-    counted = keyed.groupingSets([["node_key"], ["series_key"], []], "node_key", "series_key").agg(
+    counted = keyed.groupingSets([["node_key"], ["series_key"]], "node_key", "series_key").agg(
         F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("readings")
     )
-    total = F.max(F.when(F.col("gid") == 3, F.col("readings"))).over(Window.partitionBy())
-    shaped = counted.select(
+    total = readings.agg(F.count(F.lit(1)).alias("total"))  # one row
+    shaped = counted.crossJoin(F.broadcast(total)).select(
         F.when(F.col("gid") == 1, "node").when(F.col("gid") == 2, "series").alias("dimension"),
         F.coalesce("node_key", "series_key").alias("key"),
         F.col("readings").cast("double").alias("readings"),
-        total.alias("total"),
+        "total",
     )
     return shaped.filter(F.col("dimension").isNotNull() & (F.col("readings") >= F.col("total") * min_share)).select(
         "dimension", "key", "readings", (F.col("readings") / F.col("total")).alias("share")

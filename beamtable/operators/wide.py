@@ -376,7 +376,7 @@ def current_tracking(cells: DataFrame, rounds: DataFrame, devices: DataFrame, in
     """
     boards = devices.filter(F.col("device_type") == "BC01_Current_Board").select("node_id")
     slots = (
-        inventory.filter((F.col("func") == "RPTCURR") & (F.col("tp") == 8) & F.col("first_seq").isNotNull())
+        inventory.filter((F.col("func") == "RPTCURR") & (F.col("tp") == 8))
         .select(*SLOT_KEY)
         .join(boards, "node_id", "left_semi")
     )

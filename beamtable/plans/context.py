@@ -17,7 +17,7 @@ from beamtable.operators import annotations as ann
 from beamtable.operators import devices as dev
 from beamtable.operators import ingest
 from beamtable.operators import wide
-from beamtable.session import input_fingerprint, materialize, spread_narrow_input
+from beamtable.session import input_fingerprint, materialize
 from beamtable.sources.tables import TelemetryTables
 
 
@@ -59,10 +59,11 @@ class Telemetry:
         self.spark = spark
         self.tables = TelemetryTables(spark, folder)
         self._built: dict[tuple[str, int], DataFrame] = {}
+        self._label_sets: list[DataFrame | None] = []
 
     @cached_property
     def lines(self) -> DataFrame:
-        return spread_narrow_input(self.tables.telemetry_lines())
+        return self.tables.telemetry_lines()
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -73,12 +74,8 @@ class Telemetry:
         return materialize(ingest.clean_readings(self.lines, self.deliveries))
 
     def write_clean(self, path: str) -> DataFrame:
-        """Write the clean readings to ``path`` and use that table for everything derived later."""
-        if "clean" in self.__dict__:
-            self.clean.write.mode("overwrite").parquet(path)
-        else:
-            ingest.clean_readings(self.lines, self.deliveries).write.mode("overwrite").parquet(path)
-            self.__dict__["clean"] = self.spark.read.parquet(path)
+        """Write the clean readings to ``path``; derived tables go on reading the copy kept for them."""
+        self.clean.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     @cached_property
@@ -115,6 +112,7 @@ class Telemetry:
         """Build once per label set: the saved labels, or an alternative set passed in."""
         key = (name, id(saved))
         if key not in self._built:
+            self._label_sets.append(saved)  # kept alive, so that its id stays its own
             self._built[key] = materialize(build(self.saved if saved is None else saved), small=small)
         return self._built[key]
 
@@ -131,7 +129,7 @@ class Telemetry:
 
     def filled(self, saved: DataFrame | None = None) -> DataFrame:
         return self._labelled(
-            "filled", saved, lambda s: wide.fill_targets(self.cells, self.rounds, self.labels(saved)), small=True
+            "filled", saved, lambda s: wide.fill_targets(self.cells, self.rounds, self.labels(saved))
         )
 
     def deviations(self, saved: DataFrame | None = None) -> DataFrame:
@@ -139,7 +137,6 @@ class Telemetry:
             "deviations",
             saved,
             lambda s: wide.deviations(self.cells, self.rounds, self.pairs(saved), self.filled(saved)),
-            small=True,
         )
 
     def wide(self, saved: DataFrame | None = None) -> DataFrame:

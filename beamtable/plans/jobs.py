@@ -1,16 +1,16 @@
 """End-to-end jobs that write tables: ingest, discovery, labelling, exports and merges.
 
 Each ``run_*`` function takes an explicit output folder.  The ``(spark, folder)``
-entry points write under the session's shared checkpoint folder
-(``beamtable.session.job_dir``), one subfolder per job, and return the rows the
-job reports.  Every write replaces what the same job wrote before, so a rerun
-after a failure converges to the same tables.
+entry points write every run into a new version under the session's shared
+checkpoint folder, one subfolder per job and landing folder, publish it when all
+its tables are complete, and return the rows the job reports.  A rerun, a stop or
+a run on another landing folder therefore never touches tables someone reads.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,9 +22,8 @@ from beamtable.operators import legacy
 from beamtable.operators import quality
 from beamtable.operators import wide
 from beamtable.plans.context import Telemetry
-from beamtable.session import job_dir, materialize
+from beamtable.session import materialize, new_version, publish, published
 from beamtable.sinks import csv_tables
-from beamtable.streaming.clean_table import path_exists
 from beamtable.sources.deliveries import header_audit
 
 # Storage buckets of a stored clean readings table; copies of a reading share (node, slot) and so a bucket.
@@ -39,6 +38,14 @@ def _write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
+def _as_version(spark: SparkSession, job: str, folder: str, run: Callable[[str], DataFrame]) -> DataFrame:
+    """Let ``run`` write into a new version of the job's tables, then publish it."""
+    out = new_version(spark, job, folder)
+    result = run(out)
+    publish(spark, out)
+    return result
+
+
 def run_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Validate headers, quarantine refused lines, write clean readings and the import summary."""
     t = Telemetry.shared(spark, folder)
@@ -50,7 +57,17 @@ def run_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 def ingest_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings of a landing folder, written with the quarantine and summary tables."""
-    return run_ingest(spark, folder, job_dir(spark, "ingest_log_files"))
+    return _as_version(spark, "ingest_log_files", folder, lambda out: run_ingest(spark, folder, out))
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of files whose header failed validation, written next to the clean readings."""
+
+    def run(out: str) -> DataFrame:
+        run_ingest(spark, folder, out)
+        return spark.read.parquet(os.path.join(out, "quarantined_lines"))
+
+    return _as_version(spark, "ingest_log_files", folder, run)
 
 
 def run_discover_devices(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -65,7 +82,7 @@ def run_discover_devices(spark: SparkSession, folder: str, out: str) -> DataFram
 
 def discover_devices_job(spark: SparkSession, folder: str) -> DataFrame:
     """Devices table of a landing folder, written with its type groups."""
-    return run_discover_devices(spark, folder, job_dir(spark, "discover_devices_job"))
+    return _as_version(spark, "discover_devices_job", folder, lambda out: run_discover_devices(spark, folder, out))
 
 
 def run_label_channels(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -80,7 +97,7 @@ def run_label_channels(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 def label_channels_job(spark: SparkSession, folder: str) -> DataFrame:
     """Resolved label of every series, written with the saved labels."""
-    return run_label_channels(spark, folder, job_dir(spark, "label_channels_job"))
+    return _as_version(spark, "label_channels_job", folder, lambda out: run_label_channels(spark, folder, out))
 
 
 def _chosen_devices(t: Telemetry, device_types: Sequence[str]) -> DataFrame:
@@ -151,8 +168,13 @@ def run_export_slot_tables(
 
 def export_slot_tables(spark: SparkSession, folder: str, device_types: Sequence[str] = ()) -> DataFrame:
     """CSV training table per slot of the chosen device types (all by default); the manifest."""
-    out = job_dir(spark, "export_slot_tables")
-    return materialize(run_export_slot_tables(Telemetry.shared(spark, folder), out, device_types))
+    t = Telemetry.shared(spark, folder)
+    return _as_version(spark, "export_slot_tables", folder, lambda out: _export_slots(t, out, device_types))
+
+
+def _export_slots(t: Telemetry, out: str, device_types: Sequence[str] = ()) -> DataFrame:
+    manifest = run_export_slot_tables(t, os.path.join(out, "tables"), device_types)
+    return _write(manifest, os.path.join(out, "manifest"))
 
 
 def run_export_merged_tables(t: Telemetry, out: str, device_types: Sequence[str] = ()) -> DataFrame:
@@ -190,8 +212,13 @@ def run_export_merged_tables(t: Telemetry, out: str, device_types: Sequence[str]
 
 def export_merged_tables(spark: SparkSession, folder: str, device_types: Sequence[str] = ()) -> DataFrame:
     """Merged CSV training table per chosen device type (all by default); the manifest."""
-    out = job_dir(spark, "export_merged_tables")
-    return materialize(run_export_merged_tables(Telemetry.shared(spark, folder), out, device_types))
+    t = Telemetry.shared(spark, folder)
+
+    def run(out: str) -> DataFrame:
+        manifest = run_export_merged_tables(t, os.path.join(out, "tables"), device_types)
+        return _write(manifest, os.path.join(out, "manifest"))
+
+    return _as_version(spark, "export_merged_tables", folder, run)
 
 
 def template_annotations(t: Telemetry) -> DataFrame:
@@ -219,16 +246,22 @@ def template_annotations(t: Telemetry) -> DataFrame:
 def template_labelled_export(spark: SparkSession, folder: str) -> DataFrame:
     """Label unlabelled series from matching templates, save them, export every slot table."""
     t = Telemetry.shared(spark, folder)
-    out = job_dir(spark, "template_labelled_export")
-    combined = _write(template_annotations(t), os.path.join(out, "saved_annotations"))
-    return materialize(run_export_slot_tables(t, os.path.join(out, "tables"), (), saved=combined))
+
+    def run(out: str) -> DataFrame:
+        combined = _write(template_annotations(t), os.path.join(out, "saved_annotations"))
+        manifest = run_export_slot_tables(t, os.path.join(out, "tables"), (), saved=combined)
+        return _write(manifest, os.path.join(out, "manifest"))
+
+    return _as_version(spark, "template_labelled_export", folder, run)
 
 
 def legacy_to_training(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings over current and legacy files together, written as one table."""
     t = Telemetry.shared(spark, folder)
     rows = legacy.legacy_to_training(t.lines, t.deliveries, t.tables.legacy_code_map())
-    return _write(rows, os.path.join(job_dir(spark, "legacy_to_training"), "clean_readings"))
+    return _as_version(
+        spark, "legacy_to_training", folder, lambda out: _write(rows, os.path.join(out, "clean_readings"))
+    )
 
 
 def with_bucket(readings: DataFrame, buckets: int = CLEAN_BUCKETS) -> DataFrame:
@@ -289,24 +322,36 @@ def run_merge_new_deliveries(spark: SparkSession, folder: str, out: str, cutoff:
 
 def merge_new_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Clean table after merging files delivered after the median delivery into the earlier ones."""
-    return run_merge_new_deliveries(spark, folder, job_dir(spark, "merge_new_deliveries"))
+    return _as_version(
+        spark, "merge_new_deliveries", folder, lambda out: run_merge_new_deliveries(spark, folder, out)
+    )
+
+
+def run_backfill_pd_power(t: Telemetry, tables: str, exported: DataFrame) -> DataFrame:
+    """Fill the reserved photodiode column of the slot tables in ``tables``; return the back-fill rows.
+
+    ``exported`` names the ``node_id`` and ``slot`` of every table that is there; no other is made.
+    Only tables with at least one back-filled round are rewritten; each is rendered again from the
+    same training cells plus the photodiode values, so every other cell stays as it was.
+    """
+    rows = materialize(wide.backfill_pd_power(t.tables.pd_power_readings(), t.rounds))
+    there = rows.join(exported.select("node_id", "slot").distinct(), ["node_id", "slot"], "left_semi")
+    run_export_slot_tables(t, tables, pd_power=there.select("node_id", "slot", "sample_seq", "PD_PWR_mW"))
+    return rows
 
 
 def backfill_pd_power(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill the reserved photodiode column of the written slot tables; return the back-fill rows.
+    """Photodiode power of every training row, filled into the slot tables exported last.
 
-    The slot tables are those of ``export_slot_tables`` (written first if absent).
-    Only tables with at least one back-filled round are rewritten; each is
-    rendered again from the same training cells plus the photodiode values, so
-    every other cell stays as it was.
+    The tables are the latest that ``export_slot_tables`` published for this landing folder; they
+    are exported first if there are none.
     """
     t = Telemetry.shared(spark, folder)
-    out = job_dir(spark, "export_slot_tables")
-    if not path_exists(spark, out):
-        run_export_slot_tables(t, out)
-    rows = materialize(wide.backfill_pd_power(t.tables.pd_power_readings(), t.rounds), small=True)
-    run_export_slot_tables(t, out, pd_power=rows.select("node_id", "slot", "sample_seq", "PD_PWR_mW"))
-    return rows
+    if published(spark, "export_slot_tables", folder) is None:
+        export_slot_tables(spark, folder)
+    out = published(spark, "export_slot_tables", folder)
+    exported = spark.read.parquet(os.path.join(out, "manifest"))
+    return run_backfill_pd_power(t, os.path.join(out, "tables"), exported)
 
 
 def run_extract_templates(t: Telemetry, out: str) -> DataFrame:
@@ -339,7 +384,8 @@ def run_extract_templates(t: Telemetry, out: str) -> DataFrame:
 
 def extract_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Template rows of every rule-typed device type, written as one JSON document per type."""
-    return run_extract_templates(Telemetry.shared(spark, folder), job_dir(spark, "extract_templates"))
+    t = Telemetry.shared(spark, folder)
+    return _as_version(spark, "extract_templates", folder, lambda out: run_extract_templates(t, out))
 
 
 TEMPLATE_DOCUMENT_SCHEMA = (
@@ -351,8 +397,9 @@ TEMPLATE_DOCUMENT_SCHEMA = (
 def read_template_documents(spark: SparkSession, path: str) -> DataFrame:
     """Template documents written by ``run_extract_templates`` as template rows.
 
-    The rows have the shape of the ``label_templates`` table (one per template,
-    slot and channel), so saved templates can be matched to new devices.
+    The rows have the columns of the ``label_templates`` table (one per template,
+    slot and channel) and the saved training flag, so saved templates can be
+    matched to new devices.
     """
     docs = spark.read.schema(TEMPLATE_DOCUMENT_SCHEMA).json(path)
     slots = docs.select("template_name", "device_type", F.explode("slots").alias("s"))
@@ -363,9 +410,10 @@ def read_template_documents(spark: SparkSession, path: str) -> DataFrame:
         "template_name",
         "device_type",
         "slot",
-        F.split("m", ":").getItem(0).alias("func"),
-        F.split("m", ":").getItem(1).try_cast("bigint").alias("tp"),
+        F.regexp_extract("m", "(?s)^(.*):[^:]*$", 1).alias("func"),  # a channel group may hold colons itself
+        F.substring_index("m", ":", -1).try_cast("bigint").alias("tp"),
         F.col("r.name").alias("name"),
         F.col("r.unit").alias("unit"),
         F.col("r.role").alias("role"),
+        F.col("r.include_in_training").alias("include_in_training"),
     )

@@ -56,11 +56,6 @@ def label_drift(spark: SparkSession, folder: str) -> DataFrame:
     return ops.label_drift(t.saved, t.inventory, t.devices)
 
 
-def extract_templates(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved labels of each rule-typed device type as a template per slot and channel."""
-    t = Telemetry.shared(spark, folder)
-    return ops.extract_templates(t.devices, t.saved)
-
 
 def match_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Labels from the best matching saved template of each node's type."""

@@ -11,25 +11,22 @@ DataFrame and state folder, and an optional ``max_files`` per micro-batch.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from beamtable.operators import devices as dev
-from beamtable.operators import ingest
 from beamtable.plans.context import Telemetry
 from beamtable.session import job_dir
 from beamtable.sources.tables import EDIT_SCHEMA, LINE_SCHEMA, TelemetryTables
 from beamtable.streaming import views
-from beamtable.streaming.clean_table import CleanTableKeeper, path_exists
+from beamtable.streaming.clean_table import CleanTableKeeper, read_live
 
 STATS_COLUMNS = views.STATS_COLUMNS
 
 
 def _state_dir(spark: SparkSession, job: str, folder: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return job_dir(spark, job, digest)
+    return job_dir(spark, job, folder)
 
 
 def line_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -58,7 +55,7 @@ def run_clean_stream(
     """
     keeper = CleanTableKeeper(spark, state, deliveries, buckets)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame | None, batch_id: int) -> None:
         touched = keeper.apply(batch, batch_id)
         if touched is not None and after_batch is not None:
             after_batch(keeper, touched)
@@ -70,6 +67,10 @@ def run_clean_stream(
         .start()
     )
     query.awaitTermination()
+    landed = keeper.read("lines")
+    if landed is not None:
+        # Delivery records may have arrived since.  The next batch takes this number over.
+        on_batch(None, landed.agg(F.max("batch_id")).first()[0] + 1)
     return keeper
 
 
@@ -92,7 +93,7 @@ def stream_channel_stats(spark: SparkSession, folder: str) -> DataFrame:
         _state_dir(spark, "stream_channel_stats", folder),
         after_batch=views.update_stats,
     )
-    return spark.read.parquet(keeper.path("stats")).select(*STATS_COLUMNS)
+    return read_live(spark, keeper.path("stats")).select(*STATS_COLUMNS)
 
 
 def stream_device_discovery(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,19 +121,22 @@ def stream_wide_cells(spark: SparkSession, folder: str) -> DataFrame:
         _state_dir(spark, "stream_wide_cells", folder),
         after_batch=lambda k, touched: views.update_wide(k, touched, edits),
     )
-    return spark.read.parquet(keeper.path("wide")).drop("bucket")
+    return read_live(spark, keeper.path("wide")).drop("bucket")
 
 
 def run_annotation_stream(spark: SparkSession, edits: DataFrame, inventory: DataFrame, state: str) -> DataFrame:
-    """Fold a stream of label edits into the saved table at ``state``/saved."""
-    saved_path = os.path.join(state, "saved")
-    staging = os.path.join(state, "staging")
+    """Fold a stream of label edits into the saved table under ``state``.
+
+    Each batch writes its own copy of the table, ``saved/batch_id=<b>``, from that of the batch
+    before, so a stop at any moment loses nothing.
+    """
+
+    def saved(batch_id: int) -> str:
+        return os.path.join(state, "saved", f"batch_id={batch_id}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        current = spark.read.parquet(saved_path) if path_exists(spark, saved_path) else None
-        merged = views.merge_annotation_batch(current, batch, inventory)
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(saved_path)
+        current = spark.read.parquet(saved(batch_id - 1)) if batch_id else None
+        views.merge_annotation_batch(current, batch, inventory).write.mode("overwrite").parquet(saved(batch_id))
 
     query = (
         edits.writeStream.foreachBatch(on_batch)
@@ -141,13 +145,13 @@ def run_annotation_stream(spark: SparkSession, edits: DataFrame, inventory: Data
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(saved_path)
+    last = spark.read.parquet(os.path.join(state, "saved")).agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(saved(last))
 
 
 def stream_annotation_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """Saved labels maintained from the edit stream; equal to the batch upsert once caught up."""
     t = Telemetry.shared(spark, folder)
-    inventory = dev.channel_inventory(ingest.clean_readings(t.lines, t.deliveries))
     return run_annotation_stream(
-        spark, edit_stream(spark, folder), inventory, _state_dir(spark, "stream_annotation_upserts", folder)
+        spark, edit_stream(spark, folder), t.inventory, _state_dir(spark, "stream_annotation_upserts", folder)
     )

@@ -73,11 +73,6 @@ def tracking_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.tracking_error_summary(Telemetry.shared(spark, folder).deviations())
 
 
-def backfill_pd_power(spark: SparkSession, folder: str) -> DataFrame:
-    """Photodiode power for existing training rows once reports arrive."""
-    t = Telemetry.shared(spark, folder)
-    return ops.backfill_pd_power(t.tables.pd_power_readings(), t.rounds)
-
 
 def power_attenuation(spark: SparkSession, folder: str) -> DataFrame:
     """Laser power over photodiode power per round."""

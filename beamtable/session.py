@@ -8,7 +8,9 @@ folder is set).  The library never invents a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
 import uuid
 
 from pyspark import StorageLevel
@@ -33,9 +35,46 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's tables under the shared folder."""
-    return os.path.join(shared_dir(spark), "beamtable", *parts)
+def _hadoop(spark: SparkSession, path: str):
+    """File system and path object for ``path``, wherever the cluster keeps it."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, at = _hadoop(spark, path)
+    return fs.exists(at)
+
+
+def job_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """Where ``job`` keeps its tables for one landing folder: other folders never share it."""
+    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return os.path.join(shared_dir(spark), "beamtable", job, digest)
+
+
+def new_version(spark: SparkSession, job: str, folder: str) -> str:
+    """A folder of its own for one run of a job.
+
+    A run never writes over what an earlier run left, which later steps may still read.  Call
+    ``publish`` when all tables are written; versions that are no longer needed can be deleted.
+    """
+    return os.path.join(job_dir(spark, job, folder), f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Mark a version as complete; until then readers use the one before it."""
+    fs, at = _hadoop(spark, os.path.join(version, "_PUBLISHED"))
+    fs.create(at).close()
+
+
+def published(spark: SparkSession, job: str, folder: str) -> str | None:
+    """The latest complete version of a job's tables, or None."""
+    root = job_dir(spark, job, folder)
+    fs, at = _hadoop(spark, root)
+    if not fs.exists(at):
+        return None
+    names = sorted((status.getPath().getName() for status in fs.listStatus(at)), reverse=True)
+    return next((v for n in names if path_exists(spark, os.path.join(v := os.path.join(root, n), "_PUBLISHED"))), None)
 
 
 def materialize(df: DataFrame, small: bool = False) -> DataFrame:
@@ -57,49 +96,17 @@ def materialize(df: DataFrame, small: bool = False) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-# Largest per-file or per-series side table broadcast to every task (rows).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_bounded(side: DataFrame, bound: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``side`` for broadcast when ``bound`` (a table with at least as many rows) is small.
-
-    ``bound`` is a cheap table that caps ``side``'s row count, for example the
-    delivery log for a per-file table.  Counting it is one small job; above the
-    limit no hint is given and Spark keeps a shuffle join.
-    """
-    return F.broadcast(side) if bound.count() <= limit else side
-
-
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Redistribute a scan with fewer splits than the cluster has cores.
-
-    A small landing folder can arrive as one large Parquet row group, which Spark
-    cannot split, so all parsing would run in one task.  Only such narrow inputs
-    are spread round-robin; a wide input keeps its splits and is never shuffled
-    here.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
-    """Names, sizes and modification times of every file under ``paths``.
+    """Size, number of files and modification time of each of ``paths``.
 
-    Two equal fingerprints mean the landed input did not change, so tables
-    derived from it in this session can be reused.
+    Two equal fingerprints mean the landed input did not change, so tables derived from it in this
+    session can be reused.  The file system sums up each folder; files aren't visited one by one.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
     for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            entries.append((p, -1, -1))
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(entries))
+        fs, at = _hadoop(spark, p)
+        if fs.exists(at):
+            summary = fs.getContentSummary(at)
+            modified = fs.getFileStatus(at).getModificationTime()
+            entries.append((p, summary.getLength(), summary.getFileCount(), modified))
+    return tuple(entries)

@@ -4,8 +4,9 @@ Structured Streaming delivers lines in micro-batches; ``foreachBatch`` hands eac
 batch to ``CleanTableKeeper.apply``, which maintains these tables under one
 state folder (all Parquet, on shared storage):
 
-``lines/batch_id=<b>``         raw lines of each batch, bucketed by file;
+``lines/batch_id=<b>``         raw lines of each batch;
 ``file_values/batch_id=<b>``   per file, whether the batch held a decimal value;
+``decided/batch_id=<b>``       per file, whether it is valid and its values come from hex;
 ``candidates/bucket=<k>``      typed measurement rows before duplicate removal;
 ``clean/bucket=<k>``           the clean readings;
 ``quarantine/batch_id=<b>``    lines of files whose header failed validation;
@@ -14,8 +15,9 @@ state folder (all Parquet, on shared storage):
 Buckets are a hash of ``(node_id, slot)``, so every copy of a reading, every
 series and every slot lives in one bucket, and a batch rewrites only the
 buckets it touches.  Whether a file's values come from hex is decided over all
-its lines seen so far; when a later batch brings the first decimal value of a
-file, that file's earlier lines are re-typed.  Each step depends only on the
+its lines seen so far.  When a later batch brings the first decimal value of a
+file, or its delivery record arrives after its lines, that file's earlier lines
+are typed again.  Each step depends only on the
 batch id and the tables of earlier batches, so replaying a batch after a
 failure rewrites the same content: the stream checkpoint plus these tables
 give exactly-once results.
@@ -31,12 +33,12 @@ from pyspark.sql import functions as F
 
 from beamtable.functions.parse import parse_decimal
 from beamtable.operators import ingest
+from beamtable.session import path_exists
 from beamtable.sources.deliveries import header_audit, is_csv_name
 
 # Default bucket counts of the state tables.  A micro-batch rewrites every bucket it touches,
 # so on a large table choose enough buckets that one holds a few gigabytes at most.
 BUCKETS = 64
-FILE_BUCKETS = 64
 
 
 def slot_bucket(buckets: int = BUCKETS) -> F.Column:
@@ -44,22 +46,28 @@ def slot_bucket(buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64("node_id", "slot"), F.lit(buckets)).cast("int")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def replace_partitions(df: DataFrame, table: str, staging: str, touched: DataFrame) -> None:
+    """Replace the ``touched`` buckets of ``table`` by ``df`` (staged first, so ``df`` may read ``table``).
 
-
-def replace_partitions(df: DataFrame, table: str, staging: str, partition_col: str) -> None:
-    """Overwrite the partitions of ``table`` present in ``df`` (staged first, so ``df`` may read ``table``)."""
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = df.sparkSession.read.parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(
-        table
+    A bucket that ends up empty must lose its old rows too, but an overwrite skips buckets without
+    rows.  Every touched bucket therefore also gets one row that isn't ``live``; readers leave it out.
+    """
+    rows = df.withColumn("live", F.lit(True)).unionByName(
+        touched.select("bucket", F.lit(False).alias("live")), allowMissingColumns=True
+    )
+    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    staged = df.sparkSession.read.schema(rows.schema).parquet(staging)
+    (
+        staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket").parquet(table)
     )
 
 
+def read_live(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of a table kept by :func:`replace_partitions`."""
+    return spark.read.parquet(table).where("live").drop("live")
+
+
 class CleanTableKeeper:
     """Per-batch maintenance of the clean readings table under ``state``."""
 
@@ -79,98 +87,83 @@ class CleanTableKeeper:
         p = self.path(name)
         return self.spark.read.parquet(p) if path_exists(self.spark, p) else None
 
-    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """Fold one batch of raw lines in; return the buckets whose clean rows changed."""
-        spark = self.spark
-        audit = header_audit(self.deliveries).select("source_file", "valid", "header_names", "format", "missing")
-        lines = batch.filter(is_csv_name(F.col("source_file"))).withColumn(
-            "file_bucket", F.pmod(F.xxhash64("source_file"), F.lit(FILE_BUCKETS)).cast("int")
-        )
-        lines.write.mode("overwrite").parquet(self.path(f"lines/batch_id={batch_id}"))
-        lines = spark.read.parquet(self.path(f"lines/batch_id={batch_id}"))
+    def apply(self, batch: DataFrame | None, batch_id: int) -> DataFrame | None:
+        """Fold one batch of raw lines in; return the buckets whose clean rows changed.
 
-        invalid = audit.filter(~F.col("valid")).select("source_file", "format", "missing")
-        lines.join(invalid, "source_file").drop("file_bucket").write.mode("overwrite").parquet(
-            self.path(f"quarantine/batch_id={batch_id}")
-        )
+        Without a batch, only files are revisited whose delivery record has arrived or changed.
+        """
+        spark = self.spark
+        if batch is not None:
+            lines = batch.filter(is_csv_name(F.col("source_file")))
+            lines.write.mode("overwrite").parquet(self.path(f"lines/batch_id={batch_id}"))
+            contrib = lines.groupBy("source_file").agg(F.max(parse_decimal("val_float").isNotNull()).alias("has_value"))
+            contrib.write.mode("overwrite").parquet(self.path(f"file_values/batch_id={batch_id}"))
+        stored = self.read("lines")
+        if stored is None:
+            return None
+        stored = stored.filter(F.col("batch_id") <= batch_id)
 
-        contrib = lines.groupBy("source_file").agg(F.max(parse_decimal("val_float").isNotNull()).alias("has_value"))
-        contrib.write.mode("overwrite").parquet(self.path(f"file_values/batch_id={batch_id}"))
-        history = self.read("file_values")
-        earlier = (
-            history.filter(F.col("batch_id") < batch_id).groupBy("source_file").agg(F.max("has_value").alias("had"))
-            if history is not None
-            else None
+        # How each file is to be read, from everything known by now.
+        values = self.read("file_values").filter(F.col("batch_id") <= batch_id)
+        audit = header_audit(self.deliveries).select("source_file", "valid", "header_names", "format", "missing")
+        files = values.groupBy("source_file").agg(F.max("has_value").alias("has_value")).join(audit, "source_file").select(
+            "source_file", "valid", "format", "missing",
+            (F.col("valid") & F.array_contains("header_names", "val_hex") & ~F.col("has_value")).alias("hex_recovered"),
         )
-        now = (
-            history.filter(F.col("batch_id") <= batch_id)
-            .groupBy("source_file")
-            .agg(F.max("has_value").alias("has_value"))
+        decided = self.path(f"decided/batch_id={batch_id}")
+        files.write.mode("overwrite").parquet(decided)
+        files = spark.read.parquet(decided)
+        before = self.read("decided").filter(F.col("batch_id") < batch_id)
+        before = before.groupBy("source_file").agg(
+            F.max_by(F.struct("valid", "hex_recovered"), "batch_id").alias("was")
         )
-        files = audit.join(now, "source_file").select(
-            "source_file",
-            "valid",
-            (
-                F.col("valid") & F.array_contains("header_names", "val_hex") & ~F.col("has_value")
-            ).alias("hex_recovered"),
+        # Files read differently from now on: their earlier lines are typed again.
+        changed = (
+            files.join(before, "source_file", "left")
+            .where(~F.struct("valid", "hex_recovered").eqNullSafe(F.col("was")))
+            .select("source_file")
         )
-        flipped = (
-            earlier.join(now, "source_file").filter(~F.col("had") & F.col("has_value")).select("source_file")
-            if earlier is not None
-            else None
+        todo = stored.join(changed, "source_file", "left_semi").drop("batch_id")
+        if batch is not None:
+            todo = todo.unionByName(spark.read.parquet(self.path(f"lines/batch_id={batch_id}")))
+        todo = todo.distinct().join(files, "source_file")
+        todo.where(~F.col("valid")).drop("valid", "hex_recovered").write.mode("overwrite").parquet(
+            self.path(f"quarantine/batch_id={batch_id}")
         )
-        flipped = flipped.persist(StorageLevel.MEMORY_AND_DISK) if flipped is not None else None
-        any_flipped = flipped is not None and not flipped.isEmpty()
-
-        todo = lines.drop("file_bucket")
-        if any_flipped:
-            old_lines = (
-                spark.read.parquet(self.path("lines"))
-                .filter(F.col("batch_id") < batch_id)
-                .join(flipped, "source_file", "left_semi")
-                .drop("batch_id", "file_bucket")
-            )
-            todo = todo.unionByName(old_lines)
-        todo = todo.dropDuplicates(["source_file", "line_no"])
-        valid_files = files.filter("valid").select("source_file", "hex_recovered")
-        typed = ingest.recover_hex(ingest.coerce(todo.join(valid_files, "source_file"), keep=["hex_recovered"]))
+        typed = ingest.recover_hex(ingest.coerce(todo.where("valid"), keep=["hex_recovered"]))
         fresh = ingest.drop_incomplete(ingest.measurements_only(typed)).select(*ingest.READING_COLUMNS)
         fresh = fresh.withColumn("bucket", self.bucket()).persist(StorageLevel.MEMORY_AND_DISK)
 
-        candidates = self.read("candidates")
+        candidates = read_live(spark, self.path("candidates")) if path_exists(spark, self.path("candidates")) else None
         touched = fresh.select("bucket")
-        if candidates is not None and any_flipped:
-            touched = touched.unionByName(candidates.join(flipped, "source_file", "left_semi").select("bucket"))
-        touched = touched.distinct()
-        touched.write.mode("overwrite").parquet(self.path(f"touched/batch_id={batch_id}"))
-        touched = spark.read.parquet(self.path(f"touched/batch_id={batch_id}"))
+        if candidates is not None:
+            touched = touched.unionByName(candidates.join(changed, "source_file", "left_semi").select("bucket"))
+        # A replay after a stop adds to the buckets that the first attempt noted: some may have
+        # lost their rows already.
+        touched.distinct().write.mode("append").parquet(self.path(f"touched/batch_id={batch_id}"))
+        touched = spark.read.parquet(self.path(f"touched/batch_id={batch_id}")).distinct()
         if touched.isEmpty():
             fresh.unpersist()
-            if flipped is not None:
-                flipped.unpersist()
             return None
+        merged = fresh
         if candidates is not None:
-            kept = candidates.join(touched, "bucket", "left_semi").join(
-                fresh.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti"
+            kept = (
+                candidates.join(touched, "bucket", "left_semi")
+                .join(fresh.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+                .join(changed, "source_file", "left_anti")
             )
-            if any_flipped:
-                kept = kept.join(flipped, "source_file", "left_anti")
             merged = kept.unionByName(fresh)
-        else:
-            merged = fresh
-        replace_partitions(merged, self.path("candidates"), self.path("staging/candidates"), "bucket")
-        cand = spark.read.parquet(self.path("candidates")).join(touched, "bucket", "left_semi")
+        replace_partitions(merged, self.path("candidates"), self.path("staging/candidates"), touched)
+        cand = read_live(spark, self.path("candidates")).join(touched, "bucket", "left_semi")
         clean = ingest.deduplicate(cand.drop("bucket")).withColumn("bucket", self.bucket())
-        replace_partitions(clean, self.path("clean"), self.path("staging/clean"), "bucket")
+        replace_partitions(clean, self.path("clean"), self.path("staging/clean"), touched)
         fresh.unpersist()
-        if flipped is not None:
-            flipped.unpersist()
         return touched
 
     def clean(self) -> DataFrame:
         """The clean readings table as it stands."""
-        return self.spark.read.parquet(self.path("clean")).select(*ingest.READING_COLUMNS)
+        return read_live(self.spark, self.path("clean")).select(*ingest.READING_COLUMNS)
 
     def clean_in(self, buckets: DataFrame) -> DataFrame:
         """Clean rows of the given buckets (partition pruning through the semi join)."""
-        return self.spark.read.parquet(self.path("clean")).join(buckets, "bucket", "left_semi")
+        return read_live(self.spark, self.path("clean")).join(buckets, "bucket", "left_semi")

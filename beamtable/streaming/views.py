@@ -17,7 +17,7 @@ from beamtable.operators import devices as dev
 from beamtable.operators import series
 from beamtable.operators import wide
 from beamtable.session import materialize
-from beamtable.streaming.clean_table import CleanTableKeeper, replace_partitions
+from beamtable.streaming.clean_table import CleanTableKeeper, read_live, replace_partitions
 
 STATS_COLUMNS = ["node_id", "slot", "func", "tp", "n", "mean", "std", "max_dev", "uptime_min", "uptime_max"]
 
@@ -25,16 +25,16 @@ STATS_COLUMNS = ["node_id", "slot", "func", "tp", "n", "mean", "std", "max_dev",
 def update_stats(keeper: CleanTableKeeper, touched: DataFrame) -> None:
     """Recompute per-series statistics of the touched buckets."""
     stats = series.series_moments(keeper.clean_in(touched).drop("bucket")).select(*STATS_COLUMNS)
-    replace_partitions(stats.withColumn("bucket", keeper.bucket()), keeper.path("stats"), keeper.path("staging/stats"), "bucket")
+    replace_partitions(stats.withColumn("bucket", keeper.bucket()), keeper.path("stats"), keeper.path("staging/stats"), touched)
 
 
 def update_devices(keeper: CleanTableKeeper, touched: DataFrame, rules: DataFrame) -> None:
     """Refresh the series inventory of the touched buckets, then every device's type."""
     inventory = dev.channel_inventory(keeper.clean_in(touched).drop("bucket"))
     replace_partitions(
-        inventory.withColumn("bucket", keeper.bucket()), keeper.path("inventory"), keeper.path("staging/inventory"), "bucket"
+        inventory.withColumn("bucket", keeper.bucket()), keeper.path("inventory"), keeper.path("staging/inventory"), touched
     )
-    full = keeper.spark.read.parquet(keeper.path("inventory")).drop("bucket")
+    full = read_live(keeper.spark, keeper.path("inventory")).drop("bucket")
     devices = dev.discover_devices(full, rules)
     devices.write.mode("overwrite").parquet(keeper.path("staging/devices"))
     keeper.spark.read.parquet(keeper.path("staging/devices")).write.mode("overwrite").parquet(keeper.path("devices"))
@@ -63,7 +63,7 @@ def slot_wide_cells(clean: DataFrame, edits: DataFrame) -> DataFrame:
 def update_wide(keeper: CleanTableKeeper, touched: DataFrame, edits: DataFrame) -> None:
     """Recompute the training-table cells of the touched buckets' slots."""
     cells = slot_wide_cells(keeper.clean_in(touched).drop("bucket"), edits)
-    replace_partitions(cells.withColumn("bucket", keeper.bucket()), keeper.path("wide"), keeper.path("staging/wide"), "bucket")
+    replace_partitions(cells.withColumn("bucket", keeper.bucket()), keeper.path("wide"), keeper.path("staging/wide"), touched)
 
 
 def merge_annotation_batch(current: DataFrame | None, edits: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# Python workers import the library too, wherever the tests are started from.
+REPOSITORY = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPOSITORY, os.environ.get("PYTHONPATH")]))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from beamtable.operators import ingest
 from beamtable.plans import jobs, streams
 from beamtable.plans.context import Telemetry
+from beamtable.streaming.clean_table import read_live
 from tests.frames import assert_same_rows
 
 HEADER_V3 = "sample_seq,node_id,slot,func,tp,tp_name,opcode,val_float,val_hex,uptime"
@@ -122,7 +123,7 @@ def test_stream_with_restarts_ends_equal_to_the_batch_import(spark, scratch):
     # One file per micro-batch, and a fresh query object each time, as after a stop.
     for _ in range(2):
         streams.run_clean_stream(spark, streams.line_stream(spark, folder, max_files=1), t.deliveries, state)
-    got = spark.read.parquet(os.path.join(state, "clean")).select(*ingest.READING_COLUMNS).toPandas()
+    got = read_live(spark, os.path.join(state, "clean")).select(*ingest.READING_COLUMNS).toPandas()
     assert_same_rows(got, expected[ingest.READING_COLUMNS])
 
 
@@ -187,12 +188,12 @@ def test_stream_views_end_equal_to_batch_results(spark, scratch):
     streams.run_clean_stream(spark, streams.line_stream(spark, folder, max_files=1), t.deliveries, state, after)
     clean = spark.read.parquet(*glob.glob(os.path.join(folder, "telemetry_lines_*.parquet")))
     batch_clean = ingest.clean_readings(clean, t.deliveries)
-    stats = spark.read.parquet(os.path.join(state, "stats")).select(*views.STATS_COLUMNS)
+    stats = read_live(spark, os.path.join(state, "stats")).select(*views.STATS_COLUMNS)
     assert_same_rows(stats.toPandas(), series_ops.series_moments(batch_clean).select(*views.STATS_COLUMNS).toPandas())
     devs = spark.read.parquet(os.path.join(state, "devices"))
     batch_devs = dev_ops.discover_devices(dev_ops.channel_inventory(batch_clean), rules)
     assert_same_rows(devs.toPandas(), batch_devs.toPandas())
-    cells = spark.read.parquet(os.path.join(state, "wide")).drop("bucket")
+    cells = read_live(spark, os.path.join(state, "wide")).drop("bucket")
     assert_same_rows(cells.toPandas(), views.slot_wide_cells(batch_clean, edits).toPandas())
 
 
