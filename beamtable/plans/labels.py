@@ -56,7 +56,6 @@ def label_drift(spark: SparkSession, folder: str) -> DataFrame:
     return ops.label_drift(t.saved, t.inventory, t.devices)
 
 
-
 def match_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Labels from the best matching saved template of each node's type."""
     t = Telemetry.shared(spark, folder)
