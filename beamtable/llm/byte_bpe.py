@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How texts are split before merging: contractions, letters, numbers, other signs, white space.
+#: Runs are possessive and plain letters come first, which only saves time.
 SPLIT_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+    r"'(?:[stmd]|re|ve|ll)| ?(?:[a-zA-Z]++(?!\p{L})|\p{L}++|\p{N}++|[^\s\p{L}\p{N}]++)|\s+(?!\S)|\s+"
 )
 #: Pre-tokens, and their letters, that a worker remembers at most before it starts afresh.
 REMEMBERED_TOKENS, REMEMBERED_CHARS = 300_000, 40_000_000
@@ -166,3 +166,17 @@ def decode(ids: Column, rank_path: str | None = None) -> Column:
             yield packed.map(codec.decode)
 
     return decoded(F.coalesce(ids, F.lit(b"")))
+
+
+def round_trip(text: Column, rank_path: str | None = None) -> Column:
+    """``ids`` as from :func:`encode` and ``decoded`` as from :func:`decode` of them, in one pass."""
+    ranks = _read_ranks(rank_path)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(ranks)
+        for texts in batches:
+            ids = texts.map(codec.encode)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(codec.decode)})
+
+    return both(F.coalesce(text, F.lit("")))

@@ -154,10 +154,10 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    ids = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text")).alias("ids"))
-    return ids.select(
-        "doc_id", F.floor(F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(byte_bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    done = _table(spark, folder, "documents").select("doc_id", byte_bpe.round_trip(F.col("text")).alias("done"))
+    return done.select(
+        "doc_id", F.floor(F.octet_length("done.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("done.ids", 256).alias("ids_sha256"), F.sha2("done.decoded", 256).alias("decoded_sha256"),
     )
 
 

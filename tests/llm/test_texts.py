@@ -132,7 +132,9 @@ def test_token_ids_equal_the_library_and_decode_to_the_text(docs):
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     ids = docs.select("text", byte_bpe.encode(F.col("text")).alias("ids"))
-    for row in ids.withColumn("back", byte_bpe.decode(F.col("ids"))).collect():
+    ids = ids.withColumns({"back": byte_bpe.decode(F.col("ids")), "both": byte_bpe.round_trip(F.col("text"))})
+    for row in ids.collect():
+        assert (row.both.ids, row.both.decoded) == (row.ids, row.back)
         text = row.text or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text)
         assert hashlib.sha256(row.back).digest() == hashlib.sha256(text.encode()).digest()
