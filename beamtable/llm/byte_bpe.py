@@ -28,7 +28,7 @@ SPLIT_PATTERN = (
     r"'(?:[stmd]|re|ve|ll)| ?(?:[a-zA-Z]++(?!\p{L})|\p{L}++|\p{N}++|[^\s\p{L}\p{N}]++)|\s+(?!\S)|\s+"
 )
 #: Pre-tokens, and their letters, that a worker remembers at most before it starts afresh.
-REMEMBERED_TOKENS, REMEMBERED_CHARS = 300_000, 40_000_000
+REMEMBERED_TOKENS, REMEMBERED_CHARS = 900_000, 40_000_000
 # Ranks fall into groups of 2**_GROUP; one bitmap marks groups in use, one per group its ranks.
 _GROUP = 8
 _IN_GROUP = (1 << _GROUP) - 1
