@@ -56,8 +56,12 @@ def ingest_summary(lines: DataFrame, deliveries: DataFrame, clean: DataFrame | N
     return both.agg(*[F.coalesce(F.max(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
-def file_quality_report(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per delivered file: lines, and how many were register reads, incomplete, copies or kept."""
+def file_quality_report(lines: DataFrame, deliveries: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+    """Per delivered file: lines, and how many were register reads, incomplete, copies or kept.
+
+    Pass ``clean`` when the clean readings are already written, so they are not derived again.
+    """
+    clean = clean_readings(lines, deliveries) if clean is None else clean
     catalog = file_catalog(lines, deliveries)
     line_counts = lines.groupBy("source_file").agg(F.count_distinct("line_no").cast("bigint").alias("lines"))
     typed = distinct_typed_lines(lines, deliveries)
@@ -70,7 +74,7 @@ def file_quality_report(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.count_if(incomplete).cast("bigint").alias("incomplete"),
         F.count_if(~register & ~incomplete).cast("bigint").alias("candidates"),
     )
-    kept = clean_readings(lines, deliveries).groupBy("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("kept"))
+    kept = clean.groupBy("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("kept"))
     joined = (
         catalog.select("source_file", "valid", "hex_recovered", F.col("deliveries").cast("bigint").alias("deliveries"))
         .join(line_counts, "source_file", "left")

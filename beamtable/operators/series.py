@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamtable.operators.devices import SERIES_KEY, channel_code
+from beamtable.operators.ingest import REGISTER_GROUP
 from beamtable.operators.ordering import number_rows, with_file_order
 from beamtable.operators.wide import CELL_KEY
 
@@ -240,3 +241,23 @@ def deduplicate_by_time(readings: DataFrame, keep: str = "first") -> DataFrame:
     untimed = readings.filter(F.col("uptime").isNull()).select(*cols)
     return kept.select(*cols).unionByName(untimed)
 
+
+def daily_drift(soak: DataFrame) -> DataFrame:
+    """Per series and UTC day: readings, their mean, and its change since the day before and the first day.
+
+    Register read-backs and readings without a finite value are left out, exact repeats count once.
+    Days without readings have no row; ``change`` then compares with the last day that has one.
+    """
+    value = F.col("val_float")
+    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("recorded_at") / 86_400).cast("int"))
+    rows = soak.filter((F.col("func") != REGISTER_GROUP) & finite).distinct()
+    daily = rows.groupBy(*SERIES_KEY, day.alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("val_float").alias("mean")
+    )
+    days = Window.partitionBy(*SERIES_KEY).orderBy("day")  # one row per day
+    return daily.select(
+        *SERIES_KEY, "day", "n", "mean",
+        (F.col("mean") - F.lag("mean").over(days)).alias("change"),
+        (F.col("mean") - F.first("mean").over(days)).alias("drift"),
+    )

@@ -308,7 +308,7 @@ def wide_cells(
     clashing = column_name_conflicts(layouts).select(*SLOT_KEY).distinct()
     ok_layouts = layouts.join(clashing, SLOT_KEY, "left_anti")
     chan_layout = ok_layouts.filter(F.col("kind") == "channel").select(*SERIES_KEY, "pos", "column_name")
-    filled_keys = filled.select(*SERIES_KEY).distinct()
+    filled_keys = layouts.filter((F.col("kind") == "channel") & (F.col("role") == "target")).select(*SERIES_KEY)
     plain = cells.join(filled_keys, SERIES_KEY, "left_anti").select(*CELL_KEY, "value")
     carried = filled.filter(F.col("filled").isNotNull()).select(*CELL_KEY, F.col("filled").alias("value"))
     channel_cells = plain.unionByName(carried).join(chan_layout, SERIES_KEY).select(
@@ -481,3 +481,62 @@ def power_attenuation(cells: DataFrame, pd_power: DataFrame) -> DataFrame:
     return joined.select(
         "node_id", "slot", "sample_seq", "p_ld", "pd_power", F.try_divide("p_ld", "pd_power").alias("attenuation")
     )
+
+
+def column_profile(wide: DataFrame, layouts: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Missing share, range, mean and spread of every column of every slot's training table.
+
+    Columns without any value are listed too; slots whose layout has a name clash are left out.
+    NaN is no value.  With an infinite value, mean and spread are NULL.
+    """
+    clashing = column_name_conflicts(layouts).select(*SLOT_KEY).distinct()
+    columns = layouts.filter(F.col("kind") != "key").join(clashing, SLOT_KEY, "left_anti")
+    sizes = rounds.groupBy(*SLOT_KEY).agg(F.count(F.lit(1)).cast("bigint").alias("rounds"))
+    value = F.col("value")
+    finite = F.max(F.abs(value)) != F.lit(float("inf"))
+    stats = wide.filter(~F.isnan(value)).groupBy(*SLOT_KEY, F.col("column_pos").alias("pos")).agg(
+        F.count(value).cast("bigint").alias("present"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        F.when(finite, F.avg(value)).alias("mean"),
+        F.when(finite, F.stddev_samp(value)).alias("std"),
+    )
+    present = F.coalesce("present", F.lit(0).cast("bigint"))
+    return columns.join(sizes, SLOT_KEY).join(stats, [*SLOT_KEY, "pos"], "left").select(
+        *SLOT_KEY, F.col("pos").cast("int").alias("column_pos"), "column_name", "kind", "rounds",
+        present.alias("present"), (F.lit(1.0) - present / F.col("rounds")).alias("missing_share"),
+        "min", "max", "mean", "std",
+    )
+
+
+def pairing_review(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each measured channel's setpoint in ``pairs`` beside the one that its name alone asks for.
+
+    ``finding`` is ``named`` when both are the same channel, ``fallback`` when only the first exists,
+    ``displaced`` when the name asks for another one, and ``unpaired`` without either.
+    """
+
+    def targets(found: DataFrame, prefix: str) -> DataFrame:
+        return found.select(
+            *SLOT_KEY, F.col("actual_func").alias("func"), F.col("actual_tp").alias("tp"),
+            F.col("target_func").alias(f"{prefix}_func"), F.col("target_tp").alias(f"{prefix}_tp"),
+        )
+
+    units = labels.select(
+        *SLOT_KEY, F.col("func").alias("default_func"), F.col("tp").alias("default_tp"), F.col("unit").alias("default_unit")
+    )
+    default = targets(pairs, "default").join(units, [*SLOT_KEY, "default_func", "default_tp"], "left")
+    named = targets(pair_channels(labels, name_match_only=True), "named")
+    both = (
+        labels.filter(F.col("role") == "actual").join(default, SERIES_KEY, "left").join(named, SERIES_KEY, "left")
+    )
+    same = (F.col("default_func") == F.col("named_func")) & (F.col("default_tp") == F.col("named_tp"))
+    finding = (
+        F.when(same, "named").when(F.col("named_func").isNotNull(), "displaced")
+        .when(F.col("default_func").isNotNull(), "fallback").otherwise("unpaired")
+    )
+    clash = F.when(F.col("default_func").isNotNull(), ~F.col("unit").eqNullSafe(F.col("default_unit")))
+    return both.select(
+        *SERIES_KEY, "name", "default_func", "default_tp", "named_func", "named_tp",
+        finding.alias("finding"), clash.alias("unit_clash"),
+    )

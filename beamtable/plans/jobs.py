@@ -177,6 +177,34 @@ def _export_slots(t: Telemetry, out: str, device_types: Sequence[str] = ()) -> D
     return _write(manifest, os.path.join(out, "manifest"))
 
 
+def compare_slot_tables(written: DataFrame, manifest: DataFrame, wide_cells: DataFrame) -> DataFrame:
+    """Cells read from exported slot tables beside the training cells they were made from."""
+    keys = ["node_id", "slot", "sample_seq", "column_pos"]
+    tables = manifest.select("table_name", "node_id", "slot")
+    read = written.join(tables, "table_name").select(
+        "node_id", "slot", "sample_seq", F.col("pos").cast("int").alias("column_pos"),
+        F.col("column_name").alias("written_name"), "value",
+    )
+    made = wide_cells.filter(~F.isnan("value")).select(*keys, "column_name", F.col("value").alias("expected"))
+    near = F.abs(F.col("value") - F.col("expected")) <= F.greatest(F.abs("value"), F.abs("expected")) * 1e-9
+    equal = (F.col("value") == F.col("expected")) | near
+    both = read.join(made, keys, "full").join(tables, ["node_id", "slot"], "left")
+    return both.select(
+        "table_name", *keys, F.coalesce("written_name", "column_name").alias("column_name"), "value", "expected",
+        F.coalesce(equal & (F.col("written_name") == F.col("column_name")), F.lit(False)).alias("matches"),
+    )
+
+
+def slot_table_readback(spark: SparkSession, folder: str) -> DataFrame:
+    """Export every slot table, read the files back and compare each cell with the training tables."""
+    manifest = export_slot_tables(spark, folder)
+    tables = os.path.join(published(spark, "export_slot_tables", folder), "tables")
+    width = manifest.agg(F.max("columns")).first()[0]
+    return compare_slot_tables(
+        csv_tables.read_cells(spark, tables, width), manifest, Telemetry.shared(spark, folder).wide()
+    )
+
+
 def run_export_merged_tables(t: Telemetry, out: str, device_types: Sequence[str] = ()) -> DataFrame:
     """Write one merged CSV table per chosen device type; return the manifest."""
     chosen = _chosen_devices(t, device_types)
@@ -417,3 +445,13 @@ def read_template_documents(spark: SparkSession, path: str) -> DataFrame:
         F.col("r.role").alias("role"),
         F.col("r.include_in_training").alias("include_in_training"),
     )
+
+
+def reload_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Save every device type's labelling as a template document and load the documents back."""
+
+    def run(out: str) -> DataFrame:
+        run_extract_templates(Telemetry.shared(spark, folder), out)
+        return read_template_documents(spark, out)
+
+    return _as_version(spark, "reload_templates", folder, run)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beamtable.operators import series as ops
 from beamtable.plans.context import Telemetry
 from beamtable.sources.deliveries import header_audit, is_csv_name
+from beamtable.sources.tables import TelemetryTables
 
 
 def slot_data(spark: SparkSession, folder: str, node_id: int = 7, slot: int = 0, func: str = "") -> DataFrame:
@@ -80,3 +81,8 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
 def approx_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Exact row count and estimated distinct devices, series and rounds."""
     return ops.approx_ingest_summary(Telemetry.shared(spark, folder).clean)
+
+
+def channel_drift_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How the daily mean of every series moves over a soak run, to spot ageing sensors."""
+    return ops.daily_drift(TelemetryTables(spark, folder).soak_readings())

@@ -73,8 +73,19 @@ def tracking_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.tracking_error_summary(Telemetry.shared(spark, folder).deviations())
 
 
-
 def power_attenuation(spark: SparkSession, folder: str) -> DataFrame:
     """Laser power over photodiode power per round."""
     t = Telemetry.shared(spark, folder)
     return ops.power_attenuation(t.cells, ops.backfill_pd_power(t.tables.pd_power_readings(), t.rounds))
+
+
+def training_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete every training column is, with its range, mean and spread."""
+    t = Telemetry.shared(spark, folder)
+    return ops.column_profile(t.wide(), t.layouts(), t.rounds)
+
+
+def pairing_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Setpoints that measured channels are compared with, against those their names ask for."""
+    t = Telemetry.shared(spark, folder)
+    return ops.pairing_review(t.labels(), t.pairs())

@@ -76,6 +76,11 @@ class TelemetryTables:
             "node_id", "slot", "sample_seq", "pd_power_mw", "reported_at"
         )
 
+    def soak_readings(self) -> DataFrame:
+        return self._read("soak_readings").select(
+            "node_id", "slot", "func", "tp", "sample_seq", "val_float", "recorded_at"
+        )
+
     def quantity_catalog(self) -> DataFrame:
         return self._read("quantity_catalog").select("func", "tp", "name", "unit", "role", "description")
 
