@@ -1,9 +1,13 @@
 """Stupid-backoff scores of documents, computed with joins on count tables.
 
-A word after another one scores the share of the first word's occurrences that the second follows,
-if the pair occurs at least ``MIN_PAIRS`` times in the corpus; else ``BACKOFF`` times the word's
-share of all words.  Counts of words and pairs are tables partitioned by hash, joined to the pairs
-of every document and summed up per document, so no table has to fit one machine.
+A word after another one scores the share of the first word's occurrences that the second follows.
+The first word of a text follows none and scores ``BACKOFF`` times its share of all words.  Counts
+of words and pairs are tables partitioned by hash, joined to the words and pairs of every document
+and summed up per document, so no table has to fit one machine.
+
+The scored documents are the corpus that is counted, so each of their pairs occurs at least once.
+A pair that occurs exactly once adds the logarithm of 1, which is 0: only the counts of repeated
+pairs have to be joined, and the sums are still those over all pairs.
 """
 
 from __future__ import annotations
@@ -14,14 +18,23 @@ from pyspark.sql import functions as F
 from beamtable.llm.text import words
 
 BACKOFF = 0.4
-MIN_PAIRS = 2
 
 
 def word_pairs(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per word: ``key``, the hash of the word before it (NULL for the first) and its own."""
+    """One row per word: ``key``, ``pair`` and ``base``, as hashes.
+
+    ``pair`` stands for the word before it and the word itself, ``base`` for the word before it.
+    The first word of a text has a NULL ``pair`` and is its own ``base``.
+    """
     hashes = F.transform(words(F.coalesce(F.col(text), F.lit(""))), lambda w: F.xxhash64(w))
     df = docs.select(F.col(key), hashes.alias("__h"))
-    pairs = F.transform("__h", lambda h, i: F.struct(F.when(i > 0, F.get("__h", i - 1)).alias("before"), h.alias("word")))
+    pairs = F.transform(
+        "__h",
+        lambda h, i: F.struct(
+            F.when(i > 0, F.xxhash64(F.get("__h", i - 1), h)).alias("pair"),
+            F.when(i > 0, F.get("__h", i - 1)).otherwise(h).alias("base"),
+        ),
+    )
     return df.select(key, F.inline(pairs))
 
 
@@ -32,25 +45,26 @@ def score_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     without words have 0 words and NULL scores.
     """
     rows = word_pairs(docs, text, key)
-    singles = rows.groupBy("word").agg(F.count(F.lit(1)).alias("__count")).withColumnRenamed("word", "__word")
-    pairs = rows.where("before is not null").groupBy("before", "word").agg(F.count(F.lit(1)).alias("__pairs"))
-    seen = pairs.where(F.col("__pairs") >= MIN_PAIRS).select(
-        F.col("before").alias("__b"), F.col("word").alias("__w"), "__pairs"
+    hashes = F.transform(words(F.coalesce(F.col(text), F.lit(""))), lambda w: F.xxhash64(w))
+    singles = docs.select(F.explode(hashes).alias("__word")).groupBy("__word").agg(F.count(F.lit(1)).alias("__count"))
+    total = singles.agg(F.sum("__count").alias("__total"))
+    followed = rows.where("pair is not null").select(F.col(key).alias("__key"), "pair")
+    repeated = followed.groupBy(F.col("pair").alias("__pair")).agg(F.count(F.lit(1)).alias("__pairs")).where("__pairs > 1")
+    shares = followed.join(repeated, F.col("pair") == F.col("__pair")).select(
+        "__key", F.log("__pairs").alias("__part"), F.lit(0).alias("__word"), F.lit(0).alias("__first")
     )
-    total = rows.agg(F.count(F.lit(1)).alias("__total"))
-    matched = rows.join(seen, (F.col("before") == F.col("__b")) & (F.col("word") == F.col("__w")), "left")
-    # Pairs that were seen are divided by the count of their first word, others use that of the second.
-    needed = matched.select(key, "__pairs", F.when(F.col("__pairs").isNull(), F.col("word")).otherwise(F.col("before")).alias("__need"))
-    share = F.when(F.col("__pairs").isNotNull(), F.log("__pairs") - F.log("__count")).otherwise(
-        F.log(F.lit(BACKOFF)) + F.log("__count")
+    based = rows.select(F.col(key).alias("__key"), "base", F.col("pair").isNull().cast("int").alias("__first"))
+    bases = based.join(singles, F.col("base") == F.col("__word")).select(
+        "__key", F.when(F.col("__first") == 1, F.log("__count")).otherwise(-F.log("__count")).alias("__part"),
+        F.lit(1).alias("__word"), "__first",
     )
     sums = (
-        needed.join(singles, F.col("__need") == F.col("__word")).groupBy(F.col(key).alias("__key"))
-        .agg(F.count(F.lit(1)).alias("n_words"), F.sum(share).alias("__sum"), F.count_if(F.col("__pairs").isNull()).alias("__backed"))
+        shares.unionByName(bases).groupBy("__key")
+        .agg(F.sum("__word").alias("n_words"), F.sum("__part").alias("__sum"), F.sum("__first").alias("__firsts"))
         .crossJoin(F.broadcast(total))  # one row
     )
     scored = docs.select(key).join(sums, F.col(key) == F.col("__key"), "left")
-    log_score = F.col("__sum") - F.col("__backed") * F.log("__total")
+    log_score = F.col("__sum") + F.col("__firsts") * (F.log(F.lit(BACKOFF)) - F.log("__total"))
     return scored.select(
         key, F.coalesce("n_words", F.lit(0)).alias("n_words"), log_score.alias("log_score"),
         (log_score / F.col("n_words")).alias("mean_log_score"),

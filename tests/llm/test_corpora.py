@@ -141,7 +141,7 @@ def test_backoff_scores_equal_a_plain_count(spark):
     for row in language_model.score_documents(docs).collect():
         tokens = split[row.doc_id]
         expected = [
-            math.log(pair[p] / single[p[0]]) if i and pair[p] > 1 else math.log(0.4 * single[p[1]] / single.total())
+            math.log(pair[p] / single[p[0]]) if i else math.log(0.4 * single[p[1]] / single.total())
             for i, p in enumerate(zip([None, *tokens], tokens))
         ]
         assert row.n_words == len(tokens)
