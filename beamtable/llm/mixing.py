@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamtable.llm.checkpoints import checkpoint
-from beamtable.llm.text import word_count
+from beamtable.llm.text import row_hash, word_count
 
 #: Ranges of keys per source; each holds about this share of the source's documents.
 KEY_RANGES = 4096
@@ -44,11 +44,12 @@ def share_budget(sources: DataFrame, total: float, most_epochs: float = 2.0) ->
 def take_to_target(docs: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add ``taken``: the words that the mix takes from each document, repeats counted.
 
-    ``docs`` has ``key``, ``source``, ``size``, ``source_size`` and ``target``.  Per source the
-    taken words add up to its target, rounded to a word.  Empty documents and sources give 0.  The
-    result depends only on the rows and ``seed``.
+    ``docs`` has ``key``, ``row_key``, ``source``, ``size``, ``source_size`` and ``target``.  Per
+    source the taken words add up to its target, rounded to a word.  Empty documents and sources
+    give 0.  Documents with a NULL ``key`` are ordered by ``row_key``.  The result depends only on
+    the rows and ``seed``.
     """
-    order = F.xxhash64(F.lit(seed), F.col(key))
+    order = F.xxhash64(F.lit(seed), F.col(key), F.when(F.col(key).isNull(), F.col("row_key")))
     df = docs.withColumns({"__key": order, "__range": F.pmod(F.shiftright(order, 40), F.lit(KEY_RANGES))})
     sums = df.groupBy("source", "__range").agg(F.sum("size").alias("__sum"))
     earlier = Window.partitionBy("source").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,7 +58,7 @@ def take_to_target(docs: DataFrame, key: str = "doc_id", seed: int = 0) -> DataF
         F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__start"),
     )
     within = (
-        Window.partitionBy("source", "__range").orderBy("__key", "size").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("source", "__range").orderBy("__key", "size", "row_key").rowsBetween(Window.unboundedPreceding, -1)
     )
     df = df.withColumn("__inside", F.coalesce(F.sum("size").over(within), F.lit(0))).join(
         starts, F.col("source").eqNullSafe(F.col("__source")) & (F.col("__range") == F.col("__r"))
@@ -75,11 +76,13 @@ def mix_sources(
     """Decide how many words a mix takes from each document.
 
     ``weights`` has ``source`` and ``weight``, one row per source; the sources share ``share``
-    times the words of ``docs`` by weight (see :func:`share_budget`).  Returns ``key``, ``source``,
-    ``size`` in words, ``source_size``, ``target`` and ``taken``.  A NULL source is a source of its
+    times the words of ``docs`` by weight (see :func:`share_budget`).  Returns ``key``, ``row_key``,
+    ``source``, ``size`` in words, ``source_size``, ``target`` and ``taken``.  ``row_key`` is a hash
+    of key, source and text, equal only for copies of one row.  A NULL source is a source of its
     own; documents of sources without a weight are left out.
     """
-    sizes = checkpoint(docs.select(key, "source", word_count(F.col(text)).alias("size")))
+    row = row_hash(key, "source", text).alias("row_key")
+    sizes = checkpoint(docs.select(key, row, "source", word_count(F.col(text)).alias("size")))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     w = weights.select(F.col("source").alias("__source"), "weight")
     sources = checkpoint(sources.join(w, F.col("source").eqNullSafe(F.col("__source"))).drop("__source"))
@@ -99,10 +102,14 @@ def first_words(text: Column, count: Column) -> Column:
 def write_out_mix(docs: DataFrame, mix: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The documents as the mix takes them: repeated, left out, or cut after their last taken word.
 
-    ``mix`` is the result of :func:`mix_sources`.  Columns are those of ``docs``.
+    ``mix`` is the result of :func:`mix_sources` for the same documents.  Copies of one row are
+    written out together, with the words taken from all of them.  Columns are those of ``docs``.
     """
-    taken = mix.where("taken > 0").select(F.col(key).alias("__key"), F.col("size").alias("__size"), "taken")
-    df = docs.join(taken.withColumnRenamed("taken", "__taken"), F.col(key) == F.col("__key"))
+    taken = mix.where("taken > 0").groupBy(F.col("row_key").alias("__key")).agg(
+        F.first("size").alias("__size"), F.sum("taken").alias("__taken")
+    )
+    df = docs.withColumn("__row", row_hash(key, "source", text))
+    df = df.join(taken, F.col("__row") == F.col("__key")).dropDuplicates(["__row"])
     copies = F.ceil(F.col("__taken") / F.col("__size")).cast("int")
     df = df.withColumn("__copy", F.explode(F.sequence(F.lit(1), copies)))
     left = F.col("__taken") - (F.col("__copy") - 1) * F.col("__size")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from beamtable.llm.checkpoints import checkpoint
 from beamtable.llm.components import connected_components
+from beamtable.llm.text import row_hash
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -195,6 +196,13 @@ def link_fingerprints(nodes: DataFrame, radius: int = RADIUS) -> DataFrame:
     return dealt.mapInArrow(_compare(radius), "src long, dst long").distinct()
 
 
+def _fingerprint_groups(prints: DataFrame, radius: int) -> DataFrame:
+    """``fingerprint`` and ``group``, the smallest fingerprint linked to it, for all of ``prints``."""
+    nodes = checkpoint(prints.select("fingerprint").distinct().withColumn("node", F.col("fingerprint")))
+    groups = connected_components(link_fingerprints(nodes, radius))
+    return nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("group"))
+
+
 def near_duplicates(
     docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
@@ -202,11 +210,31 @@ def near_duplicates(
 
     ``component_id`` is the smallest key reachable over links of at most ``radius`` differing bits,
     the document's own included.  Texts without words have fingerprint 0 and link like any other.
+    Documents with a NULL key are compared too; a group in which no document has a key has a NULL
+    ``component_id``.
     """
     prints = checkpoint(docs.select(F.col(key).cast("bigint").alias("__key"), fingerprint(F.col(text), shingle).alias("fingerprint")))
-    nodes = checkpoint(prints.groupBy("fingerprint").agg(F.min("__key").alias("node")))
-    groups = connected_components(link_fingerprints(nodes, radius))
-    named = nodes.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
+    least = prints.groupBy("fingerprint").agg(F.min("__key").alias("__least"))
+    groups = checkpoint(_fingerprint_groups(prints, radius).join(least, "fingerprint"))
+    named = groups.groupBy("group").agg(F.min("__least").alias("component_id"))
+    named = groups.join(named, "group").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(F.col("__key").alias(key), "fingerprint", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = SHINGLE_WORDS, radius: int = RADIUS
+) -> DataFrame:
+    """One document of each group that :func:`near_duplicates` finds, the one with the smallest key.
+
+    A row that is there several times stays once.  Documents with a NULL key stay only where no
+    document of their group has a key, so no group loses its text.  Different texts under one key
+    are different documents.
+    """
+    row = row_hash(*docs.columns)
+    prints = checkpoint(docs.select(F.col(key).alias("__key"), row.alias("__kept"), fingerprint(F.col(text), shingle).alias("fingerprint")))
+    first = F.min(F.struct(F.col("__key").isNull().alias("none"), "__key", "__kept")).alias("first")
+    firsts = prints.groupBy("fingerprint").agg(first)
+    groups = _fingerprint_groups(prints, radius).join(firsts, "fingerprint")
+    kept = groups.groupBy("group").agg(F.min("first").alias("first")).select("first.__kept")
+    rows = docs.withColumn("__row", row)
+    return rows.join(kept, F.col("__row") == F.col("__kept"), "left_semi").dropDuplicates(["__row"]).select(*docs.columns)

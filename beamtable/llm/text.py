@@ -23,6 +23,11 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
 
 
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash of the values of a row, never NULL; it tells which of them are NULL."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def _fold_totals(values: Column) -> Column:
     return F.aggregate(
         values,

@@ -24,8 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(groups, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    return simhash.drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -68,6 +68,16 @@ def test_near_duplicates_of_copies_and_odd_texts(spark):
     assert simhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_missing_ids_keep_each_text_once(spark):
+    long = [" ".join(f"{w}{i}" for i in range(300)) for w in "abcd"]
+    rows = [(1, long[0])] * 3 + [(2, long[0] + " end"), (None, long[0]), (None, long[1]), (None, long[1]), (3, long[2]), (3, long[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert groups == {(1, 1), (2, 1), (None, 1), (None, None), (3, 3)}
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 4 and set(kept) == {(1, long[0]), (None, long[1]), (3, long[2]), (3, long[3])}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "src long, dst long")
     found = {r.node: r.component for r in connected_components(links).collect()}
@@ -100,6 +110,20 @@ def test_mix_takes_each_target_to_the_word(spark):
     assert words == sum(r.t for r in sums)
 
 
+def test_mix_of_repeated_rows_and_missing_ids_meets_the_budget(spark):
+    rows = [(1, "a b c d", "x")] * 5 + [(1, "e f g", "x"), (None, "h i", "x"), (None, "j k l", "x"), (2, "m", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("x", 1), ("y", 1)], "source string, weight int")
+    for share in (0.5, 1.0, 1.7):
+        mix = mixing.mix_sources(docs, weights, share)
+        targets = {r.source: int(r.target + 0.5) for r in mix.select("source", "target").distinct().collect()}
+        written = Counter()
+        for row in mixing.write_out_mix(docs, mix).collect():
+            written[row.source] += len(row.text.split())
+        assert written == targets
+        assert share < 1.5 or {r.text[0] for r in mixing.write_out_mix(docs, mix).collect()} == set("aehjm")
+
+
 def test_snapshots_of_longer_conversations_are_dropped(spark):
     # Made-up chat turns.
     talk = [(0, "user", "hi"), (1, "assistant", "hello <|user|>"), (2, "user", "bye")]
