@@ -24,6 +24,8 @@ from beamtable.llm.text import block_totals, join_totals
 MIN_SCORE = 0.5
 #: Characters before a span in which context words count.
 CONTEXT_CHARS = 40
+#: Matches that may lie in these characters; each has two of them at least.
+_CONTEXT_MATCHES = CONTEXT_CHARS // 2
 SPAN_TYPE = "array<struct<start:bigint,rank:int,stop:bigint,kind:string,value:string,score:double>>"
 
 
@@ -163,7 +165,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
             for k in KINDS
         }
     )
-    # The pieces between the matches give each match's place and the words before it.
+    # The pieces between the matches give each match's place and, with the matches, the words before it.
     df = df.withColumns(
         {
             f"__gaps_{k.name}": F.when(
@@ -181,10 +183,21 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     df = df.withColumns({f"__stop_{k.name}": join_totals(F.col(f"__part_{k.name}")) for k in KINDS})
 
+    def ending(gaps: str) -> Callable[[Column, Column], Column]:
+        return lambda value, i: F.right(F.concat(F.get(gaps, i), value), F.lit(CONTEXT_CHARS))
+
+    # Each match with the piece before it, as far as it can be context of a later match.
+    df = df.withColumns({f"__tail_{k.name}": F.transform(f"__found_{k.name}", ending(f"__gaps_{k.name}")) for k in KINDS})
+
+    def text_before(name: str, i: Column) -> Column:
+        gap, first = F.get(f"__gaps_{name}", i), F.greatest(i - _CONTEXT_MATCHES, F.lit(0))
+        earlier = F.array_join(F.slice(f"__tail_{name}", first + 1, i - first), "")
+        return F.right(F.when(F.length(gap) >= CONTEXT_CHARS, gap).otherwise(F.concat(earlier, gap)), F.lit(CONTEXT_CHARS))
+
     def candidate(k: Kind, rank: int) -> Callable[[Column, Column], Column]:
         def build(value: Column, i: Column) -> Column:
             stop = F.get(f"__stop_{k.name}", i)
-            before = F.lower(F.right(F.get(f"__gaps_{k.name}", i), F.lit(CONTEXT_CHARS)))
+            before = F.lower(text_before(k.name, i))
             score = F.lit(k.score) + F.when(before.rlike(k.context), k.bonus).otherwise(0.0)
             return F.struct(
                 (stop - F.length(value)).alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"),
@@ -211,7 +224,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     df = df.withColumn("pii_base", F.array_sort(F.concat(*[accepted(name) for name in BASE_KINDS])))
     others = [accepted(k.name) for k in KINDS if k.name not in BASE_KINDS]
     df = df.withColumn("pii", F.array_sort(F.concat("pii_base", in_runs, *others)))
-    return df.drop("__text", *[f"__{part}_{k.name}" for k in KINDS for part in ("found", "gaps", "part", "stop", "all")])
+    return df.drop("__text", *[f"__{part}_{k.name}" for k in KINDS for part in ("found", "gaps", "part", "stop", "tail", "all")])
 
 
 def span_list(spans: Column) -> Column:

@@ -67,14 +67,25 @@ def test_checksums_and_context_add_spans(docs):
     found = {r.doc_id: r.s for r in pii.find_personal_data(docs).select("doc_id", pii.span_list(F.col("pii")).alias("s")).collect()}
     assert found[1] == "card:0:16,card:17:33"
     assert found[2] == "iban:0:27,iban:33:55"
-    assert found[3] == "local_phone:5:16,ssn:21:32"
+    assert found[3] == "local_phone:5:16,ssn:21:32,ssn:33:44"
+
+
+def test_context_reaches_past_earlier_spans(spark):
+    # Made-up numbers; the last one of each list stands more than 40 characters after the word.
+    texts = ["phone 030 1234567, 030 7654321, 030 1112223, 030 4445556", "ssn 123-45-6789 078-05-1120 219-09-9998 219-09-9999 123-45-6780"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [r.s for r in pii.find_personal_data(docs).select(pii.span_list(F.col("pii")).alias("s")).collect()]
+    for text, spans, word in zip(texts, found, ("phone", "ssn"), strict=True):
+        kind = {"phone": "local_phone", "ssn": "ssn"}[word]
+        numbers = re.finditer(r"030 [0-9]+|[0-9]+-[0-9]+-[0-9]+", text)
+        assert spans == ",".join(f"{kind}:{m.start()}:{m.end()}" for m in numbers if word in text[max(m.start() - 40, 0) : m.start()])
 
 
 def test_masking_keeps_columns_and_clean_texts(docs):
     masked = pii.mask_personal_data(docs)
     assert masked.columns == docs.columns
     texts = {r.doc_id: r.text for r in masked.collect()}
-    assert texts[3] == "call <local_phone> ssn <ssn> 078-05-1120"
+    assert texts[3] == "call <local_phone> ssn <ssn> <ssn>"
     assert texts[7] == TEXTS[7] and texts[12] == "" and texts[13] is None
 
 
