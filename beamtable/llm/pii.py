@@ -238,7 +238,8 @@ def span_list(spans: Column) -> Column:
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace every span of personal data in ``text`` by its kind in angle brackets, as ``<email>``.
 
-    Spans that overlap are replaced once, by the kind that starts first.  NULL texts stay NULL.
+    Spans that overlap are replaced together, from the first start to the last stop, by the kind
+    that starts first.  NULL texts stay NULL.
     """
     df = find_personal_data(docs, text)
     parts = F.aggregate(
@@ -256,7 +257,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
                     ),
                 ).alias("parts"),
             ),
-        ).otherwise(s),
+        ).otherwise(F.struct(F.greatest(s["at"], span["stop"]).alias("at"), s["parts"].alias("parts"))),
         lambda s: F.concat(
             F.array_join(s["parts"], ""), F.substring(F.col(text), (s["at"] + 1).cast("int"), F.lit(2**31 - 1))
         ),

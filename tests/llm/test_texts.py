@@ -89,6 +89,12 @@ def test_masking_keeps_columns_and_clean_texts(docs):
     assert texts[7] == TEXTS[7] and texts[12] == "" and texts[13] is None
 
 
+def test_masking_covers_all_of_overlapping_spans(spark):
+    # Made-up address that ends inside a made-up card number.
+    docs = spark.createDataFrame([("from 10.0.0.0 4111111111111111 on",)], "text string")
+    assert pii.mask_personal_data(docs).first().text == "from <ip> on"
+
+
 def _measures(text: str) -> tuple:
     word = r"[^\x20\x09-\x0D]+"
     found = re.findall(word, text)
