@@ -83,7 +83,10 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def default_rules(text: str = "text") -> dict[str, Column]:
-    """Rejecting rules over a text and its measures, by name."""
+    """Rejecting rules over a text and its measures, by name.
+
+    Vowel signs and other marks count as letters, as many scripts write vowels with them.
+    """
     n = F.col("n_words")
     value = F.coalesce(F.col(text), F.lit(""))
     return {
@@ -92,7 +95,7 @@ def default_rules(text: str = "text") -> dict[str, Column]:
         "word_length": (F.col("word_chars") < n * 2) | (F.col("word_chars") > n * 15),
         "symbols": F.col("n_symbols") * 10 > n * 3,
         "repeated_lines": (F.col("n_dup_lines") >= 3) & (F.col("n_dup_lines") * 10 > F.col("n_lines") * 3),
-        "few_letters": F.length(F.regexp_replace(value, r"[^\p{L}]+", "")) * 2 < F.length(value),
+        "few_letters": F.length(F.regexp_replace(value, r"[^\p{L}\p{M}]+", "")) * 2 < F.length(value),
         "one_word_dominates": F.size(F.array_distinct(words(F.lower(value)))) * 20 < n,
     }
 

@@ -114,6 +114,16 @@ def test_quality_measures_equal_a_plain_count(docs):
         assert got == _measures(row.text or "")
 
 
+def test_vowel_signs_count_as_letters(spark):
+    text = (
+        "प्रत्येक व्यक्ति को जीवन, स्वाधीनता और वैयक्तिक सुरक्षा का अधिकार है । "
+        "कोई भी ग़ुलामी या दासता की हालत में न रखा जाएगा, ग़ुलामी-प्रथा और ग़ुलामों का व्यापार अपने सभी रूपों में निषिद्ध होगा ।"
+    )
+    docs = spark.createDataFrame([(text,), ("12 34 a 56 ́",)], "text string")
+    few = quality.text_measures(docs).select("text", quality.default_rules()["few_letters"].alias("few")).collect()
+    assert {r.text == text: r.few for r in few} == {True: False, False: True}
+
+
 def test_rule_order_does_not_change_what_is_kept(docs):
     measured = quality.text_measures(docs)
     rules = quality.default_rules()
