@@ -82,6 +82,20 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     ).drop("__words", "__lines", "__windows", "__sorted", "__starts")
 
 
+def _most_frequent(text_words: Column) -> Column:
+    """How often the most frequent word occurs; 0 without words."""
+    # Sorted by hash, equal words stand side by side.
+    return F.aggregate(
+        F.sort_array(F.transform(text_words, lambda w: F.xxhash64(w))),
+        F.struct(F.lit(0).cast("bigint").alias("word"), F.lit(0).alias("run"), F.lit(0).alias("most")),
+        lambda s, h: F.struct(
+            h.alias("word"), F.when(h == s["word"], s["run"] + 1).otherwise(1).alias("run"),
+            F.greatest(s["most"], F.when(h == s["word"], s["run"] + 1).otherwise(1)).alias("most"),
+        ),
+        lambda s: s["most"],
+    )
+
+
 def default_rules(text: str = "text") -> dict[str, Column]:
     """Rejecting rules over a text and its measures, by name.
 
@@ -96,7 +110,7 @@ def default_rules(text: str = "text") -> dict[str, Column]:
         "symbols": F.col("n_symbols") * 10 > n * 3,
         "repeated_lines": (F.col("n_dup_lines") >= 3) & (F.col("n_dup_lines") * 10 > F.col("n_lines") * 3),
         "few_letters": F.length(F.regexp_replace(value, r"[^\p{L}\p{M}]+", "")) * 2 < F.length(value),
-        "one_word_dominates": F.size(F.array_distinct(words(F.lower(value)))) * 20 < n,
+        "one_word_dominates": _most_frequent(words(F.lower(value))) * 10 > n * 3,
     }
 
 

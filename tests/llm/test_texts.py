@@ -124,6 +124,16 @@ def test_vowel_signs_count_as_letters(spark):
     assert {r.text == text: r.few for r in few} == {True: False, False: True}
 
 
+def test_one_word_dominates_by_its_share_at_any_length(spark):
+    rng = np.random.default_rng(4)
+    varied = " ".join(f"w{k}" for k in rng.zipf(1.3, 60_000) % 2_000 + rng.integers(0, 9, 60_000))
+    half = " ".join(f"The w{k}" for k in range(100))
+    docs = spark.createDataFrame([(0, varied), (1, half), (2, half.replace("The", "the a b c")), (3, "")], "doc_id long, text string")
+    found = quality.text_measures(docs).select("doc_id", quality.default_rules()["one_word_dominates"].alias("d")).collect()
+    assert {r.doc_id: r.d for r in found} == {0: False, 1: True, 2: False, 3: False}
+    assert len(set(varied.split())) * 20 < 60_000
+
+
 def test_rule_order_does_not_change_what_is_kept(docs):
     measured = quality.text_measures(docs)
     rules = quality.default_rules()
