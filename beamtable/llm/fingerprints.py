@@ -32,9 +32,9 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Fingerprint several text columns; ``columns`` maps each to the prefix of its results.
 
     For prefix ``p`` adds ``p_anchors``, the distinct hashes of the text's anchors in text order,
-    and ``p_positions``, the index of the first word of every anchor.  Texts of fewer than
-    ``WINDOW`` words have one anchor, the hash of the whole text's words; empty and NULL texts have
-    none.  Equal texts have equal anchors.  Existing columns of these names are replaced.
+    and ``p_positions``, the index of the first word of every anchor.  Texts with
+    words in which no window is an anchor, as all of fewer than ``WINDOW`` words, have one anchor,
+    the hash of the whole text's words; empty and NULL texts have none.  Equal texts have equal anchors.  Existing columns of these names are replaced.
     """
     df = docs.withColumns({f"__h_{p}": _piece_hashes(F.coalesce(F.col(c), F.lit(""))) for c, p in columns.items()})
     df = df.withColumns({f"__s_{p}": _inner_hashes(f"__h_{p}") for p in columns.values()})
@@ -62,13 +62,11 @@ def _closed(inner: str) -> Column:
 
 
 def _anchors(hashes: str, positions: str) -> Column:
-    short = F.when(
-        (F.size(hashes) > 0) & (F.size(hashes) < WINDOW), F.array(F.xxhash64(F.col(hashes)))
-    ).otherwise(F.array().cast("array<bigint>"))
+    whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(F.col(hashes)))).otherwise(F.array().cast("array<bigint>"))
     return F.when(
         F.size(positions) > 0,
         F.array_distinct(F.transform(positions, lambda at: F.xxhash64(*[F.get(hashes, at + k) for k in range(WINDOW)]))),
-    ).otherwise(short)
+    ).otherwise(whole)
 
 
 def fingerprint_text(anchors: Column) -> Column:

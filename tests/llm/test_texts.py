@@ -153,6 +153,13 @@ def test_fingerprints_are_equal_for_equal_texts_and_survive_edits(spark):
     assert 0.3 < got[0][1] < 0.7 and got[1][1] == got[2][1] == 0.0
 
 
+def test_different_texts_of_few_words_have_different_fingerprints(spark):
+    rows = [(" ".join(f"w{i}x{n}x{k}" for k in range(n)),) for i in range(40) for n in (5, 6)]
+    df = fingerprints.add_fingerprints(spark.createDataFrame(rows, "text string"), {"text": "t"})
+    found = [tuple(r.t_anchors) for r in df.collect()]
+    assert all(found) and len(set(found)) == len(rows)
+
+
 def test_anchors_are_closed_syncmers(spark):
     text = " ".join(f"w{i * 7919 % 61}" for i in range(200))
     df = fingerprints.add_fingerprints(spark.createDataFrame([(text,)], "text string"), {"text": "t"})
