@@ -27,8 +27,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = (
     r"'(?:[stmd]|re|ve|ll)| ?(?:[a-zA-Z]++(?!\p{L})|\p{L}++|\p{N}++|[^\s\p{L}\p{N}]++)|\s+(?!\S)|\s+"
 )
-#: Pre-tokens, and their letters, that a worker remembers at most before it starts afresh.
-REMEMBERED_TOKENS, REMEMBERED_CHARS = 900_000, 40_000_000
+#: Merged pre-tokens, and letters in each of them on average, that a worker remembers at most before
+#: it starts afresh.  A million take about 400 MB, for as long as the worker lives.
+REMEMBERED_TOKENS, REMEMBERED_LENGTH = 900_000, 44
 # Ranks fall into groups of 2**_GROUP; one bitmap marks groups in use, one per group its ranks.
 _GROUP = 8
 _IN_GROUP = (1 << _GROUP) - 1
@@ -37,7 +38,7 @@ _IN_GROUP = (1 << _GROUP) - 1
 class BytePairCodec:
     """Encodes texts to ids packed as little-endian unsigned 32-bit numbers, and decodes them."""
 
-    def __init__(self, rank_file: bytes) -> None:
+    def __init__(self, rank_file: bytes, remember: int = REMEMBERED_TOKENS) -> None:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         size = max(self.ranks.values()) + 1
@@ -45,6 +46,7 @@ class BytePairCodec:
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.split = regex.compile(SPLIT_PATTERN).findall
+        self.remember = remember
         self.known: dict[str, bytes] = {}
         self.known_chars = 0
 
@@ -116,7 +118,7 @@ class BytePairCodec:
             if ids is None:
                 ids = np.array(self.merge(piece.encode()), "<u4").tobytes()
                 self.known_chars += len(piece)
-                if len(known) >= REMEMBERED_TOKENS or self.known_chars > REMEMBERED_CHARS:
+                if len(known) >= self.remember or self.known_chars > self.remember * REMEMBERED_LENGTH:
                     known.clear()
                     self.known_chars = len(piece)
                 known[piece] = ids
@@ -128,8 +130,8 @@ class BytePairCodec:
 
 
 @lru_cache(maxsize=2)
-def _codec(rank_file: bytes) -> BytePairCodec:
-    return BytePairCodec(rank_file)
+def _codec(rank_file: bytes, remember: int = REMEMBERED_TOKENS) -> BytePairCodec:
+    return BytePairCodec(rank_file, remember)
 
 
 def _read_ranks(path: str | None) -> bytes:
@@ -137,18 +139,19 @@ def _read_ranks(path: str | None) -> bytes:
         return file.read()
 
 
-def encode(text: Column, rank_path: str | None = None) -> Column:
+def encode(text: Column, rank_path: str | None = None, remember: int = REMEMBERED_TOKENS) -> Column:
     """Token ids of ``text`` as binary, four bytes per id, lowest byte first; NULL counts as empty.
 
     Strings that look like special tokens are ordinary text.  ``rank_path`` names a file of tokens
     in base64 with their ranks, by default ``RANK_FILE`` in the folder that the environment
-    variable ``TOKENIZER_DIR`` names.  The driver reads it and sends it to the tasks.
+    variable ``TOKENIZER_DIR`` names.  The driver reads it and sends it to the tasks.  ``remember``
+    bounds the merged pre-tokens that each worker keeps; choose few where later steps need the memory.
     """
     ranks = _read_ranks(rank_path)
 
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(ranks)
+        codec = _codec(ranks, remember)
         for texts in batches:
             yield texts.map(codec.encode)
 
