@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from beamtable.llm import byte_bpe, mixing, pii, queries, simhash, toxicity
 from beamtable.session import shared_dir
 
+#: Merged pre-tokens that a worker remembers while encoding; it lives on and needs its memory elsewhere.
+REMEMBERED_TOKENS = 60_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model trained on the folder's labels scores below one half."""
@@ -42,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, packed four bytes each."""
-    ids = docs.select("doc_id", "source", byte_bpe.encode(F.col("text")).alias("ids"))
+    ids = docs.select("doc_id", "source", byte_bpe.encode(F.col("text"), remember=REMEMBERED_TOKENS).alias("ids"))
     return ids.withColumn("n_tokens", F.floor(F.octet_length("ids") / 4).cast("bigint"))
 
 
