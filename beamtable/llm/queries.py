@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from beamtable.llm import (
     byte_bpe,
     conversations,
+    fill_in_middle,
     fingerprints,
     language_model,
     mixing,
     pii,
+    piece_bpe,
     quality,
     simhash,
     token_counts,
@@ -164,3 +166,23 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Mean log-probability per word of every document under a bigram model of all documents."""
     return language_model.score_documents(_table(spark, folder, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for fill-in-middle training, with digests of the result and of its text."""
+    docs = _table(spark, folder, "documents")
+    made = docs.select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made"))
+    return made.select(
+        "doc_id", "made.n", "made.form", "made.prefix_chars", "made.middle_chars",
+        F.sha2("made.output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("made.output"), F.col("made.form")), 256).alias("restored_sha256"),
+    )
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece count of every document, with digests of its ids and of the text decoded from them."""
+    done = _table(spark, folder, "documents").select("doc_id", piece_bpe.round_trip(F.col("text")).alias("done"))
+    return done.select(
+        "doc_id", F.size("done.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("done.ids", ","), 256).alias("ids_sha256"), F.sha2("done.decoded", 256).alias("decoded_sha256"),
+    )
