@@ -10,7 +10,6 @@ the window and computes the vectors of the leaves it reaches exactly.
 from __future__ import annotations
 
 import io
-from heapq import heappop, heappush, heappushpop
 
 import numpy as np
 
@@ -66,6 +65,7 @@ class CoverTree:
         tree.child, tree.children, tree.start, tree.stop = columns[2:].astype(np.int64)
         rows = np.concatenate(order) if order else np.zeros(0, np.int64)
         tree.ids, tree.labels, tree.vectors = ids[rows], labels[rows], vectors[rows]
+        tree.points = tree.vectors.astype(np.float64)
         return tree
 
     def dumps(self) -> bytes:
@@ -78,6 +78,7 @@ class CoverTree:
         tree, parts = cls(), np.load(io.BytesIO(data))
         for name in cls._PARTS:
             setattr(tree, name, parts[name])
+        tree.points = tree.vectors.astype(np.float64)
         return tree
 
     def query(self, vector: np.ndarray) -> Query:
@@ -90,8 +91,8 @@ class Query:
     def __init__(self, tree: CoverTree, vector: np.ndarray) -> None:
         self.tree = tree
         self.width = min(len(vector), tree.vectors.shape[1])  # what one of both lacks counts as zero
-        self.vector = vector[: self.width]
-        longest = float(np.linalg.norm(self.vector.astype(np.float64))) * float(tree.length)
+        self.vector = vector[: self.width].astype(np.float64)
+        longest = float(np.linalg.norm(self.vector)) * float(tree.length)
         if longest == 0:
             self.upper = self.lower = np.zeros(len(tree.radii))
         else:
@@ -101,31 +102,53 @@ class Query:
             slack = 1e-6 * longest + 1e-6  # beyond rounding errors
             self.upper = longest * np.cos(np.maximum(angle - spread, 0)) + slack
             self.lower = longest * np.cos(np.minimum(angle + spread, np.pi)) - slack
-        self.products: dict[int, np.ndarray] = {}
+        if longest < 2**53:
+            self.rows = tree.points  # products of whole numbers are exact in this range, and much faster
+        else:
+            self.rows, self.vector = tree.vectors, vector[: self.width]
+        self.scores = np.zeros(len(tree.ids), np.int64)
+        self.known = np.zeros(len(tree.radii), bool)
+
+    def leaves(self, low: float, high: float) -> np.ndarray:
+        """Leaves that may hold scores from ``low`` to ``high``, reached through nodes that may."""
+        tree, found = self.tree, []
+        level = np.arange(min(1, len(tree.radii)))
+        while len(level):
+            level = level[(self.upper[level] >= low) & (self.lower[level] <= high)]
+            inner = tree.children[level] > 0
+            found.append(level[~inner])
+            level = _ranges(tree.child[level[inner]], tree.children[level[inner]])
+        return np.concatenate(found) if found else np.zeros(0, np.int64)
 
     def best(self, k: int, allowed: np.ndarray, low: int | None = None, high: int | None = None) -> list[tuple[int, int]]:
         """``(score, id)`` of the ``k`` best allowed rows with ``low <= score <= high``; ties go to smaller ids."""
-        tree, found = self.tree, []
+        tree = self.tree
         top = float("inf") if high is None else high
         bottom = -float("inf") if low is None else low
-        queue = [(-min(self.upper[0], top), 0)] if len(tree.ids) else []
-        while queue:
-            bound, node = heappop(queue)
-            if len(found) == k and -bound < found[0][0]:
-                break
-            if count := tree.children[node]:
-                for child in range(tree.child[node], tree.child[node] + count):
-                    if self.upper[child] >= bottom and self.lower[child] <= top:
-                        heappush(queue, (-min(self.upper[child], top), child))
-                continue
-            rows = slice(tree.start[node], tree.stop[node])
-            if node not in self.products:
-                self.products[node] = tree.vectors[rows, : self.width] @ self.vector
-            scores = self.products[node]
-            fits = allowed[rows] & (scores >= bottom) & (scores <= top)
-            for score, identity in zip(scores[fits].tolist(), tree.ids[rows][fits].tolist()):
-                if len(found) < k:
-                    heappush(found, (score, -identity))
-                elif (score, -identity) > found[0]:
-                    heappushpop(found, (score, -identity))
-        return [(score, -identity) for score, identity in sorted(found, reverse=True)]
+        leaves = self.leaves(bottom, top)
+        bounds = np.minimum(self.upper[leaves], top)
+        order = np.argsort(-bounds, kind="stable")
+        leaves, bounds = leaves[order], bounds[order]
+        scores, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        done, step = 0, 4
+        while done < len(leaves) and not (len(scores) == k and bounds[done] < scores[-1]):
+            batch = leaves[done : done + step]
+            done, step = done + step, step * 2
+            new = batch[~self.known[batch]]
+            if len(new):
+                rows = _ranges(tree.start[new], tree.stop[new] - tree.start[new])
+                self.scores[rows] = self.rows[rows, : self.width] @ self.vector
+                self.known[new] = True
+            rows = _ranges(tree.start[batch], tree.stop[batch] - tree.start[batch])
+            least = scores[-1] if len(scores) == k else bottom
+            rows = rows[(self.scores[rows] >= max(bottom, least)) & (self.scores[rows] <= top) & allowed[rows]]
+            scores, ids = np.append(scores, self.scores[rows]), np.append(ids, tree.ids[rows])
+            first = np.lexsort((ids, -scores))[:k]
+            scores, ids = scores[first], ids[first]
+        return list(zip(scores.tolist(), ids.tolist()))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges that begin at ``starts``, one after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
