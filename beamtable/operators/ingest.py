@@ -58,6 +58,10 @@ READING_COLUMNS = [
     "val_hex",
     "uptime",
 ]
+READING_SCHEMA = (
+    "source_file string, line_no bigint, sample_seq bigint, node_id bigint, slot bigint, func string, tp bigint, "
+    "tp_name string, opcode bigint, val_float double, val_hex string, uptime double"
+)
 # Columns whose equality makes two lines copies of one reading.
 DATA_COLUMNS = READING_COLUMNS[2:]
 

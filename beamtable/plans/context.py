@@ -55,9 +55,10 @@ class Telemetry:
             if frame.is_cached:
                 frame.unpersist()
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, tables: TelemetryTables | None = None):
+        """``tables`` stands in for those of ``folder``, for instance for only some of its files."""
         self.spark = spark
-        self.tables = TelemetryTables(spark, folder)
+        self.tables = tables or TelemetryTables(spark, folder)
         self._built: dict[tuple[str, int], DataFrame] = {}
         self._label_sets: list[DataFrame | None] = []
 
@@ -80,15 +81,15 @@ class Telemetry:
 
     @cached_property
     def inventory(self) -> DataFrame:
-        return materialize(dev.channel_inventory(self.clean), small=True)
+        return materialize(dev.channel_inventory(self.clean))
 
     @cached_property
     def devices(self) -> DataFrame:
-        return materialize(dev.discover_devices(self.inventory, self.tables.device_rules()), small=True)
+        return materialize(dev.discover_devices(self.inventory, self.tables.device_rules()))
 
     @cached_property
     def saved(self) -> DataFrame:
-        return materialize(ann.upsert_annotations(self.tables.annotation_edits(), self.inventory), small=True)
+        return materialize(ann.upsert_annotations(self.tables.annotation_edits(), self.inventory))
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -108,23 +109,23 @@ class Telemetry:
     def channels(self) -> DataFrame:
         return wide.aligned_channels(self.inventory)
 
-    def _labelled(self, name: str, saved: DataFrame | None, build, small: bool = False) -> DataFrame:
+    def _labelled(self, name: str, saved: DataFrame | None, build) -> DataFrame:
         """Build once per label set: the saved labels, or an alternative set passed in."""
         key = (name, id(saved))
         if key not in self._built:
             self._label_sets.append(saved)  # kept alive, so that its id stays its own
-            self._built[key] = materialize(build(self.saved if saved is None else saved), small=small)
+            self._built[key] = materialize(build(self.saved if saved is None else saved))
         return self._built[key]
 
     def labels(self, saved: DataFrame | None = None) -> DataFrame:
-        return self._labelled("labels", saved, lambda s: wide.named_labels(self.channels, s), small=True)
+        return self._labelled("labels", saved, lambda s: wide.named_labels(self.channels, s))
 
     def pairs(self, saved: DataFrame | None = None) -> DataFrame:
-        return self._labelled("pairs", saved, lambda s: wide.pair_channels(self.labels(saved)), small=True)
+        return self._labelled("pairs", saved, lambda s: wide.pair_channels(self.labels(saved)))
 
     def layouts(self, saved: DataFrame | None = None) -> DataFrame:
         return self._labelled(
-            "layouts", saved, lambda s: wide.slot_layouts(self.channels, s, self.pairs(saved), self.uptime), small=True
+            "layouts", saved, lambda s: wide.slot_layouts(self.channels, s, self.pairs(saved), self.uptime)
         )
 
     def filled(self, saved: DataFrame | None = None) -> DataFrame:

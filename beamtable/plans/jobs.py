@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from beamtable.operators import legacy
 from beamtable.operators import quality
 from beamtable.operators import wide
 from beamtable.plans.context import Telemetry
-from beamtable.session import materialize, new_version, publish, published
+from beamtable.session import materialize, new_version, publish, published, stage
 from beamtable.sinks import csv_tables
 from beamtable.sources.deliveries import header_audit
 
@@ -30,7 +31,7 @@ from beamtable.sources.deliveries import header_audit
 CLEAN_BUCKETS = 64
 
 
-def _write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
@@ -38,7 +39,7 @@ def _write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
-def _as_version(spark: SparkSession, job: str, folder: str, run: Callable[[str], DataFrame]) -> DataFrame:
+def as_version(spark: SparkSession, job: str, folder: str, run: Callable[[str], DataFrame]) -> DataFrame:
     """Let ``run`` write into a new version of the job's tables, then publish it."""
     out = new_version(spark, job, folder)
     result = run(out)
@@ -49,15 +50,15 @@ def _as_version(spark: SparkSession, job: str, folder: str, run: Callable[[str],
 def run_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Validate headers, quarantine refused lines, write clean readings and the import summary."""
     t = Telemetry.shared(spark, folder)
-    _write(quality.quarantined_lines(t.lines, t.deliveries), os.path.join(out, "quarantined_lines"))
+    write_table(quality.quarantined_lines(t.lines, t.deliveries), os.path.join(out, "quarantined_lines"))
     clean = t.write_clean(os.path.join(out, "clean_readings"))
-    _write(quality.ingest_summary(t.lines, t.deliveries, clean), os.path.join(out, "ingest_summary"))
+    write_table(quality.ingest_summary(t.lines, t.deliveries, clean), os.path.join(out, "ingest_summary"))
     return clean
 
 
 def ingest_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings of a landing folder, written with the quarantine and summary tables."""
-    return _as_version(spark, "ingest_log_files", folder, lambda out: run_ingest(spark, folder, out))
+    return as_version(spark, "ingest_log_files", folder, lambda out: run_ingest(spark, folder, out))
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +68,7 @@ def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
         run_ingest(spark, folder, out)
         return spark.read.parquet(os.path.join(out, "quarantined_lines"))
 
-    return _as_version(spark, "ingest_log_files", folder, run)
+    return as_version(spark, "ingest_log_files", folder, run)
 
 
 def run_discover_devices(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -75,14 +76,14 @@ def run_discover_devices(spark: SparkSession, folder: str, out: str) -> DataFram
     clean = run_ingest(spark, folder, os.path.join(out, "ingest"))
     t = Telemetry.shared(spark, folder)
     devices = dev.discover_devices(dev.channel_inventory(clean), t.tables.device_rules())
-    written = _write(devices, os.path.join(out, "devices"))
-    _write(dev.devices_by_type(written), os.path.join(out, "devices_by_type"))
+    written = write_table(devices, os.path.join(out, "devices"))
+    write_table(dev.devices_by_type(written), os.path.join(out, "devices_by_type"))
     return written
 
 
 def discover_devices_job(spark: SparkSession, folder: str) -> DataFrame:
     """Devices table of a landing folder, written with its type groups."""
-    return _as_version(spark, "discover_devices_job", folder, lambda out: run_discover_devices(spark, folder, out))
+    return as_version(spark, "discover_devices_job", folder, lambda out: run_discover_devices(spark, folder, out))
 
 
 def run_label_channels(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -90,17 +91,17 @@ def run_label_channels(spark: SparkSession, folder: str, out: str) -> DataFrame:
     clean = run_ingest(spark, folder, os.path.join(out, "ingest"))
     t = Telemetry.shared(spark, folder)
     inventory = dev.channel_inventory(clean)
-    saved = _write(ann.upsert_annotations(t.tables.annotation_edits(), inventory), os.path.join(out, "saved_annotations"))
+    saved = write_table(ann.upsert_annotations(t.tables.annotation_edits(), inventory), os.path.join(out, "saved_annotations"))
     defaults = ann.default_annotations(inventory, t.tables.quantity_catalog())
-    return _write(ann.resolve_annotations(saved, defaults), os.path.join(out, "resolved_annotations"))
+    return write_table(ann.resolve_annotations(saved, defaults), os.path.join(out, "resolved_annotations"))
 
 
 def label_channels_job(spark: SparkSession, folder: str) -> DataFrame:
     """Resolved label of every series, written with the saved labels."""
-    return _as_version(spark, "label_channels_job", folder, lambda out: run_label_channels(spark, folder, out))
+    return as_version(spark, "label_channels_job", folder, lambda out: run_label_channels(spark, folder, out))
 
 
-def _chosen_devices(t: Telemetry, device_types: Sequence[str]) -> DataFrame:
+def chosen_devices(t: Telemetry, device_types: Sequence[str]) -> DataFrame:
     if t.clean.isEmpty():
         raise ValueError("no clean readings to export")
     chosen = t.devices
@@ -111,24 +112,24 @@ def _chosen_devices(t: Telemetry, device_types: Sequence[str]) -> DataFrame:
     return chosen.select("node_id", "device_type")
 
 
-def run_export_slot_tables(
-    t: Telemetry,
-    out: str,
-    device_types: Sequence[str] = (),
-    saved: DataFrame | None = None,
-    pd_power: DataFrame | None = None,
-) -> DataFrame:
-    """Write one CSV training table per slot of the chosen device types; return the manifest.
+class SlotTables(NamedTuple):
+    """Training tables ready to be written: what they are called, their headers and their lines."""
 
-    With ``pd_power`` (rows ``node_id, slot, sample_seq, PD_PWR_mW``) the reserved
-    photodiode column is filled from it, and only the tables it touches are written.
-    """
-    chosen = _chosen_devices(t, device_types)
+    manifest: DataFrame  # one row per table, with its header and the place of the photodiode column
+    lines: DataFrame  # table_name, sample_seq, line
+
+
+MANIFEST_COLUMNS = ["table_name", "device_type", "node_id", "slot", "rows", "columns"]
+
+
+def slot_tables(t: Telemetry, device_types: Sequence[str] = (), saved: DataFrame | None = None) -> SlotTables:
+    """One training table per slot of the chosen device types, labelled by ``saved`` or the applied edits."""
+    chosen = chosen_devices(t, device_types)
     layouts = t.layouts(saved)
     clashing = wide.column_name_conflicts(layouts).select("node_id", "slot").distinct()
-    names = (
-        layouts.select("node_id", "slot")
-        .distinct()
+    names = materialize(
+        layouts.groupBy("node_id", "slot")
+        .agg(F.max(F.when(F.col("kind") == "reserved", F.col("pos"))).cast("int").alias("reserved_pos"))
         .join(clashing, ["node_id", "slot"], "left_anti")
         .join(chosen, "node_id")
         .withColumn(
@@ -139,42 +140,53 @@ def run_export_slot_tables(
             ),
         )
     )
-    if pd_power is not None:
-        names = names.join(pd_power.select("node_id", "slot").distinct(), ["node_id", "slot"], "left_semi")
-    names = materialize(names, small=True)
     table_layout = layouts.join(names, ["node_id", "slot"]).select("table_name", "pos", "column_name")
-    headers = materialize(csv_tables.header_lines(table_layout, ["table_name"]), small=True)
+    headers = materialize(csv_tables.header_lines(table_layout, ["table_name"]))
     rows = t.rounds.join(names, ["node_id", "slot"]).select("table_name", "sample_seq", "node_id")
     cells = t.wide(saved).join(names, ["node_id", "slot"]).select(
         "table_name", "sample_seq", F.col("column_pos").alias("pos"), "value"
     )
-    if pd_power is not None:
-        reserved = layouts.filter(F.col("kind") == "reserved").select("node_id", "slot", "pos")
-        cells = cells.unionByName(
-            pd_power.join(reserved, ["node_id", "slot"])
-            .join(names, ["node_id", "slot"])
-            .select("table_name", "sample_seq", "pos", F.col("PD_PWR_mW").alias("value"))
-        )
     lines = csv_tables.render_rows(
         cells, rows, ["table_name", "sample_seq"], headers.select("table_name", "width"), ["table_name"],
         [F.col("sample_seq"), F.col("node_id")],
     )
-    csv_tables.write_tables(lines, headers, out, "sample_seq", keys=rows)
     counts = rows.groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    return names.join(counts, "table_name").join(headers, "table_name").select(
-        "table_name", "device_type", "node_id", "slot", "rows", F.col("width").cast("int").alias("columns")
+    manifest = names.join(counts, "table_name").join(headers, "table_name").select(
+        "table_name", "device_type", "node_id", "slot", "rows", F.col("width").cast("int").alias("columns"), "header",
+        "reserved_pos",
     )
+    return SlotTables(materialize(manifest), lines)
+
+
+def write_slot_tables(tables: SlotTables, out: str) -> None:
+    """Write the tables into ``out`` in place of those of the same names."""
+    headers = tables.manifest.select("table_name", "header", F.col("columns").alias("width"))
+    csv_tables.write_tables(tables.lines, headers, out, "sample_seq")
+
+
+def run_export_slot_tables(
+    t: Telemetry, out: str, device_types: Sequence[str] = (), saved: DataFrame | None = None
+) -> DataFrame:
+    """Write one CSV training table per slot of the chosen device types; return the manifest.
+
+    The manifest also holds each table's header, which ``run_backfill_pd_power`` and
+    ``run_refresh_slot_tables`` need to change the tables later.
+    """
+    tables = slot_tables(t, device_types, saved)
+    write_slot_tables(tables, out)
+    return tables.manifest
 
 
 def export_slot_tables(spark: SparkSession, folder: str, device_types: Sequence[str] = ()) -> DataFrame:
     """CSV training table per slot of the chosen device types (all by default); the manifest."""
     t = Telemetry.shared(spark, folder)
-    return _as_version(spark, "export_slot_tables", folder, lambda out: _export_slots(t, out, device_types))
+    written = as_version(spark, "export_slot_tables", folder, lambda out: _export_slots(t, out, device_types))
+    return written.select(*MANIFEST_COLUMNS)
 
 
 def _export_slots(t: Telemetry, out: str, device_types: Sequence[str] = ()) -> DataFrame:
     manifest = run_export_slot_tables(t, os.path.join(out, "tables"), device_types)
-    return _write(manifest, os.path.join(out, "manifest"))
+    return write_table(manifest, os.path.join(out, "manifest"))
 
 
 def compare_slot_tables(written: DataFrame, manifest: DataFrame, wide_cells: DataFrame) -> DataFrame:
@@ -207,7 +219,7 @@ def slot_table_readback(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_export_merged_tables(t: Telemetry, out: str, device_types: Sequence[str] = ()) -> DataFrame:
     """Write one merged CSV table per chosen device type; return the manifest."""
-    chosen = _chosen_devices(t, device_types)
+    chosen = chosen_devices(t, device_types)
     merged_layout = materialize(wide.merged_layouts(t.layouts(), chosen))
     table_layout = merged_layout.select(
         F.col("device_type").alias("table_name"), F.col("merged_pos").alias("pos"), "column_name"
@@ -216,7 +228,7 @@ def run_export_merged_tables(t: Telemetry, out: str, device_types: Sequence[str]
             "table_name", F.lit(1).alias("pos"), F.lit("sample_seq").alias("column_name")
         )
     )
-    headers = materialize(csv_tables.header_lines(table_layout, ["table_name"]), small=True)
+    headers = materialize(csv_tables.header_lines(table_layout, ["table_name"]))
     slots = merged_layout.select("device_type", "node_id", "slot").distinct()
     rows = t.rounds.join(slots, ["node_id", "slot"]).select(
         F.col("device_type").alias("table_name"), "sample_seq"
@@ -228,7 +240,7 @@ def run_export_merged_tables(t: Telemetry, out: str, device_types: Sequence[str]
         cells, rows, ["table_name", "sample_seq"], headers.select("table_name", "width"), ["table_name"],
         [F.col("sample_seq")],
     )
-    csv_tables.write_tables(lines, headers, out, "sample_seq", keys=rows)
+    csv_tables.write_tables(lines, headers, out, "sample_seq")
     counts = rows.groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     return headers.join(counts, "table_name").select(
         "table_name",
@@ -244,9 +256,9 @@ def export_merged_tables(spark: SparkSession, folder: str, device_types: Sequenc
 
     def run(out: str) -> DataFrame:
         manifest = run_export_merged_tables(t, os.path.join(out, "tables"), device_types)
-        return _write(manifest, os.path.join(out, "manifest"))
+        return write_table(manifest, os.path.join(out, "manifest"))
 
-    return _as_version(spark, "export_merged_tables", folder, run)
+    return as_version(spark, "export_merged_tables", folder, run)
 
 
 def template_annotations(t: Telemetry) -> DataFrame:
@@ -276,19 +288,19 @@ def template_labelled_export(spark: SparkSession, folder: str) -> DataFrame:
     t = Telemetry.shared(spark, folder)
 
     def run(out: str) -> DataFrame:
-        combined = _write(template_annotations(t), os.path.join(out, "saved_annotations"))
+        combined = write_table(template_annotations(t), os.path.join(out, "saved_annotations"))
         manifest = run_export_slot_tables(t, os.path.join(out, "tables"), (), saved=combined)
-        return _write(manifest, os.path.join(out, "manifest"))
+        return write_table(manifest.select(*MANIFEST_COLUMNS), os.path.join(out, "manifest"))
 
-    return _as_version(spark, "template_labelled_export", folder, run)
+    return as_version(spark, "template_labelled_export", folder, run)
 
 
 def legacy_to_training(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings over current and legacy files together, written as one table."""
     t = Telemetry.shared(spark, folder)
     rows = legacy.legacy_to_training(t.lines, t.deliveries, t.tables.legacy_code_map())
-    return _as_version(
-        spark, "legacy_to_training", folder, lambda out: _write(rows, os.path.join(out, "clean_readings"))
+    return as_version(
+        spark, "legacy_to_training", folder, lambda out: write_table(rows, os.path.join(out, "clean_readings"))
     )
 
 
@@ -308,11 +320,11 @@ def merge_readings(spark: SparkSession, table: str, batch: DataFrame, staging: s
     """
     keyed = with_bucket(batch)
     touched = keyed.select("bucket").distinct()
-    stored = spark.read.parquet(table).join(touched, "bucket", "left_semi")
+    stored = spark.read.schema(keyed.schema).parquet(table).join(touched, "bucket", "left_semi")
     merged = ingest.deduplicate(stored.drop("bucket").unionByName(keyed.drop("bucket")))
     with_bucket(merged).write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(keyed.schema).parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
@@ -343,14 +355,15 @@ def run_merge_new_deliveries(spark: SparkSession, folder: str, out: str, cutoff:
         )
 
     table = os.path.join(out, "clean_readings")
-    with_bucket(clean_of(old_files)).write.mode("overwrite").partitionBy("bucket").parquet(table)
+    older_rows = with_bucket(clean_of(old_files))
+    older_rows.write.mode("overwrite").partitionBy("bucket").parquet(table)
     merge_readings(spark, table, clean_of(new_files), os.path.join(out, "staging"))
-    return spark.read.parquet(table).select(*ingest.READING_COLUMNS)
+    return spark.read.schema(older_rows.schema).parquet(table).select(*ingest.READING_COLUMNS)
 
 
 def merge_new_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Clean table after merging files delivered after the median delivery into the earlier ones."""
-    return _as_version(
+    return as_version(
         spark, "merge_new_deliveries", folder, lambda out: run_merge_new_deliveries(spark, folder, out)
     )
 
@@ -358,14 +371,28 @@ def merge_new_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def run_backfill_pd_power(t: Telemetry, tables: str, exported: DataFrame) -> DataFrame:
     """Fill the reserved photodiode column of the slot tables in ``tables``; return the back-fill rows.
 
-    ``exported`` names the ``node_id`` and ``slot`` of every table that is there; no other is made.
-    Only tables with at least one back-filled round are rewritten; each is rendered again from the
-    same training cells plus the photodiode values, so every other cell stays as it was.
+    ``exported`` is the manifest that their export returned.  The written lines are changed in this
+    one column and nowhere else, so rounds and values that arrived since the export stay out.  A round
+    whose winning report has no value becomes ``NaN`` again; rounds without any report keep what they
+    have.  Only part files with such rounds are written anew.
     """
-    rows = materialize(wide.backfill_pd_power(t.tables.pd_power_readings(), t.rounds))
-    there = rows.join(exported.select("node_id", "slot").distinct(), ["node_id", "slot"], "left_semi")
-    run_export_slot_tables(t, tables, pd_power=there.select("node_id", "slot", "sample_seq", "PD_PWR_mW"))
-    return rows
+    reports = wide.latest_pd_power(t.tables.pd_power_readings())
+    places = exported.where("reserved_pos is not null").select("table_name", "node_id", "slot", "header", "reserved_pos")
+    power = reports.join(places, ["node_id", "slot"]).select("table_name", "sample_seq", "PD_PWR_mW", F.lit(True).alias("reported"))
+    lines = csv_tables.data_lines(t.spark, tables, places).withColumn(
+        "sample_seq", F.substring_index("line", ",", 1).cast("bigint")
+    )
+    both = lines.join(power, ["table_name", "sample_seq"], "left").join(places.select("table_name", "reserved_pos"), "table_name")
+    fields, place = F.split("line", ","), F.col("reserved_pos")
+    number = csv_tables.number_field(F.col("PD_PWR_mW"))
+    filled = F.array_join(F.transform(fields, lambda field, i: F.when(i + 1 == place, number).otherwise(field)), ",")
+    changed = both.withColumn("new", F.when(F.col("reported"), filled).otherwise(F.col("line")))
+    chunks = changed.where(F.col("new") != F.col("line")).select("table_name", "chunk").distinct()
+    changed = changed.join(chunks, ["table_name", "chunk"], "left_semi").select(
+        "table_name", "chunk", "sample_seq", F.col("new").alias("line")
+    )
+    csv_tables.write_chunks(stage(changed), places, tables, ["sample_seq"])
+    return wide.backfill_pd_power(t.tables.pd_power_readings(), t.rounds)
 
 
 def backfill_pd_power(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,7 +416,7 @@ def run_extract_templates(t: Telemetry, out: str) -> DataFrame:
     measurements keyed by ``func:tp`` with their name, unit, role and training
     flag.  Documents are partitioned by template name; rewriting replaces them.
     """
-    rows = materialize(ann.extract_templates(t.devices, t.saved), small=True)
+    rows = materialize(ann.extract_templates(t.devices, t.saved))
     measurement = F.struct("name", "unit", "role", "include_in_training")
     per_slot = rows.groupBy("template_name", "device_type", "slot").agg(
         F.map_from_entries(F.collect_list(F.struct("measurement", measurement))).alias("measurements")
@@ -413,7 +440,7 @@ def run_extract_templates(t: Telemetry, out: str) -> DataFrame:
 def extract_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Template rows of every rule-typed device type, written as one JSON document per type."""
     t = Telemetry.shared(spark, folder)
-    return _as_version(spark, "extract_templates", folder, lambda out: run_extract_templates(t, out))
+    return as_version(spark, "extract_templates", folder, lambda out: run_extract_templates(t, out))
 
 
 TEMPLATE_DOCUMENT_SCHEMA = (
@@ -454,4 +481,4 @@ def reload_templates(spark: SparkSession, folder: str) -> DataFrame:
         run_extract_templates(Telemetry.shared(spark, folder), out)
         return read_template_documents(spark, out)
 
-    return _as_version(spark, "reload_templates", folder, run)
+    return as_version(spark, "reload_templates", folder, run)

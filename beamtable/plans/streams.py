@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beamtable.plans.context import Telemetry
-from beamtable.session import job_dir
+from beamtable.session import job_dir, path_exists
 from beamtable.sources.tables import EDIT_SCHEMA, LINE_SCHEMA, TelemetryTables
 from beamtable.streaming import views
 from beamtable.streaming.clean_table import CleanTableKeeper, read_live
@@ -68,9 +68,10 @@ def run_clean_stream(
     )
     query.awaitTermination()
     landed = keeper.read("lines")
-    if landed is not None:
+    last = None if landed is None else landed.agg(F.max("batch_id")).first()[0]
+    if last is not None:
         # Delivery records may have arrived since.  The next batch takes this number over.
-        on_batch(None, landed.agg(F.max("batch_id")).first()[0] + 1)
+        on_batch(None, last + 1)
     return keeper
 
 
@@ -93,7 +94,7 @@ def stream_channel_stats(spark: SparkSession, folder: str) -> DataFrame:
         _state_dir(spark, "stream_channel_stats", folder),
         after_batch=views.update_stats,
     )
-    return read_live(spark, keeper.path("stats")).select(*STATS_COLUMNS)
+    return read_live(spark, keeper.path("stats"), views.STATS_SCHEMA).select(*STATS_COLUMNS)
 
 
 def stream_device_discovery(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +108,8 @@ def stream_device_discovery(spark: SparkSession, folder: str) -> DataFrame:
         _state_dir(spark, "stream_device_discovery", folder),
         after_batch=lambda k, touched: views.update_devices(k, touched, rules),
     )
+    if not path_exists(spark, keeper.path("devices")):
+        return spark.createDataFrame([], views.DEVICES_SCHEMA)
     return spark.read.parquet(keeper.path("devices")).select("node_id", "device_type", "rule_ord", "match", "slots")
 
 
@@ -121,7 +124,7 @@ def stream_wide_cells(spark: SparkSession, folder: str) -> DataFrame:
         _state_dir(spark, "stream_wide_cells", folder),
         after_batch=lambda k, touched: views.update_wide(k, touched, edits),
     )
-    return read_live(spark, keeper.path("wide")).drop("bucket")
+    return read_live(spark, keeper.path("wide"), views.WIDE_SCHEMA).drop("bucket")
 
 
 def run_annotation_stream(spark: SparkSession, edits: DataFrame, inventory: DataFrame, state: str) -> DataFrame:

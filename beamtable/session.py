@@ -58,7 +58,9 @@ def new_version(spark: SparkSession, job: str, folder: str) -> str:
     A run never writes over what an earlier run left, which later steps may still read.  Call
     ``publish`` when all tables are written; versions that are no longer needed can be deleted.
     """
-    return os.path.join(job_dir(spark, job, folder), f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    version = os.path.join(job_dir(spark, job, folder), f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    _MADE.add(version)
+    return version
 
 
 def publish(spark: SparkSession, version: str) -> None:
@@ -77,25 +79,47 @@ def published(spark: SparkSession, job: str, folder: str) -> str | None:
     return next((v for n in names if path_exists(spark, os.path.join(v := os.path.join(root, n), "_PUBLISHED"))), None)
 
 
-def materialize(df: DataFrame, small: bool = False) -> DataFrame:
+#: Folders that runs in this process made for their tables.
+_MADE: set[str] = set()
+
+
+def delete_own(spark: SparkSession, version: str, path: str) -> None:
+    """Delete ``path``, which must lie in a ``version`` folder that this process made by ``new_version``."""
+    if version not in _MADE or not path.startswith(version.rstrip("/") + "/"):
+        raise ValueError(f"{path} was not made by this run")
+    fs, at = _hadoop(spark, path)
+    fs.delete(at, True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage for the consumers that follow.
 
-    With a checkpoint folder on the session the rows are written there
-    (``checkpoint``), so they survive the loss of executors and later plans read
-    them instead of re-deriving them.  Without one, or for ``small`` tables
-    (sized by series or slots, not readings), the rows are persisted in executor
+    With a checkpoint folder on the session the rows are written there, so they
+    survive the loss of executors, and later plans start from them instead of
+    carrying every step before.  Without one they are persisted in executor
     memory and disk, and lost partitions are recomputed from lineage.
     """
     folder = df.sparkSession.sparkContext.getCheckpointDir()
-    if not small and folder:
+    if folder:
         # One job writes the rows as Parquet beside Spark's own checkpoints; reading them back
-        # cuts the lineage and gives adaptive execution exact sizes for what follows.
+        # gives adaptive execution exact sizes for what follows.
         path = os.path.join(folder, "tables", uuid.uuid4().hex)
         df.write.parquet(path)
         return df.sparkSession.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` in a table of their own in the shared folder.
+
+    Use it before overwriting a table that ``df`` was read from: nothing depends on the old files
+    from then on, even if an executor is lost meanwhile.
+    """
+    path = os.path.join(shared_dir(df.sparkSession), "beamtable", "staging", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
     """Size, number of files and modification time of each of ``paths``.
 

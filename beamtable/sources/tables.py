@@ -94,3 +94,21 @@ class TelemetryTables:
         return self._read("label_templates").select(
             "template_name", "device_type", "slot", "func", "tp", "name", "unit", "role"
         )
+
+
+class EarlierTables(TelemetryTables):
+    """The tables of a landing folder without some files and some label edits, as before these arrived."""
+
+    def __init__(self, tables: TelemetryTables, new_files: DataFrame, new_edits: DataFrame):
+        """``new_files`` lists ``source_file`` and ``new_edits`` lists ``edit_id``."""
+        super().__init__(tables.spark, tables.folder)
+        self.new_files, self.new_edits = new_files, new_edits
+
+    def telemetry_lines(self) -> DataFrame:
+        return super().telemetry_lines().join(self.new_files, "source_file", "left_anti")
+
+    def log_deliveries(self) -> DataFrame:
+        return super().log_deliveries().join(self.new_files, "source_file", "left_anti")
+
+    def annotation_edits(self) -> DataFrame:
+        return super().annotation_edits().join(self.new_edits, "edit_id", "left_anti")

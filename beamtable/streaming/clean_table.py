@@ -63,8 +63,13 @@ def replace_partitions(df: DataFrame, table: str, staging: str, touched: DataFra
     )
 
 
-def read_live(spark: SparkSession, table: str) -> DataFrame:
-    """Rows of a table kept by :func:`replace_partitions`."""
+def read_live(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """Rows of a table kept by :func:`replace_partitions`.
+
+    With ``schema``, its column definitions, a table that no batch has written yet reads as empty.
+    """
+    if schema and not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(table).where("live").drop("live")
 
 
@@ -162,7 +167,7 @@ class CleanTableKeeper:
 
     def clean(self) -> DataFrame:
         """The clean readings table as it stands."""
-        return read_live(self.spark, self.path("clean")).select(*ingest.READING_COLUMNS)
+        return read_live(self.spark, self.path("clean"), ingest.READING_SCHEMA).select(*ingest.READING_COLUMNS)
 
     def clean_in(self, buckets: DataFrame) -> DataFrame:
         """Clean rows of the given buckets (partition pruning through the semi join)."""

@@ -20,6 +20,13 @@ from beamtable.session import materialize
 from beamtable.streaming.clean_table import CleanTableKeeper, read_live, replace_partitions
 
 STATS_COLUMNS = ["node_id", "slot", "func", "tp", "n", "mean", "std", "max_dev", "uptime_min", "uptime_max"]
+# What the views hold, for readers that come before the first reading does.
+STATS_SCHEMA = (
+    "node_id bigint, slot bigint, func string, tp bigint, n bigint, mean double, std double, max_dev double, "
+    "uptime_min double, uptime_max double"
+)
+DEVICES_SCHEMA = "node_id bigint, device_type string, rule_ord int, match string, slots array<bigint>"
+WIDE_SCHEMA = "node_id bigint, slot bigint, sample_seq bigint, column_pos int, column_name string, value double"
 
 
 def update_stats(keeper: CleanTableKeeper, touched: DataFrame) -> None:

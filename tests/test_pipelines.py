@@ -154,12 +154,9 @@ def test_pd_power_backfill_rewrites_only_the_reserved_column(spark, scratch):
     ).write.mode("overwrite").parquet(os.path.join(folder, "pd_power_readings.parquet"))
     out = os.path.join(scratch, "tables")
     tele = Telemetry(spark, folder)
-    jobs.run_export_slot_tables(tele, out, ["BC01_Current_Board"])
-    from beamtable.operators import wide as wide_ops
-
-    rows = wide_ops.backfill_pd_power(tele.tables.pd_power_readings(), tele.rounds)
+    exported = jobs.run_export_slot_tables(tele, out, ["BC01_Current_Board"])
+    rows = jobs.run_backfill_pd_power(tele, out, exported)
     assert [(r.sample_seq, r.PD_PWR_mW) for r in rows.collect()] == [(1, 6.0)]
-    jobs.run_export_slot_tables(tele, out, pd_power=rows.select("node_id", "slot", "sample_seq", "PD_PWR_mW"))
     files = sorted(glob.glob(os.path.join(out, "table_name=BC01_Current_Board_node4_slot0", "*", "*.txt")))
     text = "".join(open(f, encoding="utf-8").read() for f in files).splitlines()
     assert text[1:] == [
