@@ -18,6 +18,8 @@ removal, which groups on the data columns with a map-side partial aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,7 +182,9 @@ def drop_incomplete(readings: DataFrame) -> DataFrame:
     return readings.dropna(subset=["node_id", "slot", "tp", "val_float"])
 
 
-def deduplicate(readings: DataFrame, with_copies: bool = False, files: DataFrame | None = None) -> DataFrame:
+def deduplicate(
+    readings: DataFrame, with_copies: bool = False, files: DataFrame | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
     """One row per group of lines equal in every data column (NULL equals NULL).
 
     The survivor is the first line by ``(source_file, line_no)``.  The grouping keys are
@@ -188,15 +192,16 @@ def deduplicate(readings: DataFrame, with_copies: bool = False, files: DataFrame
     aggregate removes most copies before the shuffle.  With ``with_copies`` the
     number of distinct lines in each group is added as ``copies``.  When the rows
     carry ``file_rank`` and ``files`` maps ranks to names, file order is a packed
-    number and the aggregation stays hash-based.
+    number and the aggregation stays hash-based.  Columns named in ``extra`` are compared as well.
     """
+    data_columns = [*DATA_COLUMNS, *extra]
     if with_copies:
         readings = readings.distinct()
     if "file_rank" in readings.columns and files is not None:
         aggs = [F.min(pack_order(F.col("file_rank"), F.col("line_no"))).alias("__key")]
         if with_copies:
             aggs.append(F.count(F.lit(1)).alias("copies"))
-        grouped = readings.groupBy(*DATA_COLUMNS).agg(*aggs)
+        grouped = readings.groupBy(*data_columns).agg(*aggs)
         restored = grouped.withColumn("file_rank", packed_rank("__key")).join(files, "file_rank")
         cols = [F.col("source_file"), packed_line("__key").alias("line_no")]
     else:
@@ -205,28 +210,33 @@ def deduplicate(readings: DataFrame, with_copies: bool = False, files: DataFrame
         aggs = [F.min("__order").alias("__first")]
         if with_copies:
             aggs.append(F.count(F.lit(1)).alias("copies"))
-        grouped = ordered.groupBy(*DATA_COLUMNS).agg(*aggs)
+        grouped = ordered.groupBy(*data_columns).agg(*aggs)
         restored = grouped.withColumn("__file_rank", packed_rank("__first")).join(ranks, "__file_rank")
         cols = [F.col("source_file"), packed_line("__first").alias("line_no")]
-    cols += [F.col(c) for c in DATA_COLUMNS]
+    cols += [F.col(c) for c in data_columns]
     if with_copies:
         cols.append(F.col("copies").cast("bigint"))
     return restored.select(*cols)
 
 
-def coerced_readings(lines: DataFrame, catalog: DataFrame, recovered: bool = True) -> DataFrame:
+def coerced_readings(
+    lines: DataFrame, catalog: DataFrame, recovered: bool = True, extra: Sequence[str] = ()
+) -> DataFrame:
     """Typed lines of valid files, once per occurrence in the input, tagged ``hex_recovered``.
 
     With ``recovered`` the hex rule has been applied to ``val_float``.  A re-delivered
     file still appears once per delivery here; callers that count lines drop copies
     of ``(source_file, line_no)`` themselves.
     """
-    typed = coerce(valid_lines(lines, catalog), keep=["hex_recovered", "file_rank"])
+    typed = coerce(valid_lines(lines, catalog), keep=["hex_recovered", "file_rank", *extra])
     return recover_hex(typed) if recovered else typed
 
 
-def clean_readings(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The clean measurement readings every downstream operator starts from."""
+def clean_readings(lines: DataFrame, deliveries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The clean measurement readings every downstream operator starts from.
+
+    Columns named in ``extra`` pass through as text; lines that differ in them are no copies.
+    """
     catalog = file_catalog(lines, deliveries)
-    typed = coerced_readings(lines, catalog)
-    return deduplicate(drop_incomplete(measurements_only(typed)), files=file_names(catalog))
+    typed = coerced_readings(lines, catalog, extra=extra)
+    return deduplicate(drop_incomplete(measurements_only(typed)), files=file_names(catalog), extra=extra)
