@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamtable.functions.parse import (
@@ -37,6 +37,7 @@ from beamtable.operators.ordering import (
     pack_order,
     packed_line,
     packed_rank,
+    total_before,
     with_file_order,
 )
 from beamtable.sources.deliveries import header_audit, is_csv_name
@@ -90,11 +91,9 @@ def raw_readings(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     audit = header_audit(deliveries).select("source_file", F.col("first_delivered_at").alias("delivered_at"))
     once = lines_once(lines)
     in_file = number_rows(once, ["source_file"], [F.col("line_no")], F.floor(F.col("line_no") / LINE_BUCKET), "__nth")
-    earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    starts = once.groupBy("source_file").agg(F.count(F.lit(1)).alias("__n")).select(
-        "source_file", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start")
-    )
-    numbered = in_file.join(starts, "source_file").withColumn("row_ord", F.col("__start") + F.col("__nth"))
+    sizes = once.groupBy("source_file").agg(F.count(F.lit(1)).alias("__n"))
+    starts = total_before(sizes, "source_file", F.col("__n"), "__earlier").drop("__n")
+    numbered = in_file.join(starts, "source_file").withColumn("row_ord", F.col("__earlier") + F.col("__nth"))
     return numbered.join(audit, "source_file", "left").select(
         "source_file", "line_no", "row_ord", "delivered_at", *LINE_TEXT_COLUMNS
     )
@@ -134,9 +133,8 @@ def file_catalog(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(F.max(parse_decimal("val_float").isNotNull()).alias("has_value"))
     )
-    # Files are few next to lines: numbering them in name order is a window over the file table.
-    # Adaptive execution broadcasts the table to the line scans when its measured size allows.
-    return (
+    # Adaptive execution broadcasts this table to the line scans when its measured size allows.
+    files = (
         audit.join(has_value, "source_file", "left")
         .withColumn(
             "hex_recovered",
@@ -144,8 +142,8 @@ def file_catalog(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
             & F.array_contains("header_names", "val_hex")
             & ~F.coalesce(F.col("has_value"), F.lit(False)),
         )
-        .withColumn("file_rank", F.row_number().over(Window.orderBy("source_file")).cast("bigint"))
     )
+    return total_before(files, "source_file", F.lit(1), "__before").withColumn("file_rank", F.col("__before") + 1).drop("__before")
 
 
 def valid_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beamtable.session import materialize
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys where NULL matches NULL, keeping one copy of each key column."""
@@ -127,10 +129,32 @@ def packed_line(order: str) -> Column:
     return (F.col(order) % F.lit(Decimal(_LINES))).cast("bigint")
 
 
+def total_before(df: DataFrame, order_col: str, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows that come before a row by its unique ``order_col``.
+
+    Rows are dealt out by range and summed up within each; only the ranges' totals, one row each, meet
+    in one task.  The dealt rows are kept, since another run may cut the ranges elsewhere.
+    """
+    ranged = materialize(df.repartitionByRange(order_col).withColumn("__range", F.spark_partition_id()))
+
+    def earlier(window) -> Column:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    ranges = ranged.groupBy("__range").agg(F.sum(value).alias("__total"))
+    starts = ranges.select("__range", F.sum("__total").over(earlier(Window.orderBy("__range"))).alias("__start"))
+    within = F.sum(value).over(earlier(Window.partitionBy("__range").orderBy(order_col)))
+    zero = F.lit(0).cast("bigint")
+    return (
+        ranged.withColumn("__within", within).join(starts, "__range")
+        .withColumn(name, F.coalesce("__start", zero) + F.coalesce("__within", zero))
+        .drop("__range", "__within", "__start")
+    )
+
+
 def file_ranks(df: DataFrame) -> DataFrame:
     """Distinct ``source_file`` of ``df`` numbered 1, 2, ... by name (``__file_rank``)."""
-    files = df.select("source_file").distinct()
-    return files.withColumn("__file_rank", F.row_number().over(Window.orderBy("source_file")).cast("bigint"))
+    files = total_before(df.select("source_file").distinct(), "source_file", F.lit(1), "__before")
+    return files.select("source_file", (F.col("__before") + 1).alias("__file_rank"))
 
 
 def with_file_order(df: DataFrame, name: str = "__order", ranks: DataFrame | None = None) -> DataFrame:

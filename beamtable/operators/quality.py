@@ -7,10 +7,13 @@ or per refused line; the per-file ones are small aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beamtable.functions.parse import decode_binary32
+from beamtable.functions.parse import clean_func, decode_binary32
 from beamtable.operators.ingest import (
     REGISTER_GROUP,
     clean_readings,
@@ -23,11 +26,25 @@ from beamtable.operators.ingest import (
 from beamtable.sources.deliveries import header_audit, is_csv_name
 
 
-def distinct_typed_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Typed lines of valid files after hex recovery, one per ``(source_file, line_no)``."""
-    catalog = file_catalog(lines, deliveries)
-    once = lines.filter(is_csv_name(F.col("source_file"))).distinct()
-    return recover_hex(coerce(valid_lines(once, catalog), keep=["hex_recovered", "file_rank"]))
+def line_outcomes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``source_file, line_no, outcome`` of every line of a valid file, lines delivered again counted once.
+
+    ``outcome`` is ``register``, ``incomplete`` or ``candidate``.  Copies of a line are equal in every
+    cell and so in outcome: these three columns are all that is shuffled.
+    """
+    typed = recover_hex(coerce(valid_lines(lines, file_catalog(lines, deliveries)), keep=["hex_recovered"]))
+    needed = [F.col(c).isNull() for c in ("node_id", "slot", "tp", "val_float")]
+    outcome = (
+        F.when(F.col("func") == REGISTER_GROUP, "register").when(reduce(or_, needed), "incomplete").otherwise("candidate")
+    )
+    return typed.select("source_file", "line_no", outcome.alias("outcome")).distinct()
+
+
+def register_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``source_file`` and ``line_no`` of the register read-backs in valid files, each once."""
+    valid = header_audit(deliveries).filter("valid").select("source_file")
+    found = lines.filter(is_csv_name(F.col("source_file")) & (clean_func("func") == REGISTER_GROUP))
+    return found.select("source_file", "line_no").join(valid, "source_file").distinct()
 
 
 def ingest_summary(lines: DataFrame, deliveries: DataFrame, clean: DataFrame | None = None) -> DataFrame:
@@ -51,7 +68,7 @@ def ingest_summary(lines: DataFrame, deliveries: DataFrame, clean: DataFrame | N
         rows_loaded=F.count(F.lit(1)),
         devices_found=F.count_distinct("node_id"),
     )
-    excluded = part(distinct_typed_lines(lines, deliveries), excluded_rows=F.count_if(F.col("func") == REGISTER_GROUP))
+    excluded = part(register_lines(lines, deliveries), excluded_rows=F.count(F.lit(1)))
     both = files.unionByName(clean).unionByName(excluded)
     return both.agg(*[F.coalesce(F.max(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
@@ -64,15 +81,13 @@ def file_quality_report(lines: DataFrame, deliveries: DataFrame, clean: DataFram
     clean = clean_readings(lines, deliveries) if clean is None else clean
     catalog = file_catalog(lines, deliveries)
     line_counts = lines.groupBy("source_file").agg(F.count_distinct("line_no").cast("bigint").alias("lines"))
-    typed = distinct_typed_lines(lines, deliveries)
-    register = F.col("func") == REGISTER_GROUP
-    incomplete = ~register & (
-        F.col("node_id").isNull() | F.col("slot").isNull() | F.col("tp").isNull() | F.col("val_float").isNull()
-    )
-    stages = typed.groupBy("source_file").agg(
-        F.count_if(register).cast("bigint").alias("register"),
-        F.count_if(incomplete).cast("bigint").alias("incomplete"),
-        F.count_if(~register & ~incomplete).cast("bigint").alias("candidates"),
+    outcomes = line_outcomes(lines, deliveries)
+
+    def number(outcome: str) -> F.Column:
+        return F.count_if(F.col("outcome") == outcome).cast("bigint")
+
+    stages = outcomes.groupBy("source_file").agg(
+        number("register").alias("register"), number("incomplete").alias("incomplete"), number("candidate").alias("candidates")
     )
     kept = clean.groupBy("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("kept"))
     joined = (
@@ -124,7 +139,7 @@ def hex_value_mismatch(lines: DataFrame, deliveries: DataFrame, tolerance: float
 def quarantined_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Lines of files whose header failed validation, with the file's audit result and raw cells."""
     audit = header_audit(deliveries).filter(~F.col("valid")).select("source_file", "format", "missing")
-    raw = lines_once(lines).join(audit, "source_file")
+    raw = lines_once(lines.join(audit.select("source_file"), "source_file", "left_semi")).join(audit, "source_file")
     cells = ["sample_seq", "node_id", "slot", "func", "tp", "val_float", "uptime", "tc", "val"]
     raw_cells = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in cells])
     return raw.select("source_file", "line_no", "format", "missing", raw_cells.alias("raw_cells"))

@@ -61,6 +61,7 @@ class Telemetry:
         self.tables = tables or TelemetryTables(spark, folder)
         self._built: dict[tuple[str, int], DataFrame] = {}
         self._label_sets: list[DataFrame | None] = []
+        self._clean_path: str | None = None
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -75,9 +76,20 @@ class Telemetry:
         return materialize(ingest.clean_readings(self.lines, self.deliveries))
 
     def write_clean(self, path: str) -> DataFrame:
-        """Write the clean readings to ``path``; derived tables go on reading the copy kept for them."""
-        self.clean.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        """Write the clean readings to ``path``.
+
+        If nothing has derived them yet, this is the only time they are written: the tables derived
+        later read ``path`` as well.
+        """
+        if path == self._clean_path:
+            return self.clean
+        if "clean" in self.__dict__:
+            self.clean.write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+        ingest.clean_readings(self.lines, self.deliveries).write.mode("overwrite").parquet(path)
+        self._clean_path = path
+        self.clean = self.spark.read.parquet(path)
+        return self.clean
 
     @cached_property
     def inventory(self) -> DataFrame:
