@@ -1,71 +1,100 @@
 """Stupid-backoff scores of documents, computed with joins on count tables.
 
-A word after another one scores the share of the first word's occurrences that the second follows.
-The first word of a text follows none and scores ``BACKOFF`` times its share of all words.  Counts
-of words and pairs are tables partitioned by hash, joined to the words and pairs of every document
-and summed up per document, so no table has to fit one machine.
-
-The scored documents are the corpus that is counted, so each of their pairs occurs at least once.
-A pair that occurs exactly once adds the logarithm of 1, which is 0: only the counts of repeated
-pairs have to be joined, and the sums are still those over all pairs.
+A word after another one scores the share of the first word's occurrences that the second follows.  A
+pair found nowhere else falls back to ``BACKOFF`` times the word's share of all words.  A document's own
+words are left out of all counts it is scored with: otherwise every pair would have been seen, and
+random words would look certain.
+
+Each text's pairs are counted in its own task.  Counts of words and pairs are tables partitioned by
+hash, joined to the pairs of every document and summed up per document, so no table has to fit one
+machine.  Frequent pairs are added up before they are shuffled, and adaptive execution splits their
+joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
-from beamtable.llm.text import words
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BACKOFF = 0.4
+#: What a word counts that no other document has.
+UNSEEN_WORD = 0.5
+_FIELDS = ["base", "word", "n", "own_base", "own_word"]
+
+
+def _text_pairs(text: str) -> list[np.ndarray]:
+    """Distinct pairs of a text as columns: hashes of both words, occurrences, and those of each word."""
+    words = text.encode().split()  # at ASCII white space
+    distinct = {word: i for i, word in enumerate(dict.fromkeys(words))}
+    places = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64)
+    own = np.bincount(places, minlength=len(distinct))
+    pairs, n = np.unique(places[:-1] * len(distinct) + places[1:], return_counts=True)
+    base, word = np.divmod(pairs, max(len(distinct), 1))
+    return [hashes[base], hashes[word], n, own[base], own[word], hashes[places[:1]], own[places[:1]]]
 
 
-def word_pairs(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per word: ``key``, ``pair`` and ``base``, as hashes.
+def word_pairs(text: Column) -> Column:
+    """An array of the distinct word pairs of ``text``: ``base``, ``word``, ``n``, ``own_base``, ``own_word``.
 
-    ``pair`` stands for the word before it and the word itself, ``base`` for the word before it.
-    The first word of a text has a NULL ``pair`` and is its own ``base``.
+    ``base`` and ``word`` are hashes, ``n`` counts the pair in this text and the others each word.  The
+    first word follows none: it comes once more with a NULL ``base``.  NULL counts as empty.
     """
-    hashes = F.transform(words(F.coalesce(F.col(text), F.lit(""))), lambda w: F.xxhash64(w))
-    df = docs.select(F.col(key), hashes.alias("__h"))
-    pairs = F.transform(
-        "__h",
-        lambda h, i: F.struct(
-            F.when(i > 0, F.xxhash64(F.get("__h", i - 1), h)).alias("pair"),
-            F.when(i > 0, F.get("__h", i - 1)).otherwise(h).alias("base"),
-        ),
-    )
-    return df.select(key, F.inline(pairs))
+
+    @F.arrow_udf("array<struct<base: bigint, word: bigint, n: bigint, own_base: bigint, own_word: bigint>>")
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            columns: list[list[np.ndarray]] = [[] for _ in _FIELDS]
+            missing, sizes = [np.zeros(0, bool)], [0]
+            for text in texts:
+                *pairs, first, own = _text_pairs(text.as_py())
+                one = np.ones(len(first), np.int64)
+                for column, rest, start in zip(columns, pairs, (one, first, one, one, own), strict=True):
+                    column += [start, rest]
+                missing += [one == 1, np.zeros(len(pairs[0]), bool)]
+                sizes.append(len(first) + len(pairs[0]))
+            flat = [np.concatenate([np.zeros(0, np.int64), *column]) for column in columns]
+            arrays = [pa.array(flat[0], mask=np.concatenate(missing)), *map(pa.array, flat[1:])]
+            offsets = pa.array(np.cumsum(sizes), pa.int32())
+            yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(arrays, names=_FIELDS))
+
+    return found(F.coalesce(text, F.lit("")))
 
 
 def score_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, ``n_words``, ``log_score`` and ``mean_log_score`` of every document.
 
     Scores are natural logarithms, summed over a text's words and divided by their number.  Texts
-    without words have 0 words and NULL scores.
+    without words have 0 words and NULL scores.  Every row is a document of its own, whether its key is
+    missing or repeated; a repeated text is ordinary for the corpus, since its copies count.
     """
-    rows = word_pairs(docs, text, key)
-    hashes = F.transform(words(F.coalesce(F.col(text), F.lit(""))), lambda w: F.xxhash64(w))
-    singles = docs.select(F.explode(hashes).alias("__word")).groupBy("__word").agg(F.count(F.lit(1)).alias("__count"))
-    total = singles.agg(F.sum("__count").alias("__total"))
-    followed = rows.where("pair is not null").select(F.col(key).alias("__key"), "pair")
-    repeated = followed.groupBy(F.col("pair").alias("__pair")).agg(F.count(F.lit(1)).alias("__pairs")).where("__pairs > 1")
-    shares = followed.join(repeated, F.col("pair") == F.col("__pair")).select(
-        "__key", F.log("__pairs").alias("__part"), F.lit(0).alias("__word"), F.lit(0).alias("__first")
-    )
-    based = rows.select(F.col(key).alias("__key"), "base", F.col("pair").isNull().cast("int").alias("__first"))
-    bases = based.join(singles, F.col("base") == F.col("__word")).select(
-        "__key", F.when(F.col("__first") == 1, F.log("__count")).otherwise(-F.log("__count")).alias("__part"),
-        F.lit(1).alias("__word"), "__first",
+    pairs = docs.select(word_pairs(F.col(text)).alias("__pairs")).select(F.inline("__pairs"))
+    words = pairs.groupBy("word").agg(F.sum("n").alias("__words"))
+    together = pairs.where("base is not null").groupBy("base", "word").agg(F.sum("n").alias("__together"))
+    total = words.agg(F.sum("__words")).first()[0] or 0
+
+    rows = docs.select(F.monotonically_increasing_id().alias("__row"), F.col(key).alias("__key"), word_pairs(F.col(text)).alias("__pairs"))
+    rows = rows.select("__row", "__key", F.inline_outer("__pairs"))
+    seen = F.coalesce(F.col("__together") > F.col("n"), F.lit(False))
+    rows = rows.join(together, ["base", "word"], "left").select(
+        "__row", "__key", "n", seen.alias("__seen"), (F.col("__together") - F.col("n")).alias("__others"),
+        F.when(seen, F.col("base")).otherwise(F.col("word")).alias("word"),
+        F.when(seen, F.col("own_base")).otherwise(F.col("own_word")).alias("__own"),
     )
-    sums = (
-        shares.unionByName(bases).groupBy("__key")
-        .agg(F.sum("__word").alias("n_words"), F.sum("__part").alias("__sum"), F.sum("__first").alias("__firsts"))
-        .crossJoin(F.broadcast(total))  # one row
+    rows = rows.join(words, "word", "left")
+    elsewhere = F.col("__words") - F.col("__own")
+    part = F.when(F.col("__seen"), F.log("__others") - F.log(elsewhere)).otherwise(
+        F.log(F.greatest(elsewhere.cast("double"), F.lit(UNSEEN_WORD)) * BACKOFF)
     )
-    scored = docs.select(key).join(sums, F.col(key) == F.col("__key"), "left")
-    log_score = F.col("__sum") + F.col("__firsts") * (F.log(F.lit(BACKOFF)) - F.log("__total"))
-    return scored.select(
-        key, F.coalesce("n_words", F.lit(0)).alias("n_words"), log_score.alias("log_score"),
-        (log_score / F.col("n_words")).alias("mean_log_score"),
+    sums = rows.groupBy("__row").agg(
+        F.first("__key").alias(key), F.coalesce(F.sum("n"), F.lit(0)).alias("n_words"),
+        F.sum(part * F.col("n")).alias("__sum"), F.sum(F.when(~F.col("__seen"), F.col("n")).otherwise(0)).alias("__unseen"),
     )
+    others = F.greatest(F.lit(total) - F.col("n_words"), F.lit(1))
+    log_score = F.when(F.col("n_words") > 0, F.col("__sum") - F.col("__unseen") * F.log(others))
+    return sums.select(key, "n_words", log_score.alias("log_score"), (log_score / F.col("n_words")).alias("mean_log_score"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -157,16 +159,32 @@ def test_toxicity_learns_marked_words(spark):
     assert docs.where(toxicity.toxicity(F.col("text"), untrained) >= 0.5).count() == 0
 
 
-def test_backoff_scores_equal_a_plain_count(spark):
-    texts = ["a b a b c", "a b", "c", "", None, "b a b x"]
+def test_backoff_scores_leave_out_the_text_itself(spark):
+    texts = ["a b a b c", "a b", "c", "", None, "b a b x", "a b", " \x1c\u00a0a  b\n"]
+    ids = [0, 1, 2, 3, 4, 5, None, 1]  # one missing, one repeated
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    split = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
+    expected = []
+    for i, tokens in enumerate(split):
+        others = split[:i] + split[i + 1 :]
+        single, pair = Counter(w for t in others for w in t), Counter(p for t in others for p in zip(t, t[1:]))
+        score = sum(
+            math.log(pair[p] / single[p[0]]) if pair[p] else math.log(0.4 * max(single[p[1]], 0.5) / single.total())
+            for p in zip([None, *tokens], tokens)
+        )
+        expected.append((ids[i], len(tokens), pytest.approx(score) if tokens else None))
+    got = [(r.doc_id, r.n_words, r.log_score) for r in language_model.score_documents(docs).collect()]
+    assert len(got) == len(expected) and all(row in got for row in expected)
+    assert language_model.score_documents(docs.limit(0)).collect() == []
+
+
+def test_random_words_score_below_ordinary_text(spark):
+    source = random.Random(1)
+    parts = [["the", "a"], ["small", "old", "red"], ["house", "dog", "tree"], ["stands", "sleeps"], ["here", "there"]]
+    texts = [" ".join(source.choice(words) for words in parts * 3) for _ in range(60)]
+    texts.append(" ".join("".join(source.choices("bcdfgxz", k=6)) for _ in range(15)))  # made-up gibberish
+    texts.append(" ".join(source.sample(texts[0].split(), 15)))  # ordinary words in no order
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    split = [(t or "").split() for t in texts]
-    single, pair = Counter(w for t in split for w in t), Counter(p for t in split for p in zip(t, t[1:]))
-    for row in language_model.score_documents(docs).collect():
-        tokens = split[row.doc_id]
-        expected = [
-            math.log(pair[p] / single[p[0]]) if i else math.log(0.4 * single[p[1]] / single.total())
-            for i, p in enumerate(zip([None, *tokens], tokens))
-        ]
-        assert row.n_words == len(tokens)
-        assert row.log_score == (pytest.approx(sum(expected)) if tokens else None)
+    scores = [r.mean_log_score for r in language_model.score_documents(docs).orderBy("doc_id").collect()]
+    assert scores[60] < scores[61] < min(scores[:60])
+
