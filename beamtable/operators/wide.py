@@ -12,9 +12,11 @@ launching work per slot, all slots are processed at once in long form:
   inventory and saved labels (never from readings);
 * ``pair_channels``: a greedy pairing of actual and target labels per slot,
   folded with a higher-order function over the slot's few labels;
-* ``fill_targets``: setpoints carried forward over rounds, in two passes so a
+* ``align_rounds``: one row per slot and round that holds all its channels as a map;
+* ``fill_setpoints``: setpoints carried forward over rounds, in buckets so a
   long slot is split across tasks;
-* ``deviations`` and ``wide_cells``: joins on (slot, round[, channel]).
+* ``deviations``, ``wide_cells`` and ``trace_cells``: read from these rows, which are
+  joined only with the slots' small layouts.
 
 Consumers that need a physical wide table (CSV export) pivot the long cells on
 column position, which is the same for all slots that share a layout length.
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from beamtable.operators.devices import SERIES_KEY
 from beamtable.operators.ordering import forward_fill, with_file_order
+from beamtable.session import materialize
 
 SLOT_KEY = ["node_id", "slot"]
 CELL_KEY = ["node_id", "slot", "sample_seq", "func", "tp"]
@@ -47,11 +50,6 @@ def pivot_cells(readings: DataFrame) -> DataFrame:
     return rows.groupBy(*CELL_KEY).agg(F.min_by("val_float", "__order").alias("value"))
 
 
-def slot_rounds(cells: DataFrame) -> DataFrame:
-    """The rows of every slot's training table: its distinct rounds."""
-    return cells.select("node_id", "slot", "sample_seq").distinct()
-
-
 def sample_uptime(readings: DataFrame) -> DataFrame:
     """Mean uptime of every (slot, round) over all its readings, repeated cells included."""
     return (
@@ -238,98 +236,214 @@ def column_name_conflicts(layouts: DataFrame) -> DataFrame:
     return grouped.filter(F.col("clashes") >= 2)
 
 
-def fill_targets(cells: DataFrame, rounds: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every named target channel of a slot at every round of the slot, carried forward.
+def align_rounds(cells: DataFrame, uptime: DataFrame) -> DataFrame:
+    """One row per slot and round: ``cells`` maps each channel to its value, beside ``uptime_avg``.
 
-    ``value`` is the round's own cell (or NULL); ``filled`` the latest value at or
-    before the round, NULL before the first one.
+    The values may be of any type; :func:`trace_cells` aligns whole readings this way.
     """
-    targets = labels.filter(F.col("role") == "target").select(*SERIES_KEY)
-    grid = rounds.join(targets, SLOT_KEY)
-    with_value = grid.join(cells, CELL_KEY, "left")
-    return forward_fill(
-        with_value,
-        SERIES_KEY,
-        "sample_seq",
-        "value",
-        F.floor(F.col("sample_seq") / ROUND_BUCKET),
-        "filled",
-    ).select(*SERIES_KEY, "sample_seq", "value", "filled")
+    entry = F.struct(F.struct("func", "tp").alias("channel"), "value").alias("cell")
+    parts = cells.select(*SLOT_KEY, "sample_seq", entry).unionByName(uptime, allowMissingColumns=True)
+    return parts.groupBy(*SLOT_KEY, "sample_seq").agg(
+        F.map_from_entries(F.collect_list("cell")).alias("cells"), F.max("uptime_avg").alias("uptime_avg")
+    )
 
 
-def deviations(cells: DataFrame, rounds: DataFrame, pairs: DataFrame, filled: DataFrame) -> DataFrame:
-    """Per pair and round of its slot: actual cell, filled target and their difference."""
-    grid = rounds.join(pairs, SLOT_KEY)
-    actual = cells.select(
-        *SLOT_KEY,
-        "sample_seq",
-        F.col("func").alias("actual_func"),
-        F.col("tp").alias("actual_tp"),
-        F.col("value").alias("actual"),
+def fill_setpoints(aligned: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``setpoints``: each named target channel of the slot with its latest value at or before the round.
+
+    A channel without a value so far maps to NULL; slots without target channels have a NULL map.
+    Rounds are handled in buckets, so a long slot is split across tasks: a small table carries the
+    last setpoints of the buckets before, and one window fills all channels of a bucket at once.
+    """
+    targets = labels.filter(F.col("role") == "target").groupBy(*SLOT_KEY).agg(
+        F.array_sort(F.collect_set(F.struct("func", "tp"))).alias("targets")
     )
-    target = filled.select(
-        *SLOT_KEY,
-        "sample_seq",
-        F.col("func").alias("target_func"),
-        F.col("tp").alias("target_tp"),
-        F.col("filled").alias("target"),
+    most = targets.agg(F.max(F.size("targets"))).first()[0] or 0
+    value_type = aligned.schema["cells"].dataType.valueType.simpleString()
+    if most == 0:
+        return aligned.withColumn("setpoints", F.lit(None).cast(f"map<struct<func:string,tp:bigint>,{value_type}>"))
+    bucketed = aligned.withColumn("__bucket", F.floor(F.col("sample_seq") / ROUND_BUCKET))
+
+    def reading(i: int) -> Column:
+        return F.col("cells")[F.get("targets", F.lit(i))]
+
+    lasts = bucketed.join(targets, SLOT_KEY).groupBy(*SLOT_KEY, "__bucket").agg(
+        F.first("targets").alias("targets"),
+        *[F.max_by(reading(i), F.when(reading(i).isNotNull(), F.col("sample_seq"))).alias(f"__last_{i}") for i in range(most)],
     )
-    joined = grid.join(actual, [*SLOT_KEY, "sample_seq", "actual_func", "actual_tp"], "left").join(
-        target, [*SLOT_KEY, "sample_seq", "target_func", "target_tp"], "left"
+    earlier = Window.partitionBy(*SLOT_KEY).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(
+        *SLOT_KEY, "__bucket", "targets",
+        *[F.last(f"__last_{i}", ignorenulls=True).over(earlier).alias(f"__carry_{i}") for i in range(most)],
     )
-    return joined.select(
-        *SLOT_KEY,
-        "pair_ord",
-        "sample_seq",
-        "dev_name",
-        "actual",
-        "target",
+    upto = Window.partitionBy(*SLOT_KEY, "__bucket").orderBy("sample_seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    latest = [F.coalesce(F.last(reading(i), ignorenulls=True).over(upto), F.col(f"__carry_{i}")) for i in range(most)]
+    filled = bucketed.join(carried, [*SLOT_KEY, "__bucket"], "left").withColumn("__latest", F.array(*latest))
+    return filled.select(
+        *aligned.columns,
+        F.map_from_arrays("targets", F.slice("__latest", F.lit(1), F.size("targets"))).alias("setpoints"),
+    )
+
+
+def fill_targets(rounds: DataFrame) -> DataFrame:
+    """Every named target channel of a slot at every round of the slot, carried forward.
+
+    ``rounds`` comes from :func:`fill_setpoints`.  ``value`` is the round's own cell (or NULL);
+    ``filled`` the latest value at or before the round, NULL before the first one.
+    """
+    long = rounds.select(*SLOT_KEY, "sample_seq", "cells", F.explode("setpoints").alias("channel", "filled"))
+    return long.select(
+        *SLOT_KEY, "channel.func", "channel.tp", "sample_seq", F.col("cells")[F.col("channel")].alias("value"), "filled"
+    )
+
+
+def _channel(prefix: str) -> Column:
+    return F.struct(F.col(f"{prefix}_func").alias("func"), F.col(f"{prefix}_tp").alias("tp"))
+
+
+def deviations(rounds: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair and round of its slot: actual cell, filled target and their difference."""
+    found = (
+        rounds.join(pairs, SLOT_KEY)
+        .withColumn("actual", F.col("cells")[_channel("actual")])
+        .withColumn("target", F.col("setpoints")[_channel("target")])
+    )
+    return found.select(
+        *SLOT_KEY, "pair_ord", "sample_seq", "dev_name", "actual", "target",
         (F.col("actual") - F.col("target")).alias("deviation"),
-        "actual_func",
-        "actual_tp",
-        "target_func",
-        "target_tp",
+        "actual_func", "actual_tp", "target_func", "target_tp",
     )
 
 
-def wide_cells(
-    cells: DataFrame,
-    layouts: DataFrame,
-    filled: DataFrame,
-    devs: DataFrame,
-    uptime: DataFrame,
-) -> DataFrame:
-    """Every non-NULL cell of every slot's training table, in long form.
+def _table_columns(layouts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per slot, the columns of its training table with the channels they are made from, by position.
 
-    Channel columns hold the pivot cell, or the carried-forward value for target
-    channels; deviation columns the deviation; ``uptime_avg`` the mean uptime.
     Slots whose layout has a name clash are left out.
     """
     clashing = column_name_conflicts(layouts).select(*SLOT_KEY).distinct()
-    ok_layouts = layouts.join(clashing, SLOT_KEY, "left_anti")
-    chan_layout = ok_layouts.filter(F.col("kind") == "channel").select(*SERIES_KEY, "pos", "column_name")
-    filled_keys = layouts.filter((F.col("kind") == "channel") & (F.col("role") == "target")).select(*SERIES_KEY)
-    plain = cells.join(filled_keys, SERIES_KEY, "left_anti").select(*CELL_KEY, "value")
-    carried = filled.filter(F.col("filled").isNotNull()).select(*CELL_KEY, F.col("filled").alias("value"))
-    channel_cells = plain.unionByName(carried).join(chan_layout, SERIES_KEY).select(
-        *SLOT_KEY, "sample_seq", "pos", "column_name", "value"
-    )
-    dev_layout = ok_layouts.filter(F.col("kind") == "deviation").select(*SLOT_KEY, "pair_ord", "pos", "column_name")
-    dev_cells = (
-        devs.filter(F.col("deviation").isNotNull())
-        .join(dev_layout, [*SLOT_KEY, "pair_ord"])
-        .select(*SLOT_KEY, "sample_seq", "pos", "column_name", F.col("deviation").alias("value"))
-    )
-    time_layout = ok_layouts.filter(F.col("kind") == "time").select(*SLOT_KEY, "pos", "column_name")
-    time_cells = (
-        uptime.filter(F.col("uptime_avg").isNotNull())
-        .join(time_layout, SLOT_KEY)
-        .select(*SLOT_KEY, "sample_seq", "pos", "column_name", F.col("uptime_avg").alias("value"))
-    )
-    out = channel_cells.unionByName(dev_cells).unionByName(time_cells)
-    return out.select(
-        *SLOT_KEY, "sample_seq", F.col("pos").cast("int").alias("column_pos"), "column_name", "value"
+    sources = pairs.select(*SLOT_KEY, "pair_ord", _channel("actual").alias("actual"), _channel("target").alias("target"))
+    columns = layouts.join(clashing, SLOT_KEY, "left_anti").filter(F.col("kind").isin("channel", "deviation", "time"))
+    column = F.struct(
+        F.col("pos").cast("int").alias("column_pos"), "column_name", "kind",
+        (F.coalesce("role", F.lit("")) == "target").alias("carried"),
+        F.struct("func", "tp").alias("channel"), "actual", "target",
     )
+    return columns.join(sources, [*SLOT_KEY, "pair_ord"], "left").groupBy(*SLOT_KEY).agg(
+        F.array_sort(F.collect_list(column)).alias("columns")
+    )
+
+
+def _channel_cell(column: Column) -> Column:
+    return F.when(column["carried"], F.col("setpoints")[column["channel"]]).otherwise(F.col("cells")[column["channel"]])
+
+
+def table_rows(rounds: DataFrame, layouts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row per slot and round of the training tables, with its non-NULL cells in ``row``, by position.
+
+    Channel columns hold the round's own cell, or the carried-forward value for target channels;
+    deviation columns the deviation; ``uptime_avg`` the mean uptime.  Slots whose layout has a name
+    clash are left out.
+    """
+
+    def cell(c: Column) -> Column:
+        deviation = F.col("cells")[c["actual"]] - F.col("setpoints")[c["target"]]
+        value = (
+            F.when(c["kind"] == "channel", _channel_cell(c)).when(c["kind"] == "deviation", deviation)
+            .otherwise(F.col("uptime_avg"))
+        )
+        return F.struct(c["column_pos"].alias("column_pos"), c["column_name"].alias("column_name"), value.alias("value"))
+
+    row = F.filter(F.transform("columns", cell), lambda c: c["value"].isNotNull())
+    return rounds.join(_table_columns(layouts, pairs), SLOT_KEY).select(*SLOT_KEY, "sample_seq", row.alias("row"))
+
+
+def wide_cells(rounds: DataFrame, layouts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every non-NULL cell of every slot's training table, in long form; see :func:`table_rows`."""
+    return table_rows(rounds, layouts, pairs).select(*SLOT_KEY, "sample_seq", F.inline("row"))
+
+
+def trace_cells(readings: DataFrame, labels: DataFrame, layouts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The log line behind every channel cell of the training tables, and both lines behind every deviation.
+
+    ``part`` is ``value`` for a channel cell, ``actual`` or ``target`` for a deviation.  ``read_seq``
+    is the round in which the reading was taken and ``age`` how many rounds ago that was, which
+    tells how stale a carried-forward setpoint is.
+    """
+    rows = with_file_order(readings.filter(F.col("sample_seq").isNotNull()))
+    reading = F.struct("source_file", "line_no", F.col("sample_seq").alias("read_seq"), F.col("val_float").alias("read_value"))
+    first = rows.withColumn("__reading", reading).groupBy(*CELL_KEY).agg(F.min_by("__reading", "__order").alias("value"))
+    aligned = materialize(align_rounds(first, sample_uptime(readings)))
+    rounds = fill_setpoints(aligned, labels)
+
+    def parts(c: Column) -> Column:
+        def part(name: str, value: Column, used: Column) -> Column:
+            return F.struct(
+                c["column_pos"].alias("column_pos"), c["column_name"].alias("column_name"), F.lit(name).alias("part"),
+                value.alias("value"), used.alias("used"),
+            )
+
+        own, actual, target = _channel_cell(c), F.col("cells")[c["actual"]], F.col("setpoints")[c["target"]]
+        deviation = actual["read_value"] - target["read_value"]
+        return F.when(c["kind"] == "channel", F.array(part("value", own["read_value"], own))).otherwise(
+            F.array(part("actual", deviation, actual), part("target", deviation, target))
+        )
+
+    traced = F.flatten(F.transform(F.filter("columns", lambda c: c["kind"] != "time"), parts))
+    cells = rounds.join(_table_columns(layouts, pairs), SLOT_KEY).select(*SLOT_KEY, "sample_seq", F.inline(traced))
+    return cells.filter(F.col("value").isNotNull()).select(
+        *SLOT_KEY, "sample_seq", "column_pos", "column_name", "part", "value", "used.source_file", "used.line_no",
+        "used.read_seq", "used.read_value", (F.col("sample_seq") - F.col("used.read_seq")).alias("age"),
+    )
+
+
+def column_correlation(table: DataFrame) -> DataFrame:
+    """Pearson's correlation of every two columns of a slot over the rounds in which both have a value.
+
+    ``table`` comes from :func:`table_rows`.  NaN is no value.  Pairs with fewer than two common
+    rounds are left out; ``corr`` is NULL if a column is constant or infinite somewhere in them.
+    Every column is first moved and scaled to 0 to 1, so neither large offsets nor extreme units
+    cost precision.
+    """
+    rows = table.withColumn("row", F.filter("row", lambda c: ~F.isnan(c["value"])))
+    infinite = F.lit(float("inf"))
+    finite = F.when(F.abs("value") < infinite, F.col("value") / 4)
+    ranges = rows.select(*SLOT_KEY, F.inline("row")).groupBy(*SLOT_KEY, "column_pos").agg(
+        F.min(finite).alias("low"), F.max(finite).alias("high")
+    )
+    scales = ranges.groupBy(*SLOT_KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("column_pos", F.struct("low", "high")))).alias("scales")
+    )
+
+    def scaled(c: Column) -> Column:
+        scale = F.col("scales")[c["column_pos"]]
+        return F.when(scale["high"] > scale["low"], (c["value"] / 4 - scale["low"]) / (scale["high"] - scale["low"])).otherwise(
+            c["value"] / 4
+        )
+
+    def column(c: Column) -> Column:
+        return F.struct(c["column_pos"].alias("pos"), c["column_name"].alias("name"), scaled(c).alias("value"))
+
+    pairs = F.flatten(
+        F.transform(
+            "row", lambda a, i: F.transform(F.slice("row", i + 2, F.size("row")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+        )
+    )
+    both = (
+        rows.join(scales, SLOT_KEY).withColumn("row", F.transform("row", column))
+        .select(*SLOT_KEY, F.inline(pairs))
+        .select(*SLOT_KEY, *[F.col(f"{side}.{part}").alias(f"{part}_{side}") for part in ("pos", "name", "value") for side in "ab"])
+    )
+    varies = [
+        (F.min(f"value_{side}") < F.max(f"value_{side}")) & (F.max(F.abs(f"value_{side}")) < infinite) for side in "ab"
+    ]
+    corr = F.try_divide(F.covar_pop("value_a", "value_b"), F.stddev_pop("value_a") * F.stddev_pop("value_b"))
+    found = both.groupBy(*SLOT_KEY, "pos_a", "pos_b", "name_a", "name_b").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.when(varies[0] & varies[1], F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("corr"),
+    )
+    return found.filter(F.col("n") >= 2).select(*SLOT_KEY, "pos_a", "pos_b", "name_a", "name_b", "n", "corr")
 
 
 def merged_layouts(layouts: DataFrame, devices: DataFrame) -> DataFrame:

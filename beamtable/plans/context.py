@@ -140,23 +140,24 @@ class Telemetry:
             "layouts", saved, lambda s: wide.slot_layouts(self.channels, s, self.pairs(saved), self.uptime)
         )
 
+    @cached_property
+    def aligned(self) -> DataFrame:
+        return materialize(wide.align_rounds(self.cells, self.uptime))
+
+    def filled_rounds(self, saved: DataFrame | None = None) -> DataFrame:
+        """One row per slot and round, with all its cells and the setpoints in force."""
+        return self._labelled("rounds", saved, lambda s: wide.fill_setpoints(self.aligned, self.labels(saved)))
+
     def filled(self, saved: DataFrame | None = None) -> DataFrame:
-        return self._labelled(
-            "filled", saved, lambda s: wide.fill_targets(self.cells, self.rounds, self.labels(saved))
-        )
+        return wide.fill_targets(self.filled_rounds(saved))
 
     def deviations(self, saved: DataFrame | None = None) -> DataFrame:
-        return self._labelled(
-            "deviations",
-            saved,
-            lambda s: wide.deviations(self.cells, self.rounds, self.pairs(saved), self.filled(saved)),
-        )
+        return wide.deviations(self.filled_rounds(saved), self.pairs(saved))
+
+    def table_rows(self, saved: DataFrame | None = None) -> DataFrame:
+        return wide.table_rows(self.filled_rounds(saved), self.layouts(saved), self.pairs(saved))
 
     def wide(self, saved: DataFrame | None = None) -> DataFrame:
         return self._labelled(
-            "wide",
-            saved,
-            lambda s: wide.wide_cells(
-                self.cells, self.layouts(saved), self.filled(saved), self.deviations(saved), self.uptime
-            ),
+            "wide", saved, lambda s: wide.wide_cells(self.filled_rounds(saved), self.layouts(saved), self.pairs(saved))
         )

@@ -89,3 +89,14 @@ def pairing_review(spark: SparkSession, folder: str) -> DataFrame:
     """Setpoints that measured channels are compared with, against those their names ask for."""
     t = Telemetry.shared(spark, folder)
     return ops.pairing_review(t.labels(), t.pairs())
+
+
+def trace_training_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The log lines that every value of the training tables was made from."""
+    t = Telemetry.shared(spark, folder)
+    return ops.trace_cells(t.clean, t.labels(), t.layouts(), t.pairs())
+
+
+def training_column_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly the columns of each slot's training table move together, to find redundant features."""
+    return ops.column_correlation(Telemetry.shared(spark, folder).table_rows())

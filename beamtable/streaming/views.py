@@ -56,15 +56,13 @@ def slot_wide_cells(clean: DataFrame, edits: DataFrame) -> DataFrame:
         )
     )
     cells = materialize(wide.pivot_cells(clean))
-    rounds = materialize(wide.slot_rounds(cells))
     uptime = materialize(wide.sample_uptime(clean))
     channels = wide.aligned_channels(inventory)
     labels = materialize(wide.named_labels(channels, saved))
     pairs = materialize(wide.pair_channels(labels))
     layouts = materialize(wide.slot_layouts(channels, saved, pairs, uptime))
-    filled = materialize(wide.fill_targets(cells, rounds, labels))
-    devs = materialize(wide.deviations(cells, rounds, pairs, filled))
-    return wide.wide_cells(cells, layouts, filled, devs, uptime)
+    rounds = wide.fill_setpoints(materialize(wide.align_rounds(cells, uptime)), labels)
+    return wide.wide_cells(rounds, layouts, pairs)
 
 
 def update_wide(keeper: CleanTableKeeper, touched: DataFrame, edits: DataFrame) -> None:

@@ -131,6 +131,10 @@ def _slot(spark, labels, cells):
     return saved, cell_df, channels
 
 
+def _no_uptime(cells):
+    return cells.select("node_id", "slot", "sample_seq").distinct().withColumn("uptime_avg", F.lit(None).cast("double"))
+
+
 def test_fill_and_deviation_follow_the_latest_setpoint(spark):
     actual = [9.0, 11.0, 12.0, None, 19.0]
     target = [None, 10.0, None, 20.0, None]
@@ -140,9 +144,8 @@ def test_fill_and_deviation_follow_the_latest_setpoint(spark):
         spark, [("RPTCURR", 8, "C_ACTUAL", "mA", "actual"), ("RPTCURR", 14, "C_TARGET", "mA", "target")], cells
     )
     labels = wide.named_labels(channels, saved)
-    rounds = wide.slot_rounds(cell_df)
-    filled = wide.fill_targets(cell_df, rounds, labels)
-    devs = wide.deviations(cell_df, rounds, wide.pair_channels(labels), filled).orderBy("sample_seq").collect()
+    rounds = wide.fill_setpoints(wide.align_rounds(cell_df, _no_uptime(cell_df)), labels)
+    devs = wide.deviations(rounds, wide.pair_channels(labels)).orderBy("sample_seq").collect()
     assert [r.target for r in devs] == [None, 10.0, 10.0, 20.0, 20.0]
     assert [r.deviation for r in devs] == [None, 1.0, 2.0, None, -1.0]
     assert {r.dev_name for r in devs} == {"C_DEV_mA"}
@@ -163,7 +166,7 @@ def test_actual_without_actual_in_name_gets_its_own_deviation_column(spark):
     cells = [(1, "RPTCURR", 0, 5.0), (1, "RPTCURR", 14, 4.0)]
     saved, cell_df, channels = _slot(spark, labels_in, cells)
     pairs = wide.pair_channels(wide.named_labels(channels, saved))
-    uptime = cell_df.select("node_id", "slot", "sample_seq").distinct().withColumn("uptime_avg", F.lit(None).cast("double"))
+    uptime = _no_uptime(cell_df)
     layout = wide.slot_layouts(channels, saved, pairs, uptime).orderBy("pos").collect()
     assert [r.column_name for r in layout] == ["sample_seq", "node_id", "C_RAW_mA", "C_TARGET_mA", "C_RAW_DEV_mA", "PD_PWR_mW"]
 
@@ -177,13 +180,12 @@ def test_merge_is_an_outer_join_on_rounds(spark):
     channels = cells.select("node_id", "slot", "func", "tp").distinct()
     empty_saved = spark.createDataFrame([], "node_id long, slot long, func string, tp long, name string, unit string, "
                                             "role string, include_in_training boolean, ann_ord long, last_edit long")
-    rounds = wide.slot_rounds(cells)
-    uptime = rounds.withColumn("uptime_avg", F.lit(None).cast("double"))
+    uptime = _no_uptime(cells)
     labels = wide.named_labels(channels, empty_saved)
     pairs = wide.pair_channels(labels)
     layouts = wide.slot_layouts(channels, empty_saved, pairs, uptime)
-    filled = wide.fill_targets(cells, rounds, labels)
-    cells_long = wide.wide_cells(cells, layouts, filled, wide.deviations(cells, rounds, pairs, filled), uptime)
+    rounds = wide.fill_setpoints(wide.align_rounds(cells, uptime), labels)
+    cells_long = wide.wide_cells(rounds, layouts, pairs)
     devices = spark.createDataFrame([(1, "Laser")], "node_id long, device_type string")
     merged = wide.merged_cells(cells_long, wide.merged_layouts(layouts, devices)).collect()
     assert sorted({r.sample_seq for r in merged}) == [1, 2, 3]
