@@ -21,6 +21,7 @@ from beamtable.operators import devices as dev
 from beamtable.operators import ingest
 from beamtable.operators import legacy
 from beamtable.operators import quality
+from beamtable.operators import rounds
 from beamtable.operators import wide
 from beamtable.plans.context import Telemetry
 from beamtable.session import materialize, new_version, publish, published, stage
@@ -304,6 +305,14 @@ def legacy_to_training(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def recover_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean readings of all formats with a round wherever their node's uptime implies one, written as one table."""
+    rows = rounds.recover_rounds(legacy_to_training(spark, folder)).select(
+        "source_file", "line_no", "format", "sample_seq", "recovered", "node_id", "slot", "func", "tp", "val_float", "uptime"
+    )
+    return as_version(spark, "recover_rounds", folder, lambda out: write_table(rows, os.path.join(out, "clean_readings")))
+
+
 def with_bucket(readings: DataFrame, buckets: int = CLEAN_BUCKETS) -> DataFrame:
     """Storage bucket of a reading by its (node, slot): copies of a reading share a bucket."""
     return readings.withColumn("bucket", F.pmod(F.xxhash64("node_id", "slot"), F.lit(buckets)).cast("int"))
