@@ -4,6 +4,10 @@ Every window of ``WINDOW`` words is looked at by itself: it becomes an anchor wh
 hash of its inner runs of ``INNER`` words belongs to the first or the last of them.  That rule
 needs no neighbours, so the same passage gives the same anchors wherever it stands, and an edit
 disturbs only the anchors that touch it.
+
+Texts are compared by the positions of their anchors: an anchor counts together with the distance
+to the next one, and the second, third, ... time it stands in a text as often.  A passage matches
+wherever it has moved to, but matches a text that repeats it only once.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beamtable.llm.text import SPACE
+from beamtable.llm.text import SPACE, block_totals, join_totals
 
 WINDOW = 5
 INNER = 2
@@ -31,17 +35,53 @@ def _piece_hashes(text: Column) -> Column:
 def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Fingerprint several text columns; ``columns`` maps each to the prefix of its results.
 
-    For prefix ``p`` adds ``p_anchors``, the distinct hashes of the text's anchors in text order,
-    and ``p_positions``, the index of the first word of every anchor.  Texts with
-    words in which no window is an anchor, as all of fewer than ``WINDOW`` words, have one anchor,
-    the hash of the whole text's words; empty and NULL texts have none.  Equal texts have equal anchors.  Existing columns of these names are replaced.
+    For prefix ``p`` adds ``p_positions``, the index of the first word of every anchor, and
+    ``p_anchors``, one hash per anchor in text order, made from its words, the distance to the next
+    anchor and, where that has occurred before, how often.  Texts with words in which no window is
+    an anchor, as all of fewer than ``WINDOW`` words, have one anchor, the hash of the whole text's
+    words; empty and NULL texts have none.  Equal texts have equal anchors.  Existing columns of
+    these names are replaced.
     """
+    prefixes = list(columns.values())
     df = docs.withColumns({f"__h_{p}": _piece_hashes(F.coalesce(F.col(c), F.lit(""))) for c, p in columns.items()})
-    df = df.withColumns({f"__s_{p}": _inner_hashes(f"__h_{p}") for p in columns.values()})
-    df = df.withColumns({f"{p}_positions": _closed(f"__s_{p}") for p in columns.values()})
-    return df.withColumns({f"{p}_anchors": _anchors(f"__h_{p}", f"{p}_positions") for p in columns.values()}).drop(
-        *[f"__{part}_{p}" for part in "hs" for p in columns.values()]
-    )
+    df = df.withColumns({f"__s_{p}": _inner_hashes(f"__h_{p}") for p in prefixes})
+    df = df.withColumns({f"{p}_positions": _closed(f"__s_{p}") for p in prefixes})
+    df = df.withColumns({f"__a_{p}": _anchors(f"__h_{p}", f"{p}_positions") for p in prefixes})
+    df = df.withColumns({f"__r_{p}": _sorted_if_repeated(f"__a_{p}") for p in prefixes})
+    df = df.withColumns({f"__b_{p}": _run_blocks(f"__r_{p}") for p in prefixes})
+    df = df.withColumns({f"__n_{p}": F.when(F.col(f"__b_{p}").isNotNull(), join_totals(F.col(f"__b_{p}"))) for p in prefixes})
+    df = df.withColumns({f"__f_{p}": _run_starts(f"__r_{p}") for p in prefixes})
+    df = df.withColumns({f"{p}_anchors": F.coalesce(_numbered(p), F.col(f"__a_{p}")) for p in prefixes})
+    return df.drop(*[f"__{part}_{p}" for part in "hsarbnf" for p in prefixes])
+
+
+def _sorted_if_repeated(anchors: str) -> Column:
+    """Anchors with their places, equal ones side by side; NULL if all differ, as in most texts."""
+    placed = F.transform(anchors, lambda a, i: F.struct(a.alias("anchor"), i.alias("at")))
+    return F.when(F.size(F.array_distinct(anchors)) < F.size(anchors), F.array_sort(placed))
+
+
+def _new(runs: str, x: Column, i: Column) -> Column:
+    """Whether ``x``, element ``i`` of the sorted anchors, differs from the one before it."""
+    return (i == 0) | (x["anchor"] != F.get(runs, i - 1)["anchor"])
+
+
+def _run_blocks(runs: str) -> Column:
+    flags = F.transform(runs, lambda x, i: F.when(_new(runs, x, i), 1).otherwise(0).cast("bigint"))
+    return F.when(F.col(runs).isNotNull(), block_totals(flags))
+
+
+def _run_starts(runs: str) -> Column:
+    return F.array_compact(F.transform(runs, lambda x, i: F.when(_new(runs, x, i), i)))
+
+
+def _numbered(prefix: str) -> Column:
+    """Anchors in text order, later copies hashed with the number of copies before them."""
+    def number(x: Column, i: Column) -> Column:
+        copies = i - F.get(f"__f_{prefix}", (F.get(f"__n_{prefix}", i) - 1).cast("int"))
+        return F.struct(x["at"].alias("at"), F.when(copies == 0, x["anchor"]).otherwise(F.xxhash64(x["anchor"], copies)).alias("anchor"))
+
+    return F.transform(F.array_sort(F.transform(f"__r_{prefix}", number)), lambda x: x["anchor"])
 
 
 def _inner_hashes(hashes: str) -> Column:
@@ -63,10 +103,11 @@ def _closed(inner: str) -> Column:
 
 def _anchors(hashes: str, positions: str) -> Column:
     whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(F.col(hashes)))).otherwise(F.array().cast("array<bigint>"))
-    return F.when(
-        F.size(positions) > 0,
-        F.array_distinct(F.transform(positions, lambda at: F.xxhash64(*[F.get(hashes, at + k) for k in range(WINDOW)]))),
-    ).otherwise(whole)
+
+    def anchor(at: Column, i: Column) -> Column:
+        return F.xxhash64(*[F.get(hashes, at + k) for k in range(WINDOW)], F.get(positions, i + 1) - at)
+
+    return F.when(F.size(positions) > 0, F.transform(positions, anchor)).otherwise(whole)
 
 
 def fingerprint_text(anchors: Column) -> Column:

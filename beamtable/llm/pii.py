@@ -4,7 +4,8 @@ Each kind of personal data has a pattern that proposes spans, a validator (part
 counts, the Luhn or the mod-97 checksum) and a score.  Words just before a span, such as "call"
 or "ssn", raise the score; a span is reported when its score reaches ``MIN_SCORE``.  Emails, IP
 addresses, payment cards and international phone numbers that pass their validator are always
-reported; national phone numbers and social security numbers only beside such a word.
+reported; national phone numbers, social security numbers and secrets such as access tokens only
+beside such a word.
 
 Everything runs as column expressions: no shuffle, no Python on the executors, and time linear
 in the text.  Patterns use possessive quantifiers and start only at the edge of a run, so long
@@ -69,6 +70,11 @@ def _card_valid(value: Column) -> Column:
     return F.when(F.length(digits).between(12, 19), luhn_valid(digits)).otherwise(False)
 
 
+def _looks_random(value: Column) -> Column:
+    """Whether a run of characters mixes letters and digits as keys and tokens do, unlike words and names."""
+    return value.rlike("[0-9].*[0-9]") & value.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(value, ""))) >= 8)
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
@@ -111,6 +117,12 @@ KINDS = (
         "ssn", "[0-9]-[0-9]", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
         lambda v: F.lit(True), 0.3, "ssn|social security",
     ),
+    # A key or token that is assigned or shown right after its name.
+    Kind(
+        "secret", "[A-Za-z0-9_+/=-]{20}", r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/-]{20,}+=*+",
+        _looks_random, 0.3,
+        r"(?:token|secret|passw(?:or)?d|credential|(?:api|access|private|auth)[ _-]?key)[a-z_]{0,8}[\"'\s:=>]{1,8}(?:bearer )?$",
+    ),
 )
 #: Kinds reported whenever their validator accepts them.
 BASE_KINDS = ("email", "ip", "card", "phone")

@@ -52,6 +52,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def _guests(docs: DataFrame) -> DataFrame:
     """The first document of each run of ids, sent to the run before it (that of the first: to the last)."""
+    docs = docs.filter(F.col("doc_id").isNotNull())
     firsts = docs.groupBy("run").agg(F.min("doc_id").alias("first_id"))
     ranked = rank_keys(firsts, "run")
     runs = ranked.count()
@@ -67,22 +68,25 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy whose second half comes from the next document.
 
     Likeness to the edited copy shows how a fingerprint survives edits, likeness to the next
-    document how it tells texts apart.  Texts travel once, in runs of neighbouring ids.
+    document how it tells texts apart.  Texts travel once, in runs of neighbouring ids.  Documents
+    that share an id follow each other by length; one without an id has no next document, so its
+    edited text is its first half and ``near_next`` is NULL.
     """
-    docs = _table(spark, folder, "documents").select(
-        F.shiftright("doc_id", IDS_TOGETHER.bit_length() - 1).alias("run"), "doc_id",
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
+    text = F.coalesce("text", F.lit(""))
+    run = F.coalesce(F.shiftright("doc_id", IDS_TOGETHER.bit_length() - 1), F.xxhash64(text))
+    docs = _table(spark, folder, "documents").select(run.alias("run"), "doc_id", text.alias("text"))
     both = docs.withColumn("guest", F.lit(0)).unionByName(_guests(docs))
-    following = Window.partitionBy("run").orderBy("guest", "doc_id")
-    df = both.withColumn("next", F.lead("text").over(following)).withColumn("n_chars", F.length("text").cast("bigint"))
+    both = both.withColumn("n_chars", F.length("text").cast("bigint")).withColumn("tie", F.xxhash64("text"))
+    following = Window.partitionBy("run").orderBy("guest", "doc_id", "n_chars", "tie")
+    has_next = F.col("doc_id").isNotNull()
+    df = both.withColumn("next", F.when(has_next, F.lead("text").over(following)))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     df = df.withColumn(
         "edited",
         F.concat(F.left("text", F.col("n_chars").cast("int") - half), F.left(F.coalesce("next", F.lit("")), half)),
     ).drop("next")
     df = fingerprints.add_fingerprints(df, {"text": "own"}).drop("text", "own_positions")
-    df = df.withColumn("next_anchors", F.lead("own_anchors").over(following)).where("guest = 0")
+    df = df.withColumn("next_anchors", F.when(has_next, F.lead("own_anchors").over(following))).where("guest = 0")
     df = fingerprints.add_fingerprints(df, {"edited": "edited"})
     return df.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),

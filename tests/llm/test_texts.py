@@ -13,7 +13,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
 
-from beamtable.llm import byte_bpe, fingerprints, pii, quality, token_counts
+from beamtable.llm import byte_bpe, fingerprints, pii, quality, queries, token_counts
 
 # Made-up texts with made-up personal data.
 TEXTS = [
@@ -160,6 +160,43 @@ def test_different_texts_of_few_words_have_different_fingerprints(spark):
     assert all(found) and len(set(found)) == len(rows)
 
 
+def test_secrets_are_found_right_after_their_name(spark):
+    # Made-up keys and tokens.
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    texts = [
+        f'token = "{key}"', f"api_key: {key}==, more", f"Authorization token: Bearer {key}",
+        f"commit {key} fixes the token", "token internationalization_of_names", "secret 00000000000000000000000000",
+    ]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    masked = [r.text for r in pii.mask_personal_data(docs).collect()]
+    assert masked[:3] == ['token = "<secret>"', "api_key: <secret>, more", "Authorization token: Bearer <secret>"]
+    assert masked[3:] == texts[3:]
+
+
+def test_a_repeated_passage_counts_as_often_as_it_occurs(spark):
+    passage = " ".join(f"w{i * i % 89}x{i}" for i in range(120))
+    rows = [(passage, " ".join([passage] * n)) for n in (1, 2, 10)]
+    df = fingerprints.add_fingerprints(spark.createDataFrame(rows, "a string, b string"), {"a": "a", "b": "b"})
+    got = df.select(fingerprints.likeness(F.col("a_anchors"), F.col("b_anchors")).alias("like"), "b_anchors", "b_positions").collect()
+    assert got[0].like == 1.0 and 0.4 < got[1].like < 0.6 and 0.05 < got[2].like < 0.15
+    assert all(len(set(r.b_anchors)) == len(r.b_positions) for r in got)
+
+
+def test_fingerprints_query_edits_each_text_with_the_next_one(spark, scratch):
+    texts = [(5, "five " * 9), (130, "a\U0001f600b c d e"), (131, None), (131, "same id"), (900, "the last one is odd"), (None, "no id here"), (None, "nor here")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = queries.document_fingerprints(spark, scratch).collect()
+    ordered = sorted(((i, t or "") for i, t in texts if i is not None), key=lambda d: (d[0], len(d[1])))
+    expected = []
+    for (i, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        half = len(text) // 2
+        expected.append((i, len(text), text[: len(text) - half] + following[:half]))
+    expected += [(None, len(t), t[: len(t) - len(t) // 2]) for i, t in texts if i is None]
+    digests = Counter((i, n, hashlib.sha256(t.encode()).hexdigest()) for i, n, t in expected)
+    assert Counter((r.doc_id, r.n_chars, r.edited_sha256) for r in got) == digests
+    assert all((r.near_next is None) == (r.doc_id is None) for r in got)
+
+
 def test_anchors_are_closed_syncmers(spark):
     text = " ".join(f"w{i * 7919 % 61}" for i in range(200))
     df = fingerprints.add_fingerprints(spark.createDataFrame([(text,)], "text string"), {"text": "t"})
