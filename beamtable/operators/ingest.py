@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamtable.functions.parse import (
@@ -33,13 +33,13 @@ from beamtable.functions.parse import (
 )
 from beamtable.operators.ordering import (
     file_ranks,
-    number_rows,
     pack_order,
     packed_line,
     packed_rank,
     total_before,
     with_file_order,
 )
+from beamtable.session import materialize
 from beamtable.sources.deliveries import header_audit, is_csv_name
 from beamtable.sources.tables import LINE_TEXT_COLUMNS
 
@@ -75,10 +75,17 @@ LINE_BUCKET = 1 << 16
 def lines_once(lines: DataFrame) -> DataFrame:
     """Lines of ``.csv`` files, one per ``(source_file, line_no)``: a re-delivered file counts once.
 
-    Copies of a line are equal in every cell, so whole rows are compared: that hashes them once
-    instead of sorting all raw text by key.
+    Copies of a line are equal in every cell.  File names and line numbers alone tell which blocks of a
+    file hold copies; only the text of these blocks is shuffled and compared.
     """
-    return lines.filter(is_csv_name(F.col("source_file"))).distinct()
+    rows = lines.filter(is_csv_name(F.col("source_file"))).withColumn(
+        "__block", F.coalesce(F.floor(F.col("line_no") / LINE_BUCKET), F.lit(-1))
+    )
+    repeated = rows.groupBy("source_file", "__block", "line_no").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
+    blocks = materialize(repeated.select("source_file", "__block").distinct())
+    single = rows.join(blocks, ["source_file", "__block"], "left_anti")
+    compared = rows.join(blocks, ["source_file", "__block"], "left_semi").distinct()
+    return single.unionByName(compared).drop("__block")
 
 
 def raw_readings(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -89,11 +96,12 @@ def raw_readings(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     ``(source_file, line_no)``; ``delivered_at`` is the file's first delivery.
     """
     audit = header_audit(deliveries).select("source_file", F.col("first_delivered_at").alias("delivered_at"))
-    once = lines_once(lines)
-    in_file = number_rows(once, ["source_file"], [F.col("line_no")], F.floor(F.col("line_no") / LINE_BUCKET), "__nth")
-    sizes = once.groupBy("source_file").agg(F.count(F.lit(1)).alias("__n"))
-    starts = total_before(sizes, "source_file", F.col("__n"), "__earlier").drop("__n")
-    numbered = in_file.join(starts, "source_file").withColumn("row_ord", F.col("__earlier") + F.col("__nth"))
+    block = ["source_file", "__block"]
+    once = lines_once(lines).withColumn("__block", F.floor(F.col("line_no") / LINE_BUCKET))
+    sizes = once.groupBy(*block).agg(F.count(F.lit(1)).alias("__n")).withColumn("__place", F.struct(*block))
+    starts = total_before(sizes, "__place", F.col("__n"), "__earlier").select(*block, "__earlier")
+    within = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
+    numbered = once.withColumn("__nth", within).join(starts, block).withColumn("row_ord", F.col("__earlier") + F.col("__nth"))
     return numbered.join(audit, "source_file", "left").select(
         "source_file", "line_no", "row_ord", "delivered_at", *LINE_TEXT_COLUMNS
     )

@@ -12,7 +12,6 @@ and the result equals the single-window answer exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,7 +59,9 @@ def number_rows(
     before = Window.partitionBy(*parts).orderBy(F.col("__bucket").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.select(*parts, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    offsets = materialize(
+        counts.select(*parts, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    )
     joined = null_safe_join(b, offsets, [*parts, "__bucket"])
     within = Window.partitionBy(*parts, "__bucket").orderBy(*order_by)
     return joined.withColumn(name, (F.row_number().over(within) + F.col("__offset")).cast("bigint")).drop(
@@ -106,34 +107,39 @@ def forward_fill(
     ).drop("__bucket", "__carry")
 
 
-# Lines a file can hold in a packed file order: any non-negative long.
-_LINES = 10**19
+# Bits of a packed file order that hold the line number; the others hold the file's rank.
+_LINE_BITS = 36
 
 
 def pack_order(file_rank: Column, line_no: Column) -> Column:
     """A number that sorts like ``(file_rank, line_no)``.
 
     Aggregates that pick the first line in file order then stay hash aggregates; a struct or a
-    string as key would sort every row.
+    string as key would sort every row, and decimals take several times as long.  There is room for
+    134 million files of 68 billion lines; beyond that the query fails.
     """
-    return (file_rank.cast("decimal(18,0)") * F.lit(Decimal(_LINES)) + line_no).cast("decimal(38,0)")
+    packed = F.shiftleft(file_rank.cast("bigint"), _LINE_BITS) + line_no
+    too_large = (line_no < 0) | (line_no >= 1 << _LINE_BITS) | (file_rank >= 1 << (63 - _LINE_BITS))
+    return F.when(too_large, F.raise_error(F.lit("too many files or lines to put in order")).cast("bigint")).otherwise(packed)
 
 
 def packed_rank(order: str) -> Column:
     """The file rank in a column from :func:`pack_order`."""
-    return F.call_function("div", F.col(order), F.lit(Decimal(_LINES)))
+    return F.shiftright(order, _LINE_BITS)
 
 
 def packed_line(order: str) -> Column:
     """The line number in a column from :func:`pack_order`."""
-    return (F.col(order) % F.lit(Decimal(_LINES))).cast("bigint")
+    return F.col(order).bitwiseAND(F.lit((1 << _LINE_BITS) - 1))
 
 
 def total_before(df: DataFrame, order_col: str, value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows that come before a row by its unique ``order_col``.
 
     Rows are dealt out by range and summed up within each; only the ranges' totals, one row each, meet
-    in one task.  The dealt rows are kept, since another run may cut the ranges elsewhere.
+    in one task.  The dealt rows are kept, since another run may cut the ranges elsewhere.  So is the
+    result: Spark then knows its size and sends a small one to every task that joins it, where it would
+    otherwise shuffle the large side too.
     """
     ranged = materialize(df.repartitionByRange(order_col).withColumn("__range", F.spark_partition_id()))
 
@@ -144,7 +150,7 @@ def total_before(df: DataFrame, order_col: str, value: Column, name: str) -> Dat
     starts = ranges.select("__range", F.sum("__total").over(earlier(Window.orderBy("__range"))).alias("__start"))
     within = F.sum(value).over(earlier(Window.partitionBy("__range").orderBy(order_col)))
     zero = F.lit(0).cast("bigint")
-    return (
+    return materialize(
         ranged.withColumn("__within", within).join(starts, "__range")
         .withColumn(name, F.coalesce("__start", zero) + F.coalesce("__within", zero))
         .drop("__range", "__within", "__start")
