@@ -10,10 +10,10 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beamtable.functions.parse import clean_func, decode_binary32
+from beamtable.functions.parse import bits_to_float, clean_func, decode_binary32, hex_bits, parse_decimal
 from beamtable.operators.ingest import (
     REGISTER_GROUP,
     clean_readings,
@@ -23,6 +23,7 @@ from beamtable.operators.ingest import (
     recover_hex,
     valid_lines,
 )
+from beamtable.session import materialize
 from beamtable.sources.deliveries import header_audit, is_csv_name
 
 
@@ -118,20 +119,30 @@ def file_quality_report(lines: DataFrame, deliveries: DataFrame, clean: DataFram
 def recovered_values(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Lines of files whose values are rebuilt from hex, with the decoded value."""
     catalog = file_catalog(lines, deliveries)
-    once = lines.filter(is_csv_name(F.col("source_file"))).distinct()
-    typed = coerce(valid_lines(once, catalog), keep=["hex_recovered", "file_rank"]).filter("hex_recovered")
+    recovered = valid_lines(lines, catalog).filter("hex_recovered").distinct()
+    typed = coerce(recovered, keep=["hex_recovered", "file_rank"])
     return typed.select("source_file", "line_no", "val_hex", decode_binary32("val_hex").alias("val_float"))
 
 
 def hex_value_mismatch(lines: DataFrame, deliveries: DataFrame, tolerance: float = 1e-4) -> DataFrame:
-    """Typed lines whose decimal value and binary32 hex disagree beyond a relative tolerance."""
-    catalog = file_catalog(lines, deliveries)
-    once = lines.filter(is_csv_name(F.col("source_file"))).distinct()
-    typed = coerce(valid_lines(once, catalog)).withColumn("decoded", decode_binary32("val_hex"))
-    both = typed.filter(F.col("val_float").isNotNull() & F.col("decoded").isNotNull())
+    """Typed lines whose decimal value and binary32 hex disagree beyond a relative tolerance.
+
+    Each line is judged where it is read; only those that disagree are compared for copies.
+    """
+
+    def apart(value: Column, decoded: Column) -> Column:
+        bound = F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(value))
+        return F.coalesce(F.abs(value - decoded) > bound, F.lit(False))
+
+    audit = materialize(header_audit(deliveries).filter("valid").select("source_file"))
+    # As a lambda over one element, both cells are parsed once a line.
+    cells = F.array(F.struct(parse_decimal("val_float").alias("value"), hex_bits("val_hex").alias("bits")))
+    suspects = lines.filter(is_csv_name(F.col("source_file"))).join(audit, "source_file", "left_semi").filter(
+        F.exists(cells, lambda c: apart(c["value"], bits_to_float(c["bits"])))
+    )
+    both = coerce(suspects.distinct()).withColumn("decoded", decode_binary32("val_hex"))
     diff = F.col("val_float") - F.col("decoded")
-    bound = F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(F.col("val_float")))
-    return both.filter(F.abs(diff) > bound).select(
+    return both.select(
         "source_file", "line_no", "node_id", "slot", "func", "tp", "val_float", "val_hex", "decoded", diff.alias("diff")
     )
 
