@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from beamtable.operators.devices import SERIES_KEY, channel_code
 from beamtable.operators.ingest import REGISTER_GROUP
-from beamtable.operators.ordering import number_rows, with_file_order
+from beamtable.operators.ordering import file_ranks, number_rows, packed_line, packed_rank, with_file_order
 from beamtable.operators.wide import CELL_KEY
 
 # Seconds of uptime per ordering bucket of chart points.
@@ -234,10 +234,17 @@ def deduplicate_by_time(readings: DataFrame, keep: str = "first") -> DataFrame:
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
     cols = ["source_file", "line_no", "sample_seq", "node_id", "slot", "func", "tp", "val_float", "uptime"]
-    timed = with_file_order(readings.filter(F.col("uptime").isNotNull()))
-    pick = F.min if keep == "first" else F.max
-    chosen = timed.groupBy(*SERIES_KEY, "uptime").agg(pick("__order").alias("__order"))
-    kept = timed.join(chosen, [*SERIES_KEY, "uptime", "__order"], "left_semi")
+    timed = readings.filter(F.col("uptime").isNotNull())
+    ranks = file_ranks(timed)
+    first = keep == "first"
+    pick, pick_by = (F.min, F.min_by) if first else (F.max, F.max_by)
+    # Every value picked has a fixed width, so rows are hashed, not sorted, and shuffled once.
+    chosen = with_file_order(timed, ranks=ranks).groupBy(*SERIES_KEY, "uptime").agg(
+        pick("__order").alias("__order"), *[pick_by(c, "__order").alias(c) for c in ("sample_seq", "val_float")]
+    )
+    kept = chosen.withColumn("__file_rank", packed_rank("__order")).withColumn("line_no", packed_line("__order")).join(
+        ranks, "__file_rank"
+    )
     untimed = readings.filter(F.col("uptime").isNull()).select(*cols)
     return kept.select(*cols).unionByName(untimed)
 
