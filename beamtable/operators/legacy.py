@@ -18,10 +18,12 @@ from beamtable.operators.ingest import (
     deduplicate,
     drop_incomplete,
     file_catalog,
+    file_names,
     measurements_only,
     recover_hex,
     valid_lines,
 )
+from beamtable.session import materialize
 from beamtable.sources.deliveries import header_audit, is_csv_name
 
 LEGACY_COLUMNS = [
@@ -47,10 +49,11 @@ def upgrade_legacy(lines: DataFrame, deliveries: DataFrame, code_map: DataFrame)
     ``v2`` values follow the hex rule of current files; ``v1`` channels come from
     ``code_map`` by the integral value of ``tc`` (NULL when unmapped).
     """
-    audit = header_audit(deliveries).filter(F.col("format").isin("v1", "v2"))
-    once = lines.filter(is_csv_name(F.col("source_file"))).distinct()
+    audit = materialize(header_audit(deliveries).filter(F.col("format").isin("v1", "v2")))
+    old = lines.filter(is_csv_name(F.col("source_file"))).join(audit, "source_file", "left_semi")
+    once = materialize(old.distinct())
     has_value = once.groupBy("source_file").agg(F.max(parse_decimal("val_float").isNotNull()).alias("has_value"))
-    files = audit.join(has_value, "source_file", "left").select(
+    files = materialize(audit.join(has_value, "source_file", "left").select(
         "source_file",
         "format",
         (
@@ -58,7 +61,7 @@ def upgrade_legacy(lines: DataFrame, deliveries: DataFrame, code_map: DataFrame)
             & F.array_contains("header_names", "val_hex")
             & ~F.coalesce(F.col("has_value"), F.lit(False))
         ).alias("hex_recovered"),
-    )
+    ))
     rows = once.join(files, "source_file")
     uptime = parse_decimal("uptime")
     tc = parse_integral("tc")
@@ -94,14 +97,13 @@ def legacy_to_training(lines: DataFrame, deliveries: DataFrame, code_map: DataFr
     The union is cleaned by the same register, completeness and copy rules, so a
     legacy line that is an earlier copy of a current line replaces it.
     """
-    current = recover_hex(
-        coerce(valid_lines(lines, file_catalog(lines, deliveries)), keep=["hex_recovered", "file_rank"])
-    ).withColumn("format", F.lit("v3"))
-    legacy = upgrade_legacy(lines, deliveries, code_map)
-    both = current.select(*LEGACY_COLUMNS).unionByName(legacy.select(*LEGACY_COLUMNS))
-    kept = drop_incomplete(measurements_only(both))
-    cleaned = deduplicate(kept)
-    formats = header_audit(deliveries).select("source_file", "format")
+    catalog = file_catalog(lines, deliveries)
+    current = recover_hex(coerce(valid_lines(lines, catalog), keep=["hex_recovered", "file_rank"]))
+    legacy = upgrade_legacy(lines, deliveries, code_map).join(file_names(catalog), "source_file")
+    columns = [c for c in LEGACY_COLUMNS if c != "format"] + ["file_rank"]
+    kept = drop_incomplete(measurements_only(current.select(*columns).unionByName(legacy.select(*columns))))
+    cleaned = deduplicate(kept, files=file_names(catalog))
+    formats = catalog.select("source_file", "format")
     return cleaned.join(formats, "source_file").select(
         "source_file", "line_no", "format", "sample_seq", "node_id", "slot", "func", "tp", "val_float", "uptime"
     )
