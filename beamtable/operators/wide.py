@@ -330,8 +330,10 @@ def _table_columns(layouts: DataFrame, pairs: DataFrame) -> DataFrame:
         (F.coalesce("role", F.lit("")) == "target").alias("carried"),
         F.struct("func", "tp").alias("channel"), "actual", "target",
     )
-    return columns.join(sources, [*SLOT_KEY, "pair_ord"], "left").groupBy(*SLOT_KEY).agg(
-        F.array_sort(F.collect_list(column)).alias("columns")
+    return materialize(
+        columns.join(sources, [*SLOT_KEY, "pair_ord"], "left").groupBy(*SLOT_KEY).agg(
+            F.array_sort(F.collect_list(column)).alias("columns")
+        )
     )
 
 
@@ -520,7 +522,7 @@ def training_features(wide: DataFrame, layouts: DataFrame, saved: DataFrame) ->
     Deviations were computed before this filter, so they stay even when their
     actual or target channel is dropped.
     """
-    excluded = (
+    excluded = materialize(
         layouts.filter(F.col("kind") == "channel")
         .join(saved.filter(~F.col("include_in_training")).select(*SERIES_KEY), SERIES_KEY)
         .select(*SLOT_KEY, F.col("pos").alias("column_pos"))
