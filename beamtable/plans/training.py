@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beamtable.operators import wide as ops
 from beamtable.plans.context import Telemetry
+from beamtable.session import materialize
 
 
 def pivot_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +49,7 @@ def wide_table(spark: SparkSession, folder: str) -> DataFrame:
 def merge_slots(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-NULL cell of every device type's merged table, in long form."""
     t = Telemetry.shared(spark, folder)
-    return ops.merged_cells(t.wide(), ops.merged_layouts(t.layouts(), t.devices))
+    return ops.merged_cells(t.wide(), materialize(ops.merged_layouts(t.layouts(), t.devices)))
 
 
 def current_tracking_slice(spark: SparkSession, folder: str) -> DataFrame:
