@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from beamtable.functions.parse import parse_decimal
 from beamtable.operators import ingest
-from beamtable.session import path_exists
+from beamtable.session import materialize, path_exists
 from beamtable.sources.deliveries import header_audit, is_csv_name
 
 # Default bucket counts of the state tables.  A micro-batch rewrites every bucket it touches,
@@ -46,21 +46,21 @@ def slot_bucket(buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64("node_id", "slot"), F.lit(buckets)).cast("int")
 
 
-def replace_partitions(df: DataFrame, table: str, staging: str, touched: DataFrame) -> None:
-    """Replace the ``touched`` buckets of ``table`` by ``df`` (staged first, so ``df`` may read ``table``).
+def replace_partitions(df: DataFrame, table: str, touched: DataFrame, staging: str | None = None) -> None:
+    """Replace the ``touched`` buckets of ``table`` by ``df``.
 
+    If ``df`` reads ``table`` itself, name a ``staging`` folder: the rows are then written there first.
     A bucket that ends up empty must lose its old rows too, but an overwrite skips buckets without
     rows.  Every touched bucket therefore also gets one row that isn't ``live``; readers leave it out.
     """
     rows = df.withColumn("live", F.lit(True)).unionByName(
         touched.select("bucket", F.lit(False).alias("live")), allowMissingColumns=True
     )
-    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    staged = df.sparkSession.read.schema(rows.schema).parquet(staging)
-    (
-        staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(table)
-    )
+    rows = rows.repartition("bucket")
+    if staging:
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        rows = df.sparkSession.read.schema(rows.schema).parquet(staging)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 
 def read_live(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
@@ -128,10 +128,12 @@ class CleanTableKeeper:
             .where(~F.struct("valid", "hex_recovered").eqNullSafe(F.col("was")))
             .select("source_file")
         )
-        todo = stored.join(changed, "source_file", "left_semi").drop("batch_id")
+        changed = materialize(changed)
+        earlier = stored if batch is None else stored.filter(F.col("batch_id") < batch_id)
+        todo = earlier.join(changed, "source_file", "left_semi").drop("batch_id")
         if batch is not None:
             todo = todo.unionByName(spark.read.parquet(self.path(f"lines/batch_id={batch_id}")))
-        todo = todo.distinct().join(files, "source_file")
+        todo = ingest.lines_once(todo).join(files, "source_file")
         todo.where(~F.col("valid")).drop("valid", "hex_recovered").write.mode("overwrite").parquet(
             self.path(f"quarantine/batch_id={batch_id}")
         )
@@ -158,10 +160,11 @@ class CleanTableKeeper:
                 .join(changed, "source_file", "left_anti")
             )
             merged = kept.unionByName(fresh)
-        replace_partitions(merged, self.path("candidates"), self.path("staging/candidates"), touched)
+        staging = None if candidates is None else self.path("staging/candidates")
+        replace_partitions(merged, self.path("candidates"), touched, staging)
         cand = read_live(spark, self.path("candidates")).join(touched, "bucket", "left_semi")
         clean = ingest.deduplicate(cand.drop("bucket")).withColumn("bucket", self.bucket())
-        replace_partitions(clean, self.path("clean"), self.path("staging/clean"), touched)
+        replace_partitions(clean, self.path("clean"), touched)
         fresh.unpersist()
         return touched
 

@@ -32,15 +32,13 @@ WIDE_SCHEMA = "node_id bigint, slot bigint, sample_seq bigint, column_pos int, c
 def update_stats(keeper: CleanTableKeeper, touched: DataFrame) -> None:
     """Recompute per-series statistics of the touched buckets."""
     stats = series.series_moments(keeper.clean_in(touched).drop("bucket")).select(*STATS_COLUMNS)
-    replace_partitions(stats.withColumn("bucket", keeper.bucket()), keeper.path("stats"), keeper.path("staging/stats"), touched)
+    replace_partitions(stats.withColumn("bucket", keeper.bucket()), keeper.path("stats"), touched)
 
 
 def update_devices(keeper: CleanTableKeeper, touched: DataFrame, rules: DataFrame) -> None:
     """Refresh the series inventory of the touched buckets, then every device's type."""
     inventory = dev.channel_inventory(keeper.clean_in(touched).drop("bucket"))
-    replace_partitions(
-        inventory.withColumn("bucket", keeper.bucket()), keeper.path("inventory"), keeper.path("staging/inventory"), touched
-    )
+    replace_partitions(inventory.withColumn("bucket", keeper.bucket()), keeper.path("inventory"), touched)
     full = read_live(keeper.spark, keeper.path("inventory")).drop("bucket")
     devices = dev.discover_devices(full, rules)
     devices.write.mode("overwrite").parquet(keeper.path("staging/devices"))
@@ -68,7 +66,7 @@ def slot_wide_cells(clean: DataFrame, edits: DataFrame) -> DataFrame:
 def update_wide(keeper: CleanTableKeeper, touched: DataFrame, edits: DataFrame) -> None:
     """Recompute the training-table cells of the touched buckets' slots."""
     cells = slot_wide_cells(keeper.clean_in(touched).drop("bucket"), edits)
-    replace_partitions(cells.withColumn("bucket", keeper.bucket()), keeper.path("wide"), keeper.path("staging/wide"), touched)
+    replace_partitions(cells.withColumn("bucket", keeper.bucket()), keeper.path("wide"), touched)
 
 
 def merge_annotation_batch(current: DataFrame | None, edits: DataFrame, inventory: DataFrame) -> DataFrame:
