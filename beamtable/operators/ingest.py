@@ -201,16 +201,19 @@ def deduplicate(
     number and the aggregation stays hash-based.  Columns named in ``extra`` are compared as well.
     """
     data_columns = [*DATA_COLUMNS, *extra]
-    if with_copies:
-        readings = readings.distinct()
     if "file_rank" in readings.columns and files is not None:
-        aggs = [F.min(pack_order(F.col("file_rank"), F.col("line_no"))).alias("__key")]
+        keyed = readings.select(*data_columns, pack_order(F.col("file_rank"), F.col("line_no")).alias("__place"))
+        aggs = [F.min("__place").alias("__key")]
         if with_copies:
+            # Lines delivered again meet in the same task as the copies, so one shuffle serves both.
+            keyed = keyed.repartition(*data_columns).distinct()
             aggs.append(F.count(F.lit(1)).alias("copies"))
-        grouped = readings.groupBy(*data_columns).agg(*aggs)
+        grouped = keyed.groupBy(*data_columns).agg(*aggs)
         restored = grouped.withColumn("file_rank", packed_rank("__key")).join(files, "file_rank")
         cols = [F.col("source_file"), packed_line("__key").alias("line_no")]
     else:
+        if with_copies:
+            readings = readings.distinct()
         ranks = file_ranks(readings)
         ordered = with_file_order(readings, ranks=ranks)
         aggs = [F.min("__order").alias("__first")]

@@ -52,3 +52,16 @@ def test_readings_of_an_instant_are_chosen_without_a_join_of_readings(spark):
         chosen = series.deduplicate_by_time(readings, keep)
         assert [tuple(r) for r in chosen.collect()] == [row]
         assert "LeftSemi" not in _plan(chosen)
+
+
+def test_copies_are_counted_in_one_shuffle(spark):
+    def reading(name: str, line_no: int, sample_seq: int, rank: int) -> tuple:
+        return (name, line_no, sample_seq, 7, 0, "RPTCURR", 8, None, 0, 1.5, None, 5.0, rank)
+
+    rows = [reading("b.csv", 3, 1, 2), reading("a.csv", 5, 1, 1), reading("a.csv", 5, 1, 1), reading("a.csv", 6, 2, 1)]
+    readings = spark.createDataFrame(rows, f"{ingest.READING_SCHEMA}, file_rank bigint")
+    files = spark.createDataFrame([(1, "a.csv"), (2, "b.csv")], "file_rank bigint, source_file string")
+    found = ingest.deduplicate(readings, with_copies=True, files=files)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning(" in line and "sample_seq" in line for line in plan.splitlines()) == 1
+    assert sorted((r.source_file, r.line_no, r.copies) for r in found.collect()) == [("a.csv", 5, 2), ("a.csv", 6, 1)]
