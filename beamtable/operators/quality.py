@@ -27,13 +27,13 @@ from beamtable.session import materialize
 from beamtable.sources.deliveries import header_audit, is_csv_name
 
 
-def line_outcomes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+def line_outcomes(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """``source_file, line_no, outcome`` of every line of a valid file, lines delivered again counted once.
 
     ``outcome`` is ``register``, ``incomplete`` or ``candidate``.  Copies of a line are equal in every
     cell and so in outcome: these three columns are all that is shuffled.
     """
-    typed = recover_hex(coerce(valid_lines(lines, file_catalog(lines, deliveries)), keep=["hex_recovered"]))
+    typed = recover_hex(coerce(valid_lines(lines, catalog), keep=["hex_recovered"]))
     needed = [F.col(c).isNull() for c in ("node_id", "slot", "tp", "val_float")]
     outcome = (
         F.when(F.col("func") == REGISTER_GROUP, "register").when(reduce(or_, needed), "incomplete").otherwise("candidate")
@@ -81,19 +81,23 @@ def file_quality_report(lines: DataFrame, deliveries: DataFrame, clean: DataFram
     """
     clean = clean_readings(lines, deliveries) if clean is None else clean
     catalog = file_catalog(lines, deliveries)
-    line_counts = lines.groupBy("source_file").agg(F.count_distinct("line_no").cast("bigint").alias("lines"))
-    outcomes = line_outcomes(lines, deliveries)
+    outcomes = line_outcomes(lines, catalog)
+    # Lines of valid files are counted with their outcomes, so that only those of refused files are left.
+    valid = catalog.filter(F.col("valid") & is_csv_name(F.col("source_file"))).select("source_file")
+    refused = lines.select("source_file", "line_no").join(valid, "source_file", "left_anti")
+    refused = refused.groupBy("source_file").agg(F.count_distinct("line_no").alias("refused"))
 
     def number(outcome: str) -> F.Column:
         return F.count_if(F.col("outcome") == outcome).cast("bigint")
 
     stages = outcomes.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("read"),
         number("register").alias("register"), number("incomplete").alias("incomplete"), number("candidate").alias("candidates")
     )
     kept = clean.groupBy("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("kept"))
     joined = (
         catalog.select("source_file", "valid", "hex_recovered", F.col("deliveries").cast("bigint").alias("deliveries"))
-        .join(line_counts, "source_file", "left")
+        .join(refused, "source_file", "left")
         .join(stages, "source_file", "left")
         .join(kept, "source_file", "left")
     )
@@ -105,7 +109,7 @@ def file_quality_report(lines: DataFrame, deliveries: DataFrame, clean: DataFram
 
     return joined.select(
         "source_file",
-        F.coalesce(F.col("lines"), zero).alias("lines"),
+        F.coalesce("read", "refused", zero).alias("lines"),
         counted("register").alias("register"),
         counted("incomplete").alias("incomplete"),
         (counted("candidates") - counted("kept")).alias("duplicates"),

@@ -65,3 +65,15 @@ def test_copies_are_counted_in_one_shuffle(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert sum("Exchange hashpartitioning(" in line and "sample_seq" in line for line in plan.splitlines()) == 1
     assert sorted((r.source_file, r.line_no, r.copies) for r in found.collect()) == [("a.csv", 5, 2), ("a.csv", 6, 1)]
+
+
+def test_lines_of_a_report_are_counted_with_their_outcomes(spark):
+    lines = [_line(2, "1", ""), _line(2, "1", ""), _line(3, "", ""), _line(2, "1", "", "b.csv"), _line(2, "1", "", "b.csv")]
+    good, bad = "sample_seq,node_id,slot,func,tp,val_float", "sample_seq"
+    deliveries = spark.createDataFrame(
+        [(1, "a.csv", 1, good), (2, "b.csv", 1, bad), (3, "c.csv", 1, good)], "delivery_id bigint, source_file string, station_id bigint, header string"
+    ).withColumn("delivered_at", F.lit("2026-01-01").cast("timestamp"))
+    report = quality.file_quality_report(spark.createDataFrame(lines, LINE_SCHEMA), deliveries)
+    got = sorted((r.source_file, r.lines, r.incomplete, r.kept, r.rejected) for r in report.collect())
+    assert got == [("a.csv", 2, 1, 1, False), ("b.csv", 1, 0, 0, True), ("c.csv", 0, 0, 0, False)]
+    assert "LeftAnti" in _plan(report)
