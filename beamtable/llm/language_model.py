@@ -1,69 +1,86 @@
-"""Stupid-backoff scores of documents, computed with joins on count tables.
+"""Stupid-backoff scores of documents, computed from counts of words and word pairs.
 
 A word after another one scores the share of the first word's occurrences that the second follows.  A
 pair found nowhere else falls back to ``BACKOFF`` times the word's share of all words.  A document's own
 words are left out of all counts it is scored with: otherwise every pair would have been seen, and
 random words would look certain.
 
-Each text's pairs are counted in its own task.  Counts of words and pairs are tables partitioned by
-hash, joined to the pairs of every document and summed up per document, so no table has to fit one
-machine.  Frequent pairs are added up before they are shuffled, and adaptive execution splits their
-joins.
+Documents are dealt into groups of bounded size.  A group sends each of its distinct words and pairs once,
+as a 64-bit hash with a count, to the task that adds up this range of hashes over all groups.  The totals
+come back in the order they were asked for, so they travel without their hashes.  No table has to fit one
+machine, and a frequent pair costs one number per group, not one row per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BACKOFF = 0.4
 #: What a word counts that no other document has.
 UNSEEN_WORD = 0.5
-_FIELDS = ["base", "word", "n", "own_base", "own_word"]
-
-
-def _text_pairs(text: str) -> list[np.ndarray]:
-    """Distinct pairs of a text as columns: hashes of both words, occurrences, and those of each word."""
-    words = text.encode().split()  # at ASCII white space
-    distinct = {word: i for i, word in enumerate(dict.fromkeys(words))}
-    places = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64)
-    own = np.bincount(places, minlength=len(distinct))
-    pairs, n = np.unique(places[:-1] * len(distinct) + places[1:], return_counts=True)
-    base, word = np.divmod(pairs, max(len(distinct), 1))
-    return [hashes[base], hashes[word], n, own[base], own[word], hashes[places[:1]], own[places[:1]]]
-
-
-def word_pairs(text: Column) -> Column:
-    """An array of the distinct word pairs of ``text``: ``base``, ``word``, ``n``, ``own_base``, ``own_word``.
-
-    ``base`` and ``word`` are hashes, ``n`` counts the pair in this text and the others each word.  The
-    first word follows none: it comes once more with a NULL ``base``.  NULL counts as empty.
-    """
-
-    @F.arrow_udf("array<struct<base: bigint, word: bigint, n: bigint, own_base: bigint, own_word: bigint>>")
-    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            columns: list[list[np.ndarray]] = [[] for _ in _FIELDS]
-            missing, sizes = [np.zeros(0, bool)], [0]
-            for text in texts:
-                *pairs, first, own = _text_pairs(text.as_py())
-                one = np.ones(len(first), np.int64)
-                for column, rest, start in zip(columns, pairs, (one, first, one, one, own), strict=True):
-                    column += [start, rest]
-                missing += [one == 1, np.zeros(len(pairs[0]), bool)]
-                sizes.append(len(first) + len(pairs[0]))
-            flat = [np.concatenate([np.zeros(0, np.int64), *column]) for column in columns]
-            arrays = [pa.array(flat[0], mask=np.concatenate(missing)), *map(pa.array, flat[1:])]
-            offsets = pa.array(np.cumsum(sizes), pa.int32())
-            yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(arrays, names=_FIELDS))
-
-    return found(F.coalesce(text, F.lit("")))
+#: Bytes of text scored together in one task; larger groups repeat fewer counts but need more memory.
+GROUP_BYTES = 16 << 20
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+class _Grams:
+    """The words of some texts in order, and their distinct pairs and words with counts."""
+
+    def __init__(self, texts: pa.ChunkedArray):
+        places: defaultdict[bytes, int] = defaultdict(count().__next__)
+        found = [np.zeros(0, np.int64)]
+        for text in texts:
+            words = (text.as_py() or "").encode().split()  # at ASCII white space
+            found.append(np.fromiter(map(places.__getitem__, words), np.int64, len(words)))
+        self.sizes = np.array([len(words) for words in found[1:]], np.int64)
+        self.word = np.concatenate(found)
+        self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        #: Positions of words that follow another one in their text.
+        self.later = np.flatnonzero(self.doc[1:] == self.doc[:-1]) + 1
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
+        pairs = hashes[self.word[self.later - 1]] * _MIX + hashes[self.word[self.later]]
+        distinct, self.pair, together = np.unique(pairs, return_inverse=True, return_counts=True)
+        # All words together count under the hash 0.
+        keys = np.concatenate([distinct, hashes, np.zeros(1, np.uint64)])
+        counts = np.concatenate([together, np.bincount(self.word, minlength=len(places)), [len(self.word)]])
+        self.order = np.argsort(keys)
+        self.keys, self.counts = keys[self.order], counts[self.order]
+        self.n_pairs = len(distinct)
+
+    def own(self, doc: np.ndarray, gram: np.ndarray) -> np.ndarray:
+        """How often each position's word or pair occurs in its own text."""
+        _, at, n = np.unique(doc * (len(self.keys) + 1) + gram, return_inverse=True, return_counts=True)
+        return n[at]
+
+    def log_scores(self, sorted_totals: np.ndarray) -> np.ndarray:
+        """The score of every text, from the totals of all ``keys``."""
+        totals = np.empty_like(sorted_totals)
+        totals[self.order] = sorted_totals
+        elsewhere = totals[self.n_pairs : -1][self.word] - self.own(self.doc, self.word)
+        others = np.maximum(totals[-1] - self.sizes, 1)[self.doc]
+        parts = np.log(np.maximum(elsewhere, UNSEEN_WORD) * BACKOFF) - np.log(others)
+        together = totals[: self.n_pairs][self.pair] - self.own(self.doc[self.later], self.pair)
+        seen = together > 0
+        at = self.later[seen]
+        parts[at] = np.log(together[seen]) - np.log(elsewhere[at - 1])
+        return np.bincount(self.doc, parts, len(self.sizes))
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Replace each count by the sum over all groups of documents that have its key."""
+    keys, counts = (asked[name].combine_chunks() for name in ("__keys", "__counts"))
+    _, at = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+    sums = np.bincount(at, counts.flatten().to_numpy()).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(keys.value_lengths().to_numpy())])
+    totals = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(sums[at]))
+    return pa.table({"__group": asked["__group"], "__range": asked["__range"], "__totals": totals})
 
 
 def score_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -73,28 +90,34 @@ def score_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     without words have 0 words and NULL scores.  Every row is a document of its own, whether its key is
     missing or repeated; a repeated text is ordinary for the corpus, since its copies count.
     """
-    pairs = docs.select(word_pairs(F.col(text)).alias("__pairs")).select(F.inline("__pairs"))
-    words = pairs.groupBy("word").agg(F.sum("n").alias("__words"))
-    together = pairs.where("base is not null").groupBy("base", "word").agg(F.sum("n").alias("__together"))
-    total = words.agg(F.sum("__words")).first()[0] or 0
-
-    rows = docs.select(F.monotonically_increasing_id().alias("__row"), F.col(key).alias("__key"), word_pairs(F.col(text)).alias("__pairs"))
-    rows = rows.select("__row", "__key", F.inline_outer("__pairs"))
-    seen = F.coalesce(F.col("__together") > F.col("n"), F.lit(False))
-    rows = rows.join(together, ["base", "word"], "left").select(
-        "__row", "__key", "n", seen.alias("__seen"), (F.col("__together") - F.col("n")).alias("__others"),
-        F.when(seen, F.col("base")).otherwise(F.col("word")).alias("word"),
-        F.when(seen, F.col("own_base")).otherwise(F.col("own_word")).alias("__own"),
-    )
-    rows = rows.join(words, "word", "left")
-    elsewhere = F.col("__words") - F.col("__own")
-    part = F.when(F.col("__seen"), F.log("__others") - F.log(elsewhere)).otherwise(
-        F.log(F.greatest(elsewhere.cast("double"), F.lit(UNSEEN_WORD)) * BACKOFF)
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    groups = size // GROUP_BYTES + 1
+    dealt = docs.select(
+        F.pmod(F.xxhash64(key, text), F.lit(groups)).alias("__group"), F.col(key).alias("__key"), F.col(text).alias("__text")
     )
-    sums = rows.groupBy("__row").agg(
-        F.first("__key").alias(key), F.coalesce(F.sum("n"), F.lit(0)).alias("n_words"),
-        F.sum(part * F.col("n")).alias("__sum"), F.sum(F.when(~F.col("__seen"), F.col("n")).otherwise(0)).alias("__unseen"),
+    # As many ranges of hashes as groups, so that both kinds of tasks stay equally large.
+    bounds = np.array([(i << 64) // groups for i in range(1, groups)], np.uint64)
+
+    def ask(group: pa.Table) -> pa.Table:
+        grams = _Grams(group["__text"])
+        offsets = pa.array(np.concatenate([[0], np.searchsorted(grams.keys, bounds), [len(grams.keys)]]), pa.int32())
+        return pa.table({
+            "__group": pa.array([group["__group"][0].as_py()] * groups, pa.int64()),
+            "__range": pa.array(range(groups), pa.int64()),
+            "__keys": pa.ListArray.from_arrays(offsets, pa.array(grams.keys.view(np.int64))),
+            "__counts": pa.ListArray.from_arrays(offsets, pa.array(grams.counts)),
+        })
+
+    def score(group: pa.Table, answers: pa.Table) -> pa.Table:
+        grams = _Grams(group["__text"])
+        totals = answers.sort_by("__range")["__totals"].combine_chunks().flatten().to_numpy()
+        log_score = pa.array(grams.log_scores(totals), mask=grams.sizes == 0)
+        return pa.table({"__key": group["__key"], "n_words": pa.array(grams.sizes), "log_score": log_score})
+
+    asked = dealt.groupBy("__group").applyInArrow(ask, "__group long, __range long, __keys array<long>, __counts array<long>")
+    answers = asked.groupBy("__range").applyInArrow(_add_up, "__group long, __range long, __totals array<long>")
+    schema = dealt.select("__key", F.lit(0).cast("long").alias("n_words"), F.lit(None).cast("double").alias("log_score")).schema
+    scored = dealt.groupBy("__group").cogroup(answers.groupBy("__group")).applyInArrow(score, schema)
+    return scored.select(
+        F.col("__key").alias(key), "n_words", "log_score", (F.col("log_score") / F.col("n_words")).alias("mean_log_score")
     )
-    others = F.greatest(F.lit(total) - F.col("n_words"), F.lit(1))
-    log_score = F.when(F.col("n_words") > 0, F.col("__sum") - F.col("__unseen") * F.log(others))
-    return sums.select(key, "n_words", log_score.alias("log_score"), (log_score / F.col("n_words")).alias("mean_log_score"))

@@ -178,6 +178,18 @@ def test_backoff_scores_leave_out_the_text_itself(spark):
     assert language_model.score_documents(docs.limit(0)).collect() == []
 
 
+def test_scores_need_no_row_per_pair(spark, monkeypatch):
+    # Made-up texts, dealt into many groups: scores don't depend on how documents are dealt.
+    source = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(source.choices("abcdefgh", k=i))) for i in range(40)], "doc_id long, text string")
+    whole = language_model.score_documents(docs)
+    monkeypatch.setattr(language_model, "GROUP_BYTES", 100)
+    dealt = language_model.score_documents(docs)
+    assert "Generate" not in dealt._jdf.queryExecution().toString()
+    expected = {r.doc_id: r.log_score for r in whole.collect()}
+    assert {r.doc_id: r.log_score for r in dealt.collect()} == pytest.approx(expected)
+
+
 def test_random_words_score_below_ordinary_text(spark):
     source = random.Random(1)
     parts = [["the", "a"], ["small", "old", "red"], ["house", "dog", "tree"], ["stands", "sleeps"], ["here", "there"]]
