@@ -13,7 +13,7 @@ The steps, in their fixed order:
 
 Data volume lives in the lines; everything that is decided per file is a small
 aggregate joined back, so the only full shuffle of the lines is the duplicate
-removal, which groups on the data columns with a map-side partial aggregate.
+removal, which groups on the data columns.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from beamtable.functions.parse import (
 )
 from beamtable.operators.ordering import (
     file_ranks,
+    group_rare,
     pack_order,
     packed_line,
     packed_rank,
@@ -194,8 +195,7 @@ def deduplicate(
     """One row per group of lines equal in every data column (NULL equals NULL).
 
     The survivor is the first line by ``(source_file, line_no)``.  The grouping keys are
-    all data columns, so groups are small even for a hot device, and the partial
-    aggregate removes most copies before the shuffle.  With ``with_copies`` the
+    all data columns, so groups are small even for a hot device.  With ``with_copies`` the
     number of distinct lines in each group is added as ``copies``.  When the rows
     carry ``file_rank`` and ``files`` maps ranks to names, file order is a packed
     number and the aggregation stays hash-based.  Columns named in ``extra`` are compared as well.
@@ -208,7 +208,7 @@ def deduplicate(
             # Lines delivered again meet in the same task as the copies, so one shuffle serves both.
             keyed = keyed.repartition(*data_columns).distinct()
             aggs.append(F.count(F.lit(1)).alias("copies"))
-        grouped = keyed.groupBy(*data_columns).agg(*aggs)
+        grouped = (keyed.groupBy(*data_columns) if with_copies else group_rare(keyed, *data_columns)).agg(*aggs)
         restored = grouped.withColumn("file_rank", packed_rank("__key")).join(files, "file_rank")
         cols = [F.col("source_file"), packed_line("__key").alias("line_no")]
     else:
@@ -219,7 +219,7 @@ def deduplicate(
         aggs = [F.min("__order").alias("__first")]
         if with_copies:
             aggs.append(F.count(F.lit(1)).alias("copies"))
-        grouped = ordered.groupBy(*data_columns).agg(*aggs)
+        grouped = group_rare(ordered, *data_columns).agg(*aggs)
         restored = grouped.withColumn("__file_rank", packed_rank("__first")).join(ranks, "__file_rank")
         cols = [F.col("source_file"), packed_line("__first").alias("line_no")]
     cols += [F.col(c) for c in data_columns]

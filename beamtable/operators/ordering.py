@@ -39,6 +39,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+def group_rare(df: DataFrame, *keys: str):
+    """``groupBy`` for keys that seldom repeat: rows are first sent to the task of their group.
+
+    Adding up before the shuffle would save next to nothing here, but hold almost every row of a large
+    input split in memory at once, and sort and spill them when they don't fit.
+    """
+    return df.repartition(*keys).groupBy(*keys)
+
+
 def number_rows(
     df: DataFrame,
     partition_cols: Sequence[str],

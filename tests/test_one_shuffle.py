@@ -77,3 +77,20 @@ def test_lines_of_a_report_are_counted_with_their_outcomes(spark):
     got = sorted((r.source_file, r.lines, r.incomplete, r.kept, r.rejected) for r in report.collect())
     assert got == [("a.csv", 2, 1, 1, False), ("b.csv", 1, 0, 0, True), ("c.csv", 0, 0, 0, False)]
     assert "LeftAnti" in _plan(report)
+
+
+def _sent_before_grouping(df) -> bool:
+    """Whether no grouping of readings comes before the shuffle that brings equal ones together."""
+    plan = df._jdf.queryExecution().sparkPlan().toString().splitlines()
+    groups = [i for i, line in enumerate(plan) if "Aggregate(key" in line and "tp#" in line]
+    moves = [i for i, line in enumerate(plan) if "RepartitionByExpression" in line or "REPARTITION_BY_COL" in line]
+    return bool(groups) and any(i > max(groups) for i in moves)
+
+
+def test_readings_are_sent_to_their_copies_before_grouping(spark):
+    rows = [("b.csv", 2, 1, 7, 0, "RPTCURR", 8, None, 0, 1.5, None, 5.0, 2), ("a.csv", 5, 1, 7, 0, "RPTCURR", 8, None, 0, 1.5, None, 5.0, 1)]
+    readings = spark.createDataFrame(rows, f"{ingest.READING_SCHEMA}, file_rank bigint")
+    files = spark.createDataFrame([(1, "a.csv"), (2, "b.csv")], "file_rank bigint, source_file string")
+    for found in (ingest.deduplicate(readings, files=files), ingest.deduplicate(readings.drop("file_rank"))):
+        assert [(r.source_file, r.line_no) for r in found.collect()] == [("a.csv", 5)]
+        assert _sent_before_grouping(found)
