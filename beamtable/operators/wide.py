@@ -47,7 +47,10 @@ def pivot_cells(readings: DataFrame) -> DataFrame:
     first copy; later copies never overwrite it.
     """
     rows = with_file_order(readings.filter(F.col("sample_seq").isNotNull()))
-    return rows.groupBy(*CELL_KEY).agg(F.min_by("val_float", "__order").alias("value"))
+    # Cells seldom repeat, so adding up before the shuffle would only fill memory.  All cells of a round
+    # meet in one task: whoever lines them up later finds them together.
+    placed = rows.select(*CELL_KEY, "val_float", "__order").repartition(*SLOT_KEY, "sample_seq")
+    return placed.groupBy(*CELL_KEY).agg(F.min_by("val_float", "__order").alias("value"))
 
 
 def sample_uptime(readings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from beamtable.operators import ingest, quality, series
+from beamtable.operators import ingest, quality, series, wide
 from beamtable.operators.ordering import pack_order, packed_line, packed_rank
 from beamtable.sources.tables import LINE_SCHEMA
 
@@ -94,3 +94,10 @@ def test_readings_are_sent_to_their_copies_before_grouping(spark):
     for found in (ingest.deduplicate(readings, files=files), ingest.deduplicate(readings.drop("file_rank"))):
         assert [(r.source_file, r.line_no) for r in found.collect()] == [("a.csv", 5)]
         assert _sent_before_grouping(found)
+
+
+def test_cells_are_sent_to_their_round_before_grouping(spark):
+    rows = [("b.csv", 2, 1, 7, 0, "RPTCURR", 8, 1.0, 5.0), ("a.csv", 9, 1, 7, 0, "RPTCURR", 8, 2.0, 5.0)]
+    cells = wide.pivot_cells(spark.createDataFrame(rows, READINGS))
+    assert [r.value for r in cells.collect()] == [2.0]
+    assert _sent_before_grouping(cells)
