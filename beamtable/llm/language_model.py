@@ -14,6 +14,7 @@ machine, and a frequent pair costs one number per group, not one row per documen
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -27,50 +28,101 @@ BACKOFF = 0.4
 UNSEEN_WORD = 0.5
 #: Bytes of text scored together in one task; larger groups repeat fewer counts but need more memory.
 GROUP_BYTES = 16 << 20
+#: Words whose pairs are looked up at a time; a longer text is looked up as a whole.
+BLOCK_WORDS = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Grams:
-    """The words of some texts in order, and their distinct pairs and words with counts."""
+    """The words of some texts in order, and the sorted hashes of their distinct words and pairs.
+
+    Only the words are held for all texts at once.  Pairs are hashed again where they are needed, for a
+    few texts at a time, since several numbers for every word would outweigh the texts themselves.
+    """
 
     def __init__(self, texts: pa.ChunkedArray):
         places: defaultdict[bytes, int] = defaultdict(count().__next__)
-        found = [np.zeros(0, np.int64)]
+        found = [np.zeros(0, np.int32)]
         for text in texts:
             words = (text.as_py() or "").encode().split()  # at ASCII white space
-            found.append(np.fromiter(map(places.__getitem__, words), np.int64, len(words)))
+            found.append(np.fromiter(map(places.__getitem__, words), np.int32, len(words)))
         self.sizes = np.array([len(words) for words in found[1:]], np.int64)
+        self.ends = np.cumsum(self.sizes)
         self.word = np.concatenate(found)
-        self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        #: Positions of words that follow another one in their text.
-        self.later = np.flatnonzero(self.doc[1:] == self.doc[:-1]) + 1
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
-        pairs = hashes[self.word[self.later - 1]] * _MIX + hashes[self.word[self.later]]
-        distinct, self.pair, together = np.unique(pairs, return_inverse=True, return_counts=True)
-        # All words together count under the hash 0.
-        keys = np.concatenate([distinct, hashes, np.zeros(1, np.uint64)])
-        counts = np.concatenate([together, np.bincount(self.word, minlength=len(places)), [len(self.word)]])
-        self.order = np.argsort(keys)
-        self.keys, self.counts = keys[self.order], counts[self.order]
-        self.n_pairs = len(distinct)
-
-    def own(self, doc: np.ndarray, gram: np.ndarray) -> np.ndarray:
-        """How often each position's word or pair occurs in its own text."""
-        _, at, n = np.unique(doc * (len(self.keys) + 1) + gram, return_inverse=True, return_counts=True)
-        return n[at]
-
-    def log_scores(self, sorted_totals: np.ndarray) -> np.ndarray:
-        """The score of every text, from the totals of all ``keys``."""
-        totals = np.empty_like(sorted_totals)
-        totals[self.order] = sorted_totals
-        elsewhere = totals[self.n_pairs : -1][self.word] - self.own(self.doc, self.word)
-        others = np.maximum(totals[-1] - self.sizes, 1)[self.doc]
-        parts = np.log(np.maximum(elsewhere, UNSEEN_WORD) * BACKOFF) - np.log(others)
-        together = totals[: self.n_pairs][self.pair] - self.own(self.doc[self.later], self.pair)
-        seen = together > 0
-        at = self.later[seen]
-        parts[at] = np.log(together[seen]) - np.log(elsewhere[at - 1])
-        return np.bincount(self.doc, parts, len(self.sizes))
+        self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
+
+    def blocks(self) -> Iterator[tuple[int, int]]:
+        """First and last text (exclusive) of runs of whole texts with about ``BLOCK_WORDS`` words."""
+        first = 0
+        while first < len(self.sizes):
+            start = self.ends[first] - self.sizes[first]
+            last = max(int(np.searchsorted(self.ends, start + BLOCK_WORDS, "right")), first + 1)
+            yield first, last
+            first = last
+
+    def block(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Text and word at each position of some texts, the positions that follow another word, and their pairs."""
+        doc = np.repeat(np.arange(last - first), self.sizes[first:last])
+        word = self.word[self.ends[first] - self.sizes[first] : self.ends[last - 1]]
+        later = np.flatnonzero(doc[1:] == doc[:-1]) + 1
+        return doc, word, later, self.hashes[word[later - 1]] * _MIX + self.hashes[word[later]]
+
+    def pairs(self) -> np.ndarray:
+        """The hashes of all pairs, sorted."""
+        found = np.empty(len(self.word) - np.count_nonzero(self.sizes), np.uint64)
+        end = 0
+        for first, last in self.blocks():
+            pairs = self.block(first, last)[3]
+            found[end : end + len(pairs)] = pairs
+            end += len(pairs)
+        found.sort()
+        return found
+
+    def asked(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each distinct pair and word in ascending order, and how often it occurs.
+
+        All words together count under the hash 0.
+        """
+        pairs = self.pairs()
+        starts = _run_starts(pairs)
+        keys = np.concatenate([pairs[starts], self.hashes, np.zeros(1, np.uint64)])
+        together = np.diff(starts, append=len(pairs))
+        del pairs, starts
+        counts = np.concatenate([together, np.bincount(self.word, minlength=len(self.hashes)), [len(self.word)]])
+        order = np.argsort(keys)
+        return keys[order], counts[order]
+
+    def log_scores(self, totals: np.ndarray) -> np.ndarray:
+        """The score of every text, from the totals of all hashes in the order of ``asked``."""
+        pairs = self.pairs()
+        keys = np.concatenate([pairs[_run_starts(pairs)], self.hashes, np.zeros(1, np.uint64)])
+        del pairs
+        keys.sort()
+        word_totals, all_words = totals[np.searchsorted(keys, self.hashes)], totals[0]
+        scores = np.zeros(len(self.sizes))
+        for first, last in self.blocks():
+            doc, word, later, pair = self.block(first, last)
+            elsewhere = word_totals[word] - _own(doc, word)
+            others = np.maximum(all_words - self.sizes[first:last], 1)[doc]
+            parts = np.log(np.maximum(elsewhere, UNSEEN_WORD) * BACKOFF) - np.log(others)
+            at = np.searchsorted(keys, pair)
+            together = totals[at] - _own(doc[later], at)
+            seen = together > 0
+            at = later[seen]
+            parts[at] = np.log(together[seen]) - np.log(elsewhere[at - 1])
+            scores[first:last] = np.bincount(doc, parts, last - first)
+        return scores
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each distinct value begins in sorted ``values``."""
+    return np.flatnonzero(np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]]))
+
+
+def _own(doc: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """How often each position's word or pair occurs in its own text."""
+    _, at, n = np.unique((doc << 40) + gram, return_inverse=True, return_counts=True)
+    return n[at]
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
@@ -99,13 +151,13 @@ def score_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     bounds = np.array([(i << 64) // groups for i in range(1, groups)], np.uint64)
 
     def ask(group: pa.Table) -> pa.Table:
-        grams = _Grams(group["__text"])
-        offsets = pa.array(np.concatenate([[0], np.searchsorted(grams.keys, bounds), [len(grams.keys)]]), pa.int32())
+        keys, counts = _Grams(group["__text"]).asked()
+        offsets = pa.array(np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]]), pa.int32())
         return pa.table({
             "__group": pa.array([group["__group"][0].as_py()] * groups, pa.int64()),
             "__range": pa.array(range(groups), pa.int64()),
-            "__keys": pa.ListArray.from_arrays(offsets, pa.array(grams.keys.view(np.int64))),
-            "__counts": pa.ListArray.from_arrays(offsets, pa.array(grams.counts)),
+            "__keys": pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64))),
+            "__counts": pa.ListArray.from_arrays(offsets, pa.array(counts)),
         })
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -190,6 +192,23 @@ def test_scores_need_no_row_per_pair(spark, monkeypatch):
     assert {r.doc_id: r.log_score for r in dealt.collect()} == pytest.approx(expected)
 
 
+def test_scoring_holds_little_more_than_the_words(monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", 1 << 12, raising=False)
+    source = random.Random(3)
+    words = [f"word{i}" for i in range(5000)]
+    texts = pa.chunked_array([[" ".join(source.choices(words, k=500)) for _ in range(400)]])  # made-up texts
+    tracemalloc.start()
+    try:
+        grams = language_model._Grams(texts)
+        scores = grams.log_scores(grams.asked()[1])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # These totals are those of a corpus that holds nothing else.
+    assert len(scores) == 400 and np.isfinite(scores).all()
+    assert peak < 100 * 400 * 500
+
+
 def test_random_words_score_below_ordinary_text(spark):
     source = random.Random(1)
     parts = [["the", "a"], ["small", "old", "red"], ["house", "dog", "tree"], ["stands", "sleeps"], ["here", "there"]]
