@@ -190,7 +190,11 @@ def drop_incomplete(readings: DataFrame) -> DataFrame:
 
 
 def deduplicate(
-    readings: DataFrame, with_copies: bool = False, files: DataFrame | None = None, extra: Sequence[str] = ()
+    readings: DataFrame,
+    with_copies: bool = False,
+    files: DataFrame | None = None,
+    extra: Sequence[str] = (),
+    dealt_by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group of lines equal in every data column (NULL equals NULL).
 
@@ -199,6 +203,9 @@ def deduplicate(
     number of distinct lines in each group is added as ``copies``.  When the rows
     carry ``file_rank`` and ``files`` maps ranks to names, file order is a packed
     number and the aggregation stays hash-based.  Columns named in ``extra`` are compared as well.
+
+    ``dealt_by`` names columns of ``extra`` that follow from the data columns, such as a storage bucket.
+    Rows are then sent to tasks by these, so that the result can be stored by them without another shuffle.
     """
     data_columns = [*DATA_COLUMNS, *extra]
     if "file_rank" in readings.columns and files is not None:
@@ -219,7 +226,8 @@ def deduplicate(
         aggs = [F.min("__order").alias("__first")]
         if with_copies:
             aggs.append(F.count(F.lit(1)).alias("copies"))
-        grouped = group_rare(ordered, *data_columns).agg(*aggs)
+        rare = ordered.repartition(*dealt_by).groupBy(*data_columns) if dealt_by else group_rare(ordered, *data_columns)
+        grouped = rare.agg(*aggs)
         restored = grouped.withColumn("__file_rank", packed_rank("__first")).join(ranks, "__file_rank")
         cols = [F.col("source_file"), packed_line("__first").alias("line_no")]
     cols += [F.col(c) for c in data_columns]

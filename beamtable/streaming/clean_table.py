@@ -27,7 +27,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,22 +40,35 @@ from beamtable.sources.deliveries import header_audit, is_csv_name
 BUCKETS = 64
 
 
+# Tasks that store one bucket of readings together, so that a busy slot doesn't keep a single task.
+BUCKET_PARTS = 8
+
+
 def slot_bucket(buckets: int = BUCKETS) -> F.Column:
     """State bucket of a row by its ``(node_id, slot)``."""
     return F.pmod(F.xxhash64("node_id", "slot"), F.lit(buckets)).cast("int")
 
 
-def replace_partitions(df: DataFrame, table: str, touched: DataFrame, staging: str | None = None) -> None:
+def bucket_part() -> F.Column:
+    """Which part of its bucket a reading is stored with; copies of a reading share it."""
+    return F.pmod(F.xxhash64("sample_seq", "func", "tp"), F.lit(BUCKET_PARTS)).cast("int")
+
+
+def replace_partitions(
+    df: DataFrame, table: str, touched: DataFrame, staging: str | None = None, dealt: bool = False
+) -> None:
     """Replace the ``touched`` buckets of ``table`` by ``df``.
 
     If ``df`` reads ``table`` itself, name a ``staging`` folder: the rows are then written there first.
+    With ``dealt``, few tasks hold rows of the same bucket already, and no row is shuffled.
     A bucket that ends up empty must lose its old rows too, but an overwrite skips buckets without
     rows.  Every touched bucket therefore also gets one row that isn't ``live``; readers leave it out.
     """
     rows = df.withColumn("live", F.lit(True)).unionByName(
         touched.select("bucket", F.lit(False).alias("live")), allowMissingColumns=True
     )
-    rows = rows.repartition("bucket")
+    if not dealt:
+        rows = rows.repartition("bucket")
     if staging:
         rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
         rows = df.sparkSession.read.schema(rows.schema).parquet(staging)
@@ -133,16 +145,20 @@ class CleanTableKeeper:
         todo = earlier.join(changed, "source_file", "left_semi").drop("batch_id")
         if batch is not None:
             todo = todo.unionByName(spark.read.parquet(self.path(f"lines/batch_id={batch_id}")))
-        todo = ingest.lines_once(todo).join(files, "source_file")
-        todo.where(~F.col("valid")).drop("valid", "hex_recovered").write.mode("overwrite").parquet(
-            self.path(f"quarantine/batch_id={batch_id}")
-        )
-        typed = ingest.recover_hex(ingest.coerce(todo.where("valid"), keep=["hex_recovered"]))
-        fresh = ingest.drop_incomplete(ingest.measurements_only(typed)).select(*ingest.READING_COLUMNS)
-        fresh = fresh.withColumn("bucket", self.bucket()).persist(StorageLevel.MEMORY_AND_DISK)
+        refused = todo.join(files.where(~F.col("valid")), "source_file").drop("valid", "hex_recovered")
+        ingest.lines_once(refused).write.mode("overwrite").parquet(self.path(f"quarantine/batch_id={batch_id}"))
+
+        def readings(lines: DataFrame) -> DataFrame:
+            known = lines.join(files.where("valid"), "source_file")
+            typed = ingest.recover_hex(ingest.coerce(known, keep=["hex_recovered"]))
+            rows = ingest.drop_incomplete(ingest.measurements_only(typed)).select(*ingest.READING_COLUMNS)
+            return rows.withColumn("bucket", self.bucket())
+
+        # Lines are typed again where they are needed: that costs less than holding a large batch in memory.
+        fresh = readings(ingest.lines_once(todo))
 
         candidates = read_live(spark, self.path("candidates")) if path_exists(spark, self.path("candidates")) else None
-        touched = fresh.select("bucket")
+        touched = readings(todo).select("bucket")  # copies lie in the same bucket
         if candidates is not None:
             touched = touched.unionByName(candidates.join(changed, "source_file", "left_semi").select("bucket"))
         # A replay after a stop adds to the buckets that the first attempt noted: some may have
@@ -150,7 +166,6 @@ class CleanTableKeeper:
         touched.distinct().write.mode("append").parquet(self.path(f"touched/batch_id={batch_id}"))
         touched = spark.read.parquet(self.path(f"touched/batch_id={batch_id}")).distinct()
         if touched.isEmpty():
-            fresh.unpersist()
             return None
         merged = fresh
         if candidates is not None:
@@ -161,11 +176,11 @@ class CleanTableKeeper:
             )
             merged = kept.unionByName(fresh)
         staging = None if candidates is None else self.path("staging/candidates")
-        replace_partitions(merged, self.path("candidates"), touched, staging)
+        replace_partitions(merged.repartition("bucket", bucket_part()), self.path("candidates"), touched, staging, dealt=True)
         cand = read_live(spark, self.path("candidates")).join(touched, "bucket", "left_semi")
-        clean = ingest.deduplicate(cand.drop("bucket")).withColumn("bucket", self.bucket())
-        replace_partitions(clean, self.path("clean"), touched)
-        fresh.unpersist()
+        place = ["bucket", "part"]
+        clean = ingest.deduplicate(cand.withColumn("part", bucket_part()), extra=place, dealt_by=place).drop("part")
+        replace_partitions(clean, self.path("clean"), touched, dealt=True)
         return touched
 
     def clean(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from beamtable.operators import ingest, quality, series, wide
 from beamtable.operators.ordering import pack_order, packed_line, packed_rank
 from beamtable.sources.tables import LINE_SCHEMA
+from beamtable.streaming.clean_table import CleanTableKeeper
 
 READINGS = "source_file string, line_no bigint, sample_seq bigint, node_id bigint, slot bigint, func string, tp bigint, val_float double, uptime double"
 
@@ -101,3 +102,36 @@ def test_cells_are_sent_to_their_round_before_grouping(spark):
     cells = wide.pivot_cells(spark.createDataFrame(rows, READINGS))
     assert [r.value for r in cells.collect()] == [2.0]
     assert _sent_before_grouping(cells)
+
+
+def test_readings_of_a_busy_slot_are_stored_by_several_tasks(spark, scratch):
+    lines = [(*_line(i, "1", "")[:2], str(i), *_line(i, "1", "")[3:]) for i in range(2, 42)]
+    copy = ("a.csv", 50, *lines[0][2:])
+    header = "sample_seq,node_id,slot,func,tp,val_float"
+    deliveries = spark.sql(f"select 1L delivery_id, 'a.csv' source_file, 1L station_id, '{header}' header, timestamp'2026-01-01' delivered_at")
+    keeper = CleanTableKeeper(spark, scratch, deliveries)
+    # Small tasks stay apart, and the names of the files are sent to all of them.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "10m"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        keeper.apply(spark.createDataFrame([*lines, copy], LINE_SCHEMA), 0)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.line_no for r in keeper.clean().collect()) == list(range(2, 42))
+    for table in ("candidates", "clean"):
+        stored = spark.read.parquet(keeper.path(table)).where("live")
+        assert stored.select("bucket").distinct().count() == 1
+        assert stored.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_stored_copies_are_found_in_one_shuffle(spark):
+    place = ["bucket", "part"]
+    rows = [("b.csv", 2, 1, 7, 0, "RPTCURR", 8, None, 0, 1.5, None, 5.0, 3, 1), ("a.csv", 5, 1, 7, 0, "RPTCURR", 8, None, 0, 1.5, None, 5.0, 3, 1)]
+    readings = spark.createDataFrame(rows, f"{ingest.READING_SCHEMA}, bucket int, part int")
+    found = ingest.deduplicate(readings, extra=place, dealt_by=place)
+    assert [(r.source_file, r.line_no, r.bucket) for r in found.collect()] == [("a.csv", 5, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert sum("Exchange hashpartitioning(" in line and "bucket" in line for line in plan.splitlines()) == 1
