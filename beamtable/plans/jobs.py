@@ -27,6 +27,7 @@ from beamtable.plans.context import Telemetry
 from beamtable.session import materialize, new_version, publish, published, stage
 from beamtable.sinks import csv_tables
 from beamtable.sources.deliveries import header_audit
+from beamtable.streaming.clean_table import bucket_part
 
 # Storage buckets of a stored clean readings table; copies of a reading share (node, slot) and so a bucket.
 CLEAN_BUCKETS = 64
@@ -329,8 +330,10 @@ def merge_readings(spark: SparkSession, table: str, batch: DataFrame, staging: s
     keyed = materialize(with_bucket(batch))
     touched = materialize(keyed.select("bucket").distinct())
     stored = spark.read.schema(keyed.schema).parquet(table).join(touched, "bucket", "left_semi")
-    merged = ingest.deduplicate(stored.drop("bucket").unionByName(keyed.drop("bucket")))
-    with_bucket(merged).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    place = ["bucket", "part"]
+    both = stored.unionByName(keyed).withColumn("part", bucket_part())
+    merged = ingest.deduplicate(both, extra=place, dealt_by=place).drop("part")
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
         spark.read.schema(keyed.schema).parquet(staging)
         .write.mode("overwrite")
@@ -364,7 +367,7 @@ def run_merge_new_deliveries(spark: SparkSession, folder: str, out: str, cutoff:
 
     table = os.path.join(out, "clean_readings")
     older_rows = with_bucket(clean_of(old_files))
-    older_rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table)
+    older_rows.repartition("bucket", bucket_part()).write.mode("overwrite").partitionBy("bucket").parquet(table)
     merge_readings(spark, table, clean_of(new_files), os.path.join(out, "staging"))
     return spark.read.schema(older_rows.schema).parquet(table).select(*ingest.READING_COLUMNS)
 
