@@ -21,8 +21,10 @@ HEX_DIGITS_PATTERN = r"^[0-9A-Fa-f]{0,8}$"
 
 # ASCII white space trimmed from cells: space, tab, CR, LF, VT and FF.
 _WHITE = " \t\r\n\u000b\f"
-# Characters decimal notation may use; anything else (letters, 'x', 'd', 'f') is not a number.
-_DECIMAL_CHARS = "0123456789+-.eE"
+# Characters decimal notation may use, with white space around; anything else (letters, 'x', 'd', 'f') is not a
+# number.  One short pattern per cell takes a fraction of the time of trimming and translating it.
+_DECIMAL_CHARS = r"\A[ \t\r\n\x0B\f]*+[0-9+\-.eE]++[ \t\r\n\x0B\f]*+\z"
+_NOT_WHITE = r"[^ \t\r\n\x0B\f]"
 _EDGE_UNICODE_SPACE = r"(?U)^\s+|\s+$"
 
 
@@ -33,7 +35,7 @@ def _col(c: Column | str) -> Column:
 def blank_to_null(c: Column | str) -> Column:
     """NULL for a cell that is empty or holds only white space; else the cell unchanged."""
     c = _col(c)
-    return F.when(trim_space(c) != "", c)
+    return F.when(c.rlike(_NOT_WHITE), c)
 
 
 def trim_space(c: Column | str) -> Column:
@@ -52,11 +54,10 @@ def parse_decimal(c: Column | str) -> Column:
     ``NaN``, ``inf``, ``-``, ``1.2.3`` and Java literals such as ``1d`` or ``0x1p3``
     are rejected by the regex before the cast, so they never become numbers.
     """
-    t = trim_space(_col(c))
+    c = _col(c)
     # Only sign, digits, point and exponent may appear; the cast then rejects
-    # malformed arrangements ('1.2.3', '-', 'e5'), so no regex runs per cell.
-    decimal_chars_only = (F.length(t) > 0) & (F.translate(t, _DECIMAL_CHARS, "") == "")
-    return F.when(decimal_chars_only, t.try_cast("double"))
+    # malformed arrangements ('1.2.3', '-', 'e5') and skips white space itself.
+    return F.when(c.rlike(_DECIMAL_CHARS), c.try_cast("double"))
 
 
 def parse_integral(c: Column | str) -> Column:
@@ -65,10 +66,10 @@ def parse_integral(c: Column | str) -> Column:
     Plain integers are cast exactly.  Other notations are decided from their digits and exponent,
     never from a rounded number, so '7.5', '1e-20' and 'ERR' give NULL.
     """
-    t = trim_space(_col(c))
-    decimal_chars_only = (F.length(t) > 0) & (F.translate(t, _DECIMAL_CHARS, "") == "")
+    c = _col(c)
+    t = trim_space(c)
     return F.coalesce(
-        F.when(decimal_chars_only, t.try_cast("bigint")),
+        F.when(c.rlike(_DECIMAL_CHARS), c.try_cast("bigint")),
         F.when(t.rlike(PLAIN_INTEGER_PATTERN), F.regexp_replace(t, r"\.0*$", "").try_cast("bigint")).when(
             # As a lambda over one element, the rare branch is computed once and adds little code.
             t.rlike(DECIMAL_PATTERN), F.get(F.transform(F.array(t), _shifted_integer), 0)
@@ -99,7 +100,7 @@ def clean_func(c: Column | str) -> Column:
     register-read filter; blank and white-space-only cells count as missing.
     """
     c = _col(c)
-    trimmed = F.btrim(c, F.lit(" \t"))
+    trimmed = F.when(c.rlike(r"\A[ \t]|[ \t]\z"), F.btrim(c, F.lit(" \t"))).otherwise(c)
     return F.when(blank_to_null(c).isNull(), F.lit("nan")).otherwise(trimmed)
 
 
